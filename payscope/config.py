@@ -1,12 +1,13 @@
 """Session settings and shared locations.
 
 Every job runs in a UTC session: log timestamps are UTC instants and dates are
-UTC calendar dates. Jobs that store tables or keep streaming state write under
-one shared root, read from the session so that a cluster can point it at
-shared storage:
+UTC calendar dates. Locations come from the session, so a cluster points them
+at shared storage:
 
-- ``payscope.output.dir`` when set, else
-- ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder).
+- stored tables go under ``payscope.output.dir`` when set, else under the
+  session's SQL warehouse folder (``spark.sql.warehouse.dir``);
+- streaming checkpoints, streaming state and lineage cuts go under
+  ``spark.checkpoint.dir``, the cluster's shared checkpoint folder.
 
 Nothing here picks a machine-local folder on its own.
 """
@@ -63,23 +64,34 @@ def apply_session_defaults(spark: SparkSession) -> None:
             pass
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder under which jobs store tables and streaming state."""
-    for key in (OUTPUT_DIR_KEY, CHECKPOINT_DIR_KEY):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    raise RuntimeError(
-        f"Set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a shared folder "
-        "before running jobs that store tables or keep streaming state.")
+def _strip(value: str) -> str:
+    return value.rstrip("/")
+
+
+def output_root(spark: SparkSession) -> str:
+    """The folder under which jobs store their tables."""
+    value = spark.conf.get(OUTPUT_DIR_KEY, None)
+    if value:
+        return _strip(value)
+    return _strip(spark.conf.get("spark.sql.warehouse.dir")) + "/payscope"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by the session."""
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not value:
+        raise RuntimeError(
+            f"Set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs that keep "
+            "streaming state or cut lineage.")
+    return _strip(value)
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a stored table under the shared root."""
-    return f"{shared_root(spark)}/tables/{name}"
+    """Location of a stored table."""
+    return f"{output_root(spark)}/{name}"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared root for one run's work."""
+    """A fresh, unique folder under the checkpoint root for one run's state."""
     stamp = _dt.datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_root(spark)}/runs/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{checkpoint_root(spark)}/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -77,31 +77,40 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     return mids.select(*keys, median.alias(name))
 
 
+def magnitude_bucket(v: Column, per_octave: int = 64) -> Column:
+    """An order-preserving bucket of a number: sign and ``per_octave`` steps per doubling.
+
+    Buckets are about 1% wide relative to the value, so a range of values
+    never lands in one bucket unless the values are close together.
+    """
+    mag = F.floor(F.log2(F.abs(v).cast("double") + F.lit(1.0)) * F.lit(per_octave))
+    return (F.signum(v.cast("double")) * (mag + F.lit(1))).cast("long")
+
+
 def global_value_at_rank(df: DataFrame, value: str, rule: RankRule,
-                         buckets: int = 1024, accuracy: int = 10000) -> DataFrame:
-    """The value at one rank over a whole table, as a one-row frame ``(n, value)``.
+                         per_octave: int = 64) -> DataFrame:
+    """The value at one rank over a whole table, as a frame ``(n, value)`` of at most one row.
 
-    A global order statistic cannot use a window (it would need one task), so
-    approximate quantiles first cut the values into ``buckets`` ranges; exact
-    per-range counts locate the range holding the rank; only that range is
-    sorted. Every step is a partial aggregate or a small single-range sort.
+    A global order statistic cannot use a window over the table (it would run
+    in one task). Values are counted per (magnitude bucket, value) map-side;
+    exact per-bucket counts locate the bucket holding the rank; only that
+    bucket's distinct values are sorted.
     """
     vals = df.filter(F.col(value).isNotNull()).select(F.col(value).alias("__v"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    # A scalar subquery: one row of at most ``buckets`` cut points.
-    cuts = vals.agg(F.percentile_approx("__v", fractions, accuracy)).scalar()
-    with_bucket = vals.withColumn("__b", F.size(F.filter(cuts, lambda c: c < F.col("__v"))))
-    per_value = with_bucket.groupBy("__b", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    per_value = (vals.withColumn("__b", magnitude_bucket(F.col("__v"), per_octave))
+                 .groupBy("__b", "__v").agg(F.count(F.lit(1)).alias("__c")))
     per_bucket = per_value.groupBy("__b").agg(F.sum("__c").alias("__bc"))
+    # Bucket ids are bounded (at most about 2 x 64 x 64 for 64-bit values), so this
+    # running sum over all buckets is a small single-partition window.
     bw = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = per_bucket.agg(F.sum("__bc")).scalar()
-    # At most ``buckets`` rows: a small single-partition running sum.
     bucket_cum = (per_bucket.withColumn("__bcum", F.sum("__bc").over(bw))
-                  .withColumn("__n", total))
-    bucket_cum = bucket_cum.withColumn("__r", rule(F.col("__n")))
+                  .withColumn("__n", total)
+                  .withColumn("__r", rule(total)))
     target = bucket_cum.filter((F.col("__bcum") - F.col("__bc") < F.col("__r"))
                                & (F.col("__r") <= F.col("__bcum")))
     target = target.select("__b", (F.col("__bcum") - F.col("__bc")).alias("__before"), "__r", "__n")
+    # ``target`` has at most one row.
     inside = per_value.join(F.broadcast(target), "__b")
     vw = Window.partitionBy("__b").orderBy("__v").rowsBetween(Window.unboundedPreceding,
                                                               Window.currentRow)

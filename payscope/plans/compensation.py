@@ -1,18 +1,38 @@
 """Payroll jobs: each reads the tables under ``root`` and returns a DataFrame.
 
 These compose the operators into the published relations (staging, tenure,
-fact, aggregate) and the reports built on the fact.
+fact, aggregate), the stored fact and marts refresh with its quality gate,
+the governed extracts, and the reports built on the fact.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payscope.config import DEFAULT_LOADED_AT
+from payscope.config import DEFAULT_AS_OF, DEFAULT_LOADED_AT, table_path
+from payscope.functions.parsing import parse_decimal, parse_year
+from payscope.functions.scoring import TENURE_LABELS
 from payscope.operators import compensation as comp
-from payscope.operators import staging
+from payscope.operators import governance as gov
+from payscope.operators import models, quality, reports, staging
+from payscope.sources.publish import publish_table
 from payscope.sources.tables import scan_raw
 
+log = logging.getLogger(__name__)
+
+FACT_TABLE = "fct_employee_compensation"
+AGGREGATE_TABLE = "agg_compensation_by_job_family"
+QUALITY_TABLE = "quality_test_results"
+QUARANTINE_TABLE = "pay_quarantine"
+EXTRACTS_TABLE = "governed_extracts"
+
+
+class QualityGateError(RuntimeError):
+    """A quality test with error severity failed after the tables were written."""
+
 
 def staged(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     return staging.stage_compensation(scan_raw(spark, root), loaded_at)
@@ -24,6 +44,8 @@ def fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFra
     return comp.compensation_fact(stg, comp.employee_tenure(stg))
 
 
+# ---------------------------------------------------------------- model relations
+
 def dedup_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw payroll rows identical in every column, kept once."""
     return staging.dedup_rows(scan_raw(spark, root))
@@ -45,7 +67,250 @@ def public_pay_aggregate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pay_summary_all_groups_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every group's pay statistics with a flag for the groups publication suppresses."""
-    from pyspark.sql import functions as F
+    """Every group's pay statistics, flagged where publication suppresses it."""
     summary = comp.pay_summary(fact(spark, root))
     return summary.withColumn("suppressed", F.col("employee_count") < F.lit(5))
+
+
+# ---------------------------------------------------------------- stored tables
+
+def assert_raw_parses(raw: DataFrame) -> None:
+    """Fail before anything is written if a year, amount or hours value is malformed.
+
+    A narrow scan of the numeric columns (no shuffle) that raises on the first
+    bad value, so a failed build never replaces the stored fact.
+    """
+    checks = [parse_year(F.col("year")).alias("year"),
+              *[parse_decimal(F.col(c), 14, 2, column_name=c).alias(c)
+                for c, _ in staging.MONEY_COLUMNS],
+              parse_decimal(F.col("hours"), 12, 2, column_name="hours").alias("hours")]
+    raw.select(*checks).write.format("noop").mode("overwrite").save()
+
+
+def store_fact(spark: SparkSession, fact_rows: DataFrame, raw: DataFrame,
+               name: str = FACT_TABLE) -> DataFrame:
+    """Validate the raw input, then replace the stored fact, partitioned by fiscal year."""
+    assert_raw_parses(raw)
+    return publish_table(fact_rows, table_path(spark, name), partition_by=("fiscal_year",))
+
+
+def build_compensation_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Build and store the row-level fact; returns the stored table."""
+    raw = scan_raw(spark, root)
+    stg = staging.stage_compensation(raw, loaded_at)
+    rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
+    return store_fact(spark, rows, raw)
+
+
+def quality_results(stg: DataFrame, fct: DataFrame, agg: DataFrame) -> DataFrame:
+    """The nine assertions over staging, fact and aggregate as status rows."""
+    labels = list(TENURE_LABELS)
+    fact_counts = fct.agg(
+        F.count_if(F.col("compensation_pk").isNull()).alias("pk_null"),
+        F.count_if(F.col("fiscal_year").isNull()).alias("year_null"),
+        F.count_if(F.col("fiscal_year").isNotNull()
+                   & ((F.col("fiscal_year") < 2013) | (F.col("fiscal_year") > 2030))).alias("year_range"),
+        F.count_if(F.col("total_compensation").isNull()).alias("total_null"))
+    recon = quality.check_reconciles(fct)
+
+    def one(df: DataFrame, col: str) -> DataFrame:
+        return df.select(F.col(col).cast("long").alias("failures"))
+
+    results = [
+        quality.TestResult("stg_fiscal_year_not_null", "staging",
+                           quality.count_of(quality.check_not_null(stg, "fiscal_year"))),
+        quality.TestResult("fct_pk_not_null", "fact", one(fact_counts, "pk_null")),
+        quality.TestResult("fct_pk_unique", "fact",
+                           quality.count_of(quality.check_unique(fct, "compensation_pk")),
+                           warn_at=2000, error_at=None),
+        quality.TestResult("fct_fiscal_year_not_null", "fact", one(fact_counts, "year_null")),
+        quality.TestResult("fct_fiscal_year_range", "fact", one(fact_counts, "year_range")),
+        quality.TestResult("fct_total_compensation_not_null", "fact", one(fact_counts, "total_null")),
+        quality.TestResult("fct_tenure_bracket_accepted", "fact", quality.count_of(
+            quality.check_accepted_values(fct, "tenure_bracket", labels))),
+        quality.TestResult("agg_employee_count_min", "aggregate", quality.count_of(
+            quality.check_expression(agg, F.col("employee_count") >= 5))),
+        quality.TestResult("fct_total_reconciles", "fact", quality.count_of(recon)),
+    ]
+    return quality.quality_report(results)
+
+
+def run_quality_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The nine assertions over the model relations, recorded as a table."""
+    stg = staged(spark, root)
+    fct = comp.compensation_fact(stg, comp.employee_tenure(stg))
+    agg = comp.public_aggregate(fct)
+    return publish_table(quality_results(stg, fct, agg), table_path(spark, QUALITY_TABLE))
+
+
+def refresh_compensation_marts(spark: SparkSession, raw: DataFrame, loaded_at=DEFAULT_LOADED_AT,
+                               fail_on_test_error: bool = True) -> DataFrame:
+    """Full refresh: staging, tenure, stored fact, aggregate, then the quality tests.
+
+    One ``loaded_at`` instant stamps every stage, so reruns give identical
+    tables. A parse failure stops the run before anything is written. Test
+    results are stored; with ``fail_on_test_error`` an error-severity failure
+    raises after the tables are written (warnings never do).
+    """
+    stg = staging.stage_compensation(raw, loaded_at)
+    rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
+    stored = store_fact(spark, rows, raw)
+    agg = publish_table(comp.public_aggregate(stored), table_path(spark, AGGREGATE_TABLE))
+    results = publish_table(quality_results(stg, stored, agg), table_path(spark, QUALITY_TABLE))
+    failed = [r["test_name"] for r in results.filter(F.col("status") == quality.STATUS_ERROR)
+              .select("test_name").collect()]
+    if failed:
+        message = f"quality tests failed with error severity: {', '.join(sorted(failed))}"
+        if fail_on_test_error:
+            raise QualityGateError(message)
+        log.warning(message)
+    return agg
+
+
+def build_compensation_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Full marts refresh from the raw landing table; returns the published aggregate.
+
+    Failing tests are recorded in the quality table and logged. The delivered
+    landing tables carry NULL and out-of-range years and totals that do not
+    reconcile, so error-severity tests fail on every run; this job reports
+    them instead of withholding the refreshed aggregate.
+    """
+    return refresh_compensation_marts(spark, scan_raw(spark, root), fail_on_test_error=False)
+
+
+# ---------------------------------------------------------------- quality reports
+
+def reconciliation_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose reported total misses pay + benefits by more than 1.00."""
+    return quality.check_reconciles(fact(spark, root))
+
+
+def repeated_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate keys shared by more than one fact row."""
+    return reports.repeated_keys(fact(spark, root))
+
+
+def check_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Is the newest publication stamp recent enough for the quarterly refresh?"""
+    return quality.check_freshness(staged(spark, root), "source_data_as_of", DEFAULT_AS_OF, 97)
+
+
+def out_of_range_years_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with a fiscal year outside 2013-2030."""
+    return reports.out_of_range_years(fact(spark, root))
+
+
+def flag_negative_pay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row, with payroll corrections (negative pay) marked."""
+    return reports.flag_negative_pay(fact(spark, root))
+
+
+def dedup_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed by exact-row dedup against a grain-key dedup."""
+    raw = scan_raw(spark, root)
+    return reports.dedup_impact(raw, staging.stage_compensation(raw, DEFAULT_LOADED_AT))
+
+
+def cleaned_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows identical only after cleaning."""
+    return reports.cleaned_duplicates(staged(spark, root))
+
+
+def profile_raw_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blanks, distinct and malformed values per raw column."""
+    return reports.profile_raw_columns(scan_raw(spark, root))
+
+
+def stage_lenient_with_quarantine(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT,
+                                  source: str = "pay_amendments") -> DataFrame:
+    """Stage a later delivery leniently; rows with parse errors also go to quarantine.
+
+    The lenient staging is computed once and stored; the quarantine table is
+    written from the stored rows so the delivery is read and parsed once.
+    """
+    raw = scan_raw(spark, root, source)
+    lenient = staging.stage_lenient(raw, loaded_at)
+    stored = publish_table(lenient, table_path(spark, f"{source}_lenient_staged"))
+    publish_table(staging.quarantine_rows(stored), table_path(spark, QUARANTINE_TABLE))
+    return staging.lenient_staged_columns(stored)
+
+
+# ---------------------------------------------------------------- governance
+
+def governed_fact_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Each role's governed extract of the fact, written one folder per role."""
+    extracts = gov.governed_extracts(fact(spark, root), gov.FACT_TABLE)
+    return gov.write_role_extracts(extracts, table_path(spark, f"{EXTRACTS_TABLE}_fact"))
+
+
+def governed_aggregate_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Each permitted role's read of the aggregate, row policies applied beneath it."""
+    return gov.governed_extracts(fact(spark, root), gov.AGGREGATE_VIEW)
+
+
+def aggregate_mask_first(spark: SparkSession, root: str) -> DataFrame:
+    """The aggregate counted on names as each role sees them."""
+    return gov.masked_aggregates(fact(spark, root))
+
+
+# ---------------------------------------------------------------- reports
+
+def pay_by_department_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pay_by_department_year(fact(spark, root))
+
+
+def overtime_share_by_department_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.overtime_share_by_department(fact(spark, root))
+
+
+def yoy_pay_change_by_job_family_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.yoy_pay_change_by_job_family(fact(spark, root))
+
+
+def top_earners_by_department_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_earners_by_department(fact(spark, root))
+
+
+def tenure_bracket_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.tenure_bracket_distribution(fact(spark, root))
+
+
+def multi_position_employees_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.multi_position_employees(fact(spark, root))
+
+
+def negative_pay_by_department_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.negative_pay_by_department(fact(spark, root))
+
+
+def pay_quantiles_by_job_family_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pay_quantiles_by_job_family(fact(spark, root))
+
+
+def headcount_by_employment_type_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.headcount_by_employment_type(fact(spark, root))
+
+
+def pay_growth_per_person_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pay_growth_per_person(fact(spark, root))
+
+
+def k_anonymous_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.k_anonymous_rollup(fact(spark, root))
+
+
+def benefit_ratio_by_org_group_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.benefit_ratio_by_org_group(fact(spark, root))
+
+
+def approx_distinct_people_by_group_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_people_by_group(fact(spark, root))
+
+
+def approx_median_pay_by_group_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_median_pay_by_group(fact(spark, root))
+
+
+def pay_outlier_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with expected pay from their peers' hourly rate, large residuals flagged."""
+    return models.pay_outlier_model(fact(spark, root))

@@ -27,5 +27,7 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     # Partition columns come back last and with inferred types; restore the
-    # producer's column order and types.
-    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    # producer's column order and the partition columns' types.
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return stored.select(*[stored[c].cast(types[c]).alias(c) if c in partition_by else stored[c]
+                           for c in df.columns])
