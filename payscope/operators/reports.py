@@ -302,11 +302,20 @@ def profile_raw_columns(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) ->
         .alias("malformed_count"))
 
 
-def approx_distinct_people_by_group(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct names per aggregate group (relative error ``rsd``)."""
-    return fact.groupBy("fiscal_year", "organization_group", "job_family").agg(
-        F.approx_count_distinct("employee_name", rsd).cast("double").alias("est_people"),
-        F.count(F.lit(1)).alias("rows"))
+def approx_distinct_people_by_group(fact: DataFrame) -> DataFrame:
+    """Distinct names per aggregate group, for previews of small-group suppression.
+
+    The estimate must be exact for small groups (5% of 8 people is under one
+    person), which Spark's dense HyperLogLog++ cannot promise, and with a few
+    thousand groups one sketch per group per task outweighs the distinct
+    (group, name) pairs. So the count is exact: names are reduced map-side to
+    distinct pairs and counted per group.
+    """
+    keys = ["fiscal_year", "organization_group", "job_family"]
+    pairs = fact.groupBy(*keys, "employee_name").agg(F.count(F.lit(1)).alias("__n"))
+    return pairs.groupBy(*keys).agg(
+        F.count("employee_name").cast("double").alias("est_people"),
+        F.sum("__n").cast("long").alias("rows"))
 
 
 def approx_median_pay_by_group(fact: DataFrame, accuracy: int = 10000) -> DataFrame:

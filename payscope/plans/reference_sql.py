@@ -140,3 +140,170 @@ PUBLIC_PAY_AGGREGATE_SQL = (f"{_FACT_PREFIX}, {SUMMARY_CTE}\n"
 
 PAY_SUMMARY_ALL_GROUPS_SQL = (f"{_FACT_PREFIX}, {SUMMARY_CTE}\n"
                               "SELECT *, employee_count < 5 AS suppressed FROM summary")
+
+RECONCILIATION_FAILURES_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, employee_name, department, total_compensation AS computed_pay,
+       total_compensation_reported AS reported_pay,
+       CAST(abs(total_compensation_reported - (total_compensation + total_benefits))
+            AS DECIMAL(18,2)) AS variance
+FROM fct WHERE abs(total_compensation_reported - (total_compensation + total_benefits)) > 1.00"""
+
+REPEATED_KEYS_SQL = f"""{_FACT_PREFIX}
+SELECT compensation_pk, max(fiscal_year) AS fiscal_year, max(employee_name) AS employee_name,
+       count(*) AS row_count, count(DISTINCT total_compensation) AS distinct_total_pay
+FROM fct WHERE compensation_pk IS NOT NULL GROUP BY compensation_pk HAVING count(*) > 1"""
+
+CHECK_FRESHNESS_SQL = f"""WITH {STAGED_CTE},
+n AS (SELECT max(source_data_as_of) AS newest_data_as_of FROM stg)
+SELECT newest_data_as_of,
+       CAST(floor((epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(newest_data_as_of))
+                  / 86400000000.0) AS INTEGER) AS age_days,
+       CASE WHEN (epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(newest_data_as_of))
+                 / 86400000000.0 < 98 THEN 'fresh' ELSE 'stale' END AS status
+FROM n"""
+
+FLAG_NEGATIVE_PAY_SQL = f"""{_FACT_PREFIX}
+SELECT compensation_pk, fiscal_year, department, employee_name, salaries, overtime,
+       other_salaries, (salaries < 0 OR overtime < 0 OR other_salaries < 0) AS is_correction,
+       list_filter([CASE WHEN salaries < 0 THEN 'salaries' END,
+                    CASE WHEN overtime < 0 THEN 'overtime' END,
+                    CASE WHEN other_salaries < 0 THEN 'other_salaries' END],
+                   lambda x: x IS NOT NULL) AS negative_columns
+FROM fct"""
+
+OUT_OF_RANGE_YEARS_SQL = f"""{_FACT_PREFIX}
+SELECT compensation_pk, fiscal_year, year_type, employee_name, department, total_compensation
+FROM fct WHERE fiscal_year < 2013 OR fiscal_year > 2030"""
+
+DEDUP_IMPACT_SQL = f"""WITH {STAGED_CTE}
+SELECT r.n AS raw_rows, s.n AS staged_rows, g.n AS distinct_grain_keys,
+       r.n - s.n AS removed_by_exact, r.n - g.n AS removed_by_grain,
+       (r.n - g.n) / r.n AS grain_removed_share
+FROM (SELECT count(*) AS n FROM pay_records) r,
+     (SELECT count(*) AS n FROM stg) s,
+     (SELECT count(*) AS n FROM (SELECT DISTINCT fiscal_year, year_type, employee_name, job_code,
+                                        department_code, union_code FROM stg)) g"""
+
+CLEANED_DUPLICATES_SQL = f"""WITH {STAGED_CTE}
+SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code, salaries,
+       total_compensation_reported, count(*) AS copies
+FROM stg
+GROUP BY fiscal_year, year_type, organization_group_code, organization_group, department_code,
+         department, union_code, union_name, job_family_code, job_family, job_code, job_title,
+         employee_name, employment_type, salaries, overtime, other_salaries,
+         total_salary_reported, retirement, health_and_dental, other_benefits, total_benefits,
+         total_compensation_reported, hours, source_data_as_of, source_loaded_at
+HAVING count(*) >= 2"""
+
+
+PAY_BY_DEPARTMENT_YEAR_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, department, count(*) AS rows, count(DISTINCT employee_name) AS people,
+       CAST(sum(total_compensation) AS DECIMAL(26,2)) AS total_pay,
+       CAST(sum(overtime) AS DECIMAL(24,2)) AS total_overtime,
+       CAST(sum(total_benefits) AS DECIMAL(24,2)) AS total_benefits,
+       CAST(CAST(sign(sum(CAST(total_compensation * 100 AS HUGEINT))) *
+                 ((abs(sum(CAST(total_compensation * 100 AS HUGEINT))) * 2 + count(*))
+                  // (2 * count(*))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_pay
+FROM fct GROUP BY ALL"""
+
+OVERTIME_SHARE_BY_DEPARTMENT_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, department, CAST(sum(overtime) AS DECIMAL(24,2)) AS total_overtime,
+       CAST(sum(total_compensation) AS DECIMAL(26,2)) AS total_pay,
+       CASE WHEN sum(total_compensation) <> 0 THEN
+         CAST(sum(overtime) AS DOUBLE) / CAST(sum(total_compensation) AS DOUBLE) END
+         AS overtime_share
+FROM fct GROUP BY ALL"""
+
+BENEFIT_RATIO_BY_ORG_GROUP_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, organization_group, CAST(sum(total_benefits) AS DECIMAL(24,2)) AS total_benefits,
+       CAST(sum(total_compensation) AS DECIMAL(26,2)) AS total_pay,
+       CASE WHEN sum(total_compensation) <> 0 THEN
+         CAST(sum(total_benefits) AS DOUBLE) / CAST(sum(total_compensation) AS DOUBLE) END
+         AS benefit_ratio
+FROM fct GROUP BY ALL"""
+
+YOY_PAY_CHANGE_BY_JOB_FAMILY_SQL = f"""{_FACT_PREFIX},
+y AS (SELECT job_family, fiscal_year, avg(CAST(total_compensation AS DOUBLE)) AS avg_pay
+      FROM fct WHERE fiscal_year IS NOT NULL GROUP BY ALL)
+SELECT a.job_family, a.fiscal_year, a.avg_pay, b.avg_pay AS prev_avg_pay,
+       CASE WHEN b.avg_pay <> 0 THEN 100 * (a.avg_pay - b.avg_pay) / b.avg_pay END AS change_pct
+FROM y a LEFT JOIN y b ON a.job_family IS NOT DISTINCT FROM b.job_family
+                      AND b.fiscal_year = a.fiscal_year - 1"""
+
+TOP_EARNERS_BY_DEPARTMENT_SQL = f"""{_FACT_PREFIX},
+r AS (SELECT fiscal_year, department,
+             CAST(rank() OVER (PARTITION BY fiscal_year, department
+                               ORDER BY total_compensation DESC) AS INTEGER) AS pay_rank,
+             employee_name, job_title, total_compensation FROM fct)
+SELECT * FROM r WHERE pay_rank <= 10"""
+
+TENURE_BRACKET_DISTRIBUTION_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, tenure_bracket, count(DISTINCT employee_name) AS people, count(*) AS rows
+FROM fct GROUP BY ALL"""
+
+MULTI_POSITION_EMPLOYEES_SQL = f"""{_FACT_PREFIX},
+p AS (SELECT fiscal_year, year_type, employee_name, department, job_title, count(*) AS n,
+             sum(total_compensation) AS pay
+      FROM fct WHERE employee_name IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY ALL)
+SELECT fiscal_year, year_type, employee_name, count(*) AS positions, sum(n) AS rows,
+       CAST(sum(pay) AS DECIMAL(26,2)) AS total_pay
+FROM p GROUP BY fiscal_year, year_type, employee_name HAVING count(*) >= 2"""
+
+NEGATIVE_PAY_BY_DEPARTMENT_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, department,
+       count(*) FILTER (WHERE salaries < 0 OR overtime < 0 OR other_salaries < 0) AS correction_rows,
+       CAST(sum(least(salaries, 0) + least(overtime, 0) + least(other_salaries, 0))
+            AS DECIMAL(24,2)) AS negative_amount
+FROM fct GROUP BY ALL
+HAVING count(*) FILTER (WHERE salaries < 0 OR overtime < 0 OR other_salaries < 0) > 0"""
+
+
+def _pos(num: int, den: int) -> str:
+    """Position ceil(num / den * n) with integer arithmetic."""
+    return f"CAST((count(*) * {num} + {den - 1}) // {den} AS BIGINT)"
+
+
+PAY_QUANTILES_BY_JOB_FAMILY_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, job_family, count(*) AS rows,
+       list_sort(list(total_compensation))[{_pos(1, 10)}] AS p10,
+       list_sort(list(total_compensation))[{_pos(1, 4)}] AS p25,
+       list_sort(list(total_compensation))[{_pos(1, 2)}] AS p50,
+       list_sort(list(total_compensation))[{_pos(3, 4)}] AS p75,
+       list_sort(list(total_compensation))[{_pos(9, 10)}] AS p90
+FROM fct GROUP BY ALL"""
+
+HEADCOUNT_BY_EMPLOYMENT_TYPE_SQL = f"""{_FACT_PREFIX}
+SELECT fiscal_year, year_type, employment_type, count(DISTINCT employee_name) AS people,
+       count(*) AS rows, CAST(sum(hours) AS DECIMAL(22,2)) AS hours
+FROM fct GROUP BY ALL"""
+
+PAY_GROWTH_PER_PERSON_SQL = f"""{_FACT_PREFIX},
+y AS (SELECT employee_name, fiscal_year, CAST(sum(total_compensation) AS DECIMAL(26,2)) AS year_pay
+      FROM fct WHERE year_type = 'FISCAL' AND employee_name IS NOT NULL
+                 AND fiscal_year IS NOT NULL GROUP BY ALL)
+SELECT a.employee_name, a.fiscal_year, a.year_pay, b.year_pay AS prev_year_pay,
+       CASE WHEN b.year_pay <> 0 THEN
+         100 * CAST(a.year_pay - b.year_pay AS DOUBLE) / CAST(b.year_pay AS DOUBLE) END AS growth_pct
+FROM y a LEFT JOIN y b ON a.employee_name = b.employee_name AND b.fiscal_year = a.fiscal_year - 1"""
+
+K_ANONYMOUS_ROLLUP_SQL = f"""{_FACT_PREFIX},
+l1 AS (SELECT fiscal_year, organization_group, job_family, count(DISTINCT employee_name) AS people,
+              sum(total_compensation) AS total_pay FROM fct GROUP BY ALL),
+r1 AS (SELECT f.* FROM fct f JOIN l1 ON f.fiscal_year IS NOT DISTINCT FROM l1.fiscal_year
+              AND f.organization_group IS NOT DISTINCT FROM l1.organization_group
+              AND f.job_family IS NOT DISTINCT FROM l1.job_family
+       WHERE l1.people < 5),
+l2 AS (SELECT fiscal_year, organization_group, count(DISTINCT employee_name) AS people,
+              sum(total_compensation) AS total_pay FROM r1 GROUP BY ALL),
+r2 AS (SELECT r1.* FROM r1 JOIN l2 ON r1.fiscal_year IS NOT DISTINCT FROM l2.fiscal_year
+              AND r1.organization_group IS NOT DISTINCT FROM l2.organization_group
+       WHERE l2.people < 5),
+l3 AS (SELECT fiscal_year, count(DISTINCT employee_name) AS people,
+              sum(total_compensation) AS total_pay FROM r2 GROUP BY ALL)
+SELECT fiscal_year, organization_group, job_family, 1 AS level, people,
+       CAST(total_pay AS DECIMAL(26,2)) AS total_pay FROM l1 WHERE people >= 5
+UNION ALL
+SELECT fiscal_year, organization_group, NULL, 2, people, CAST(total_pay AS DECIMAL(26,2))
+FROM l2 WHERE people >= 5
+UNION ALL
+SELECT fiscal_year, NULL, NULL, 3, people, CAST(total_pay AS DECIMAL(26,2)) FROM l3 WHERE people >= 5"""

@@ -24,15 +24,13 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return float("nan") if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v != 0 else "0"
     if isinstance(v, dt.datetime):
@@ -40,26 +38,44 @@ def _norm(v, digits: int):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def spark_rows(df, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
+def _sort_key(row):
+    """Exact fields as they are, floats coarsened so near-equal values sort together."""
+    return tuple((0, "") if x is None else
+                 (1, f"{x:.4e}") if isinstance(x, float) else (2, repr(x)) for x in row)
 
 
-def duck_rows(con, sql: str, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(df, con, sql: str, digits: int = 6) -> None:
-    got = spark_rows(df, digits)
-    want = duck_rows(con, sql, digits)
-    if got != want:
-        extra = list((got - want).elements())[:5]
-        missing = list((want - got).elements())[:5]
+def spark_rows(df) -> list:
+    return sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=_sort_key)
+
+
+def duck_rows(con, sql: str) -> list:
+    return sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()),
+                  key=_sort_key)
+
+
+def assert_same(df, con, sql: str, rel: float = 1e-9) -> None:
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    if len(got) != len(want) or not all(_close(a, b, rel) for a, b in zip(got, want)):
+        g, w = Counter(got), Counter(want)
+        extra = list((g - w).elements())[:5]
+        missing = list((w - g).elements())[:5]
         raise AssertionError(
-            f"rows differ: spark {sum(got.values())} vs reference {sum(want.values())}\n"
+            f"rows differ: spark {len(got)} vs reference {len(want)}\n"
             f"only in spark: {extra}\nonly in reference: {missing}")
