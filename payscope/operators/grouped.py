@@ -68,3 +68,89 @@ def robust_rounds(pdf: pd.DataFrame) -> pd.DataFrame:
     out["flagged"] = flagged
     out["rounds"] = np.int32(rounds)
     return out
+
+
+# ---------------------------------------------------------------- export-alert polls
+
+BUCKETS_PER_DAY = 96  # 15-minute polls per day
+WINDOW_DAYS = 30
+
+POLL_INPUT_COLUMNS = ("user_name", "alert_date", "role_name", "offset", "bucket", "cnt", "s", "nn",
+                      "last_poll")
+
+POLL_ALERT_SCHEMA = T.StructType([
+    T.StructField("user_name", T.StringType()),
+    T.StructField("role_name", T.StringType()),
+    T.StructField("query_date", T.DateType()),
+    T.StructField("anomaly_severity", T.StringType()),
+    T.StructField("poll", T.IntegerType()),
+    T.StructField("rows_extracted", T.LongType()),
+    T.StructField("z_score", T.DoubleType()),
+])
+
+
+def first_poll_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """First WARNING and CRITICAL poll of one user's rows dated one day.
+
+    Input: the user's 15-minute partials for the alert date D and the 30 days
+    before it (``offset`` = days before D, ``bucket`` = quarter hour of that
+    day, ``cnt`` statements, ``s`` summed rows, ``nn`` non-null row counts) and
+    ``last_poll``, the last poll index of D to evaluate. Poll j (1..95) is the
+    instant D + 15 j minutes; its window holds day D's buckets before j, days
+    D-1 .. D-29 whole, and day D-30's buckets from j on. Every (role, day)
+    with a statement in the window is one daily row; the user's mean and
+    sample deviation of rows over those rows score the rows dated D.
+    """
+    user = pdf["user_name"].iloc[0]
+    day = pdf["alert_date"].iloc[0]
+    last_poll = int(pdf["last_poll"].iloc[0])
+    roles = pd.Index(pdf["role_name"].drop_duplicates())
+    r_idx = roles.get_indexer(pdf["role_name"])
+    n_roles = len(roles)
+    off = pdf["offset"].to_numpy()
+    k = pdf["bucket"].to_numpy()
+    shape = (n_roles, WINDOW_DAYS + 1, BUCKETS_PER_DAY)
+    cnt = np.zeros(shape)
+    s = np.zeros(shape)
+    nn = np.zeros(shape)
+    np.add.at(cnt, (r_idx, off, k), pdf["cnt"].to_numpy(dtype="float64"))
+    np.add.at(s, (r_idx, off, k), pdf["s"].fillna(0).to_numpy(dtype="float64"))
+    np.add.at(nn, (r_idx, off, k), pdf["nn"].to_numpy(dtype="float64"))
+    polls = np.arange(1, min(last_poll, BUCKETS_PER_DAY - 1) + 1)
+    if len(polls) == 0:
+        return pd.DataFrame(columns=[f.name for f in POLL_ALERT_SCHEMA.fields])
+    # before[j, b] is 1 when bucket b starts before poll j.
+    before = (np.arange(BUCKETS_PER_DAY)[None, :] < polls[:, None]).astype("float64")
+    after = 1.0 - before
+
+    def window(a):
+        today = a[:, 0, :] @ before.T                       # (roles, polls)
+        middle = a[:, 1:WINDOW_DAYS, :].sum(axis=2)          # (roles, 29)
+        oldest = a[:, WINDOW_DAYS, :] @ after.T              # (roles, polls)
+        mid = np.repeat(middle[:, :, None], len(polls), axis=2)
+        return np.concatenate([today[:, None, :], mid, oldest[:, None, :]], axis=1)
+
+    wc, ws, wn = window(cnt), window(s), window(nn)          # (roles, 31, polls)
+    present = wc > 0
+    has_x = present & (wn > 0)
+    x = np.where(has_x, ws, np.nan)
+    n_x = has_x.sum(axis=(0, 1))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = np.nansum(x, axis=(0, 1)) / n_x
+        dev = np.where(has_x, x - mean[None, None, :], 0.0)
+        sd = np.sqrt((dev ** 2).sum(axis=(0, 1)) / (n_x - 1))
+    sd = np.where(n_x >= 2, sd, np.nan)
+    today_x = x[:, 0, :]                                      # (roles, polls)
+    with np.errstate(invalid="ignore"):
+        critical = today_x > mean + 3.0 * sd
+        warning = (today_x > mean + 2.0 * sd) & ~critical
+        z = np.where(sd > 0, (today_x - mean) / np.where(sd > 0, sd, 1.0), np.nan)
+    out = []
+    for label, hit in (("CRITICAL", critical), ("WARNING", warning)):
+        for r in range(n_roles):
+            where = np.flatnonzero(hit[r])
+            if len(where):
+                j = where[0]
+                out.append((user, roles[r], day, label, int(polls[j]), int(today_x[r, j]),
+                            float(z[r, j]) if not np.isnan(z[r, j]) else None))
+    return pd.DataFrame(out, columns=[f.name for f in POLL_ALERT_SCHEMA.fields])
