@@ -77,8 +77,8 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The shared checkpoint folder named by the session (or set on its context)."""
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"Set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs that keep "
