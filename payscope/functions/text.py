@@ -16,9 +16,11 @@ def _char_class(chars: str) -> str:
     return "[\\s" + escaped + "]"
 
 
-_DELIM_CLASS = _char_class(WORD_DELIMITERS)
-# A token is a run of word characters or a run of delimiters.
-_TOKEN_PATTERN = f"({_DELIM_CLASS}+|[^{_DELIM_CLASS[1:-1]}]+)"
+# Characters after which a new word starts, other than the space ``initcap``
+# already honours: the delimiters and the other white space characters.
+_BREAK_CLASS = _char_class(WORD_DELIMITERS).replace("[\\s", "[\\t\\n\\x0B\\f\\r", 1)
+# Inserted after each break character so ``initcap`` sees a word start, then removed.
+_MARK = "\u0001 "
 
 
 def trim_spaces(c: Column) -> Column:
@@ -40,13 +42,10 @@ def clean_title(c: Column) -> Column:
     """Trim, lower-case, then upper-case each letter that starts a word.
 
     A word starts at the beginning of the text or after white space or one of
-    ``WORD_DELIMITERS``. ``initcap`` only breaks words at spaces, so the text is
-    split into word and delimiter tokens, each token gets its first character
-    upper-cased, and the tokens are joined back together.
+    ``WORD_DELIMITERS``. ``initcap`` only starts words after a space, so a
+    marker and a space are inserted after every other break character, the
+    text is title-cased, and the markers are removed again. Every step is a
+    native string function, so the expression stays in generated code.
     """
-    lowered = F.lower(trim_spaces(c))
-    tokens = F.regexp_extract_all(lowered, F.lit(_TOKEN_PATTERN), 1)
-    titled = F.transform(
-        tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30)))
-    return F.when(lowered.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(titled, ""))
+    marked = F.regexp_replace(F.lower(trim_spaces(c)), _BREAK_CLASS, "$0" + _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))

@@ -1,8 +1,9 @@
 """Per-group pandas functions for ``applyInPandas``.
 
-Used only where a group is bounded by construction (for example one user's
-daily rows inside a trailing window) and the logic is an iteration the
-DataFrame API cannot express in one pass. The module is shipped to the
+Used only where a group is bounded by construction (one user's quarter-hour
+partials around one day) and the logic -- scoring every poll of a day -- is
+array work the DataFrame API cannot express without expanding each group
+into all its polls. The module is shipped to the
 Python workers by value, so executors need only pandas and numpy.
 """
 
@@ -17,59 +18,6 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DAILY_COLUMNS = ("user_name", "role_name", "query_date", "query_count", "rows_extracted",
-                 "bytes_scanned")
-
-ROBUST_SCHEMA = T.StructType([
-    T.StructField("user_name", T.StringType()),
-    T.StructField("role_name", T.StringType()),
-    T.StructField("query_date", T.DateType()),
-    T.StructField("query_count", T.LongType()),
-    T.StructField("rows_extracted", T.LongType()),
-    T.StructField("bytes_scanned", T.LongType()),
-    T.StructField("baseline_mean", T.DoubleType()),
-    T.StructField("baseline_stddev", T.DoubleType()),
-    T.StructField("flagged", T.BooleanType()),
-    T.StructField("rounds", T.IntegerType()),
-])
-
-
-# Deviations above the mean that flag a day.
-ROBUST_CRITICAL = 3.0
-
-
-def robust_rounds(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Flag one user's extreme days round by round until a round flags nothing.
-
-    Each round takes the mean and sample deviation of the unflagged non-null
-    values and flags every unflagged value above mean + ``ROBUST_CRITICAL``
-    deviations.
-    It stops when a round flags nothing or fewer than two values remain.
-    """
-    x = pdf["rows_extracted"].astype("float64").to_numpy()
-    has = ~np.isnan(x)
-    flagged = np.zeros(len(pdf), dtype=bool)
-    rounds = 0
-    mean = sd = float("nan")
-    while True:
-        rounds += 1
-        pool = x[has & ~flagged]
-        mean = float(pool.mean()) if len(pool) else float("nan")
-        sd = float(pool.std(ddof=1)) if len(pool) >= 2 else float("nan")
-        if np.isnan(sd):
-            break
-        new = has & ~flagged & (x > mean + ROBUST_CRITICAL * sd)
-        if not new.any():
-            break
-        flagged |= new
-    out = pdf[list(DAILY_COLUMNS)].copy()
-    out["baseline_mean"] = np.float64(mean)
-    out["baseline_stddev"] = np.float64(sd)
-    out["flagged"] = flagged
-    out["rounds"] = np.int32(rounds)
-    return out
-
-
 # ---------------------------------------------------------------- export-alert polls
 
 BUCKETS_PER_DAY = 96  # 15-minute polls per day

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from payscope.functions.scoring import (SEVERITY_CRITICAL, SEVERITY_NORMAL, SEVERITY_WARNING,
                                         anomaly_severity, shift_days, timestamp_literal, z_score)
-from payscope.operators import grouped
 from payscope.operators.quantiles import global_value_at_rank, rank_at_fraction
 
 EXPORT_TYPES: tuple[str, ...] = ("SELECT", "UNLOAD", "COPY")
@@ -144,15 +143,52 @@ def top_percent_exporters(daily: DataFrame, q: str = "0.99") -> DataFrame:
             .select(*DAILY_COLUMNS, t.alias("threshold")))
 
 
-def robust_export_baseline(daily: DataFrame) -> DataFrame:
+ROBUST_CRITICAL = 3.0
+# Rounds evaluated per pass; passes repeat only while some user is still changing.
+ROUNDS_PER_PASS = 6
+
+
+def _robust_round(state: DataFrame, critical: float) -> DataFrame:
+    """One round for every user still open: baseline over unflagged days, flag outliers."""
+    w = Window.partitionBy("user_name")
+    x = F.col("rows_extracted")
+    pool = F.when(~F.col("flagged") & x.isNotNull(), x.cast("double"))
+    state = state.withColumn("__m", F.avg(pool).over(w)).withColumn("__s", F.stddev_samp(pool).over(w))
+    new = (~F.col("done") & ~F.col("flagged") & x.isNotNull() & F.col("__s").isNotNull()
+           & (x > F.col("__m") + F.lit(critical) * F.col("__s")))
+    state = state.withColumn("__new", new)
+    state = state.withColumn("__any", F.max(F.col("__new").cast("int")).over(w) > 0)
+    open_ = ~F.col("done")
+    return (state.withColumn("rounds", F.when(open_, F.col("rounds") + 1).otherwise(F.col("rounds")))
+            .withColumn("baseline_mean", F.when(open_, F.col("__m")).otherwise(F.col("baseline_mean")))
+            .withColumn("baseline_stddev", F.when(open_, F.col("__s"))
+                        .otherwise(F.col("baseline_stddev")))
+            .withColumn("flagged", F.col("flagged") | F.col("__new"))
+            .withColumn("done", F.col("done") | ~F.col("__any"))
+            .drop("__m", "__s", "__new", "__any"))
+
+
+def robust_export_baseline(daily: DataFrame, critical: float = ROBUST_CRITICAL) -> DataFrame:
     """Per user, rebuild the baseline excluding days already flagged until stable.
 
-    The fixpoint runs per user in a grouped pandas function: a user's group is
-    their daily rows inside the trailing window (at most the window's days
-    times their roles), so no group grows with the log.
+    Each round takes the mean and sample deviation of the user's unflagged
+    values and flags every unflagged value above mean + 3 deviations; a user
+    is done after a round that flags nothing (or with fewer than two values
+    left). Rounds are window passes over one user-partitioned exchange, a few
+    per pass; another pass runs only while some user is still open.
     """
-    return daily.groupBy("user_name").applyInPandas(grouped.robust_rounds,
-                                                       grouped.ROBUST_SCHEMA)
+    state = (daily.select(*DAILY_COLUMNS)
+             .withColumn("baseline_mean", F.lit(None).cast("double"))
+             .withColumn("baseline_stddev", F.lit(None).cast("double"))
+             .withColumn("flagged", F.lit(False)).withColumn("done", F.lit(False))
+             .withColumn("rounds", F.lit(0)))
+    while True:
+        for _ in range(ROUNDS_PER_PASS):
+            state = _robust_round(state, critical)
+        if state.filter(~F.col("done")).limit(1).count() == 0:
+            break
+    return state.select(*DAILY_COLUMNS, "baseline_mean", "baseline_stddev", "flagged",
+                        F.col("rounds").cast("int"))
 
 
 def _reads_object_column(objects: Column, obj: str, column: str) -> Column:

@@ -7,19 +7,23 @@ the governed extracts, and the reports built on the fact.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.config import DEFAULT_AS_OF, DEFAULT_LOADED_AT, table_path
+from payscope.config import DEFAULT_AS_OF, DEFAULT_LOADED_AT
+from payscope.config import table_path as shared_table_path
 from payscope.functions.parsing import parse_decimal, parse_year
 from payscope.functions.scoring import TENURE_LABELS
 from payscope.operators import compensation as comp
 from payscope.operators import governance as gov
 from payscope.operators import models, quality, reports, staging
+from payscope.schemas import FACT_COLUMNS, FACT_TYPES
+from payscope.sources.files import fingerprint, path_exists, touch
 from payscope.sources.publish import publish_table
-from payscope.sources.tables import scan_raw
+from payscope.sources.tables import scan_raw, table_location
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +38,16 @@ class QualityGateError(RuntimeError):
     """A quality test with error severity failed after the tables were written."""
 
 
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table built from the deliveries under ``root`` is stored.
+
+    Each source root (one environment's landing area) gets its own set of
+    stored tables, as each environment has its own database.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return shared_table_path(spark, f"{tag}/{name}")
+
+
 def staged(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     return staging.stage_compensation(scan_raw(spark, root), loaded_at)
 
@@ -63,12 +77,12 @@ def employee_tenure_job(spark: SparkSession, root: str) -> DataFrame:
 
 def public_pay_aggregate_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly pay per organization group and job family, groups under five people dropped."""
-    return comp.public_aggregate(fact(spark, root))
+    return comp.public_aggregate(current_fact(spark, root))
 
 
 def pay_summary_all_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Every group's pay statistics, flagged where publication suppresses it."""
-    summary = comp.pay_summary(fact(spark, root))
+    summary = comp.pay_summary(current_fact(spark, root))
     return summary.withColumn("suppressed", F.col("employee_count") < F.lit(5))
 
 
@@ -87,23 +101,57 @@ def assert_raw_parses(raw: DataFrame) -> None:
     raw.select(*checks).write.format("noop").mode("overwrite").save()
 
 
-def store_fact(spark: SparkSession, fact_rows: DataFrame, raw: DataFrame,
-               name: str = FACT_TABLE) -> DataFrame:
-    """Validate the raw input, then replace the stored fact, partitioned by fiscal year."""
+def _fact_marker(spark: SparkSession, root: str, loaded_at) -> str:
+    source = fingerprint(spark, table_location(root, "pay_records"), extra=str(loaded_at))
+    return f"{table_path(spark, root, FACT_TABLE)}/_source_{source}"
+
+
+def store_fact(spark: SparkSession, root: str, fact_rows: DataFrame, raw: DataFrame,
+               loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Validate the raw input, then replace the stored fact, partitioned by fiscal year.
+
+    A marker named after the input's fingerprint is written last, so readers
+    know which input the stored fact reflects.
+    """
     assert_raw_parses(raw)
-    return publish_table(fact_rows, table_path(spark, name), partition_by=("fiscal_year",))
+    marker = _fact_marker(spark, root, loaded_at)
+    stored = publish_table(fact_rows, table_path(spark, root, FACT_TABLE),
+                           partition_by=("fiscal_year",))
+    touch(spark, marker)
+    return stored
+
+
+def read_stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    stored = spark.read.parquet(table_path(spark, root, FACT_TABLE))
+    return stored.select(*[stored[c].cast(FACT_TYPES[c]).alias(c) for c in FACT_COLUMNS])
 
 
 def build_compensation_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Build and store the row-level fact; returns the stored table."""
+    """Build and store the row-level fact (a full replacement); returns the stored table."""
     raw = scan_raw(spark, root)
     stg = staging.stage_compensation(raw, loaded_at)
     rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
-    return store_fact(spark, rows, raw)
+    return store_fact(spark, root, rows, raw, loaded_at)
+
+
+def current_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """The stored fact, rebuilt first when the raw input (or ``loaded_at``) changed.
+
+    Reports read the stored, year-partitioned fact instead of deduplicating
+    and typing the landing table again for every report.
+    """
+    if path_exists(spark, _fact_marker(spark, root, loaded_at)):
+        return read_stored_fact(spark, root)
+    return build_compensation_fact(spark, root, loaded_at)
+
 
+def quality_results(fct: DataFrame, agg: DataFrame) -> DataFrame:
+    """The nine assertions over staging, fact and aggregate as status rows.
 
-def quality_results(stg: DataFrame, fct: DataFrame, agg: DataFrame) -> DataFrame:
-    """The nine assertions over staging, fact and aggregate as status rows."""
+    The fact holds exactly one row per staged row with the staged fiscal year,
+    so the staging year check counts the fact's NULL years instead of staging
+    the landing table a second time.
+    """
     labels = list(TENURE_LABELS)
     fact_counts = fct.agg(
         F.count_if(F.col("compensation_pk").isNull()).alias("pk_null"),
@@ -117,8 +165,7 @@ def quality_results(stg: DataFrame, fct: DataFrame, agg: DataFrame) -> DataFrame
         return df.select(F.col(col).cast("long").alias("failures"))
 
     results = [
-        quality.TestResult("stg_fiscal_year_not_null", "staging",
-                           quality.count_of(quality.check_not_null(stg, "fiscal_year"))),
+        quality.TestResult("stg_fiscal_year_not_null", "staging", one(fact_counts, "year_null")),
         quality.TestResult("fct_pk_not_null", "fact", one(fact_counts, "pk_null")),
         quality.TestResult("fct_pk_unique", "fact",
                            quality.count_of(quality.check_unique(fct, "compensation_pk")),
@@ -137,13 +184,12 @@ def quality_results(stg: DataFrame, fct: DataFrame, agg: DataFrame) -> DataFrame
 
 def run_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     """The nine assertions over the model relations, recorded as a table."""
-    stg = staged(spark, root)
-    fct = comp.compensation_fact(stg, comp.employee_tenure(stg))
+    fct = current_fact(spark, root)
     agg = comp.public_aggregate(fct)
-    return publish_table(quality_results(stg, fct, agg), table_path(spark, QUALITY_TABLE))
+    return publish_table(quality_results(fct, agg), table_path(spark, root, QUALITY_TABLE))
 
 
-def refresh_compensation_marts(spark: SparkSession, raw: DataFrame, loaded_at=DEFAULT_LOADED_AT,
+def refresh_compensation_marts(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT,
                                fail_on_test_error: bool = True) -> DataFrame:
     """Full refresh: staging, tenure, stored fact, aggregate, then the quality tests.
 
@@ -152,11 +198,12 @@ def refresh_compensation_marts(spark: SparkSession, raw: DataFrame, loaded_at=DE
     results are stored; with ``fail_on_test_error`` an error-severity failure
     raises after the tables are written (warnings never do).
     """
+    raw = scan_raw(spark, root)
     stg = staging.stage_compensation(raw, loaded_at)
     rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
-    stored = store_fact(spark, rows, raw)
-    agg = publish_table(comp.public_aggregate(stored), table_path(spark, AGGREGATE_TABLE))
-    results = publish_table(quality_results(stg, stored, agg), table_path(spark, QUALITY_TABLE))
+    stored = store_fact(spark, root, rows, raw, loaded_at)
+    agg = publish_table(comp.public_aggregate(stored), table_path(spark, root, AGGREGATE_TABLE))
+    results = publish_table(quality_results(stored, agg), table_path(spark, root, QUALITY_TABLE))
     failed = [r["test_name"] for r in results.filter(F.col("status") == quality.STATUS_ERROR)
               .select("test_name").collect()]
     if failed:
@@ -175,19 +222,19 @@ def build_compensation_marts(spark: SparkSession, root: str) -> DataFrame:
     reconcile, so error-severity tests fail on every run; this job reports
     them instead of withholding the refreshed aggregate.
     """
-    return refresh_compensation_marts(spark, scan_raw(spark, root), fail_on_test_error=False)
+    return refresh_compensation_marts(spark, root, fail_on_test_error=False)
 
 
 # ---------------------------------------------------------------- quality reports
 
 def reconciliation_failures_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose reported total misses pay + benefits by more than 1.00."""
-    return quality.check_reconciles(fact(spark, root))
+    return quality.check_reconciles(current_fact(spark, root))
 
 
 def repeated_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate keys shared by more than one fact row."""
-    return reports.repeated_keys(fact(spark, root))
+    return reports.repeated_keys(current_fact(spark, root))
 
 
 def check_freshness_job(spark: SparkSession, root: str) -> DataFrame:
@@ -197,12 +244,12 @@ def check_freshness_job(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_range_years_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with a fiscal year outside 2013-2030."""
-    return reports.out_of_range_years(fact(spark, root))
+    return reports.out_of_range_years(current_fact(spark, root))
 
 
 def flag_negative_pay_job(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row, with payroll corrections (negative pay) marked."""
-    return reports.flag_negative_pay(fact(spark, root))
+    return reports.flag_negative_pay(current_fact(spark, root))
 
 
 def dedup_impact_job(spark: SparkSession, root: str) -> DataFrame:
@@ -230,8 +277,8 @@ def stage_lenient_with_quarantine(spark: SparkSession, root: str, loaded_at=DEFA
     """
     raw = scan_raw(spark, root, source)
     lenient = staging.stage_lenient(raw, loaded_at)
-    stored = publish_table(lenient, table_path(spark, f"{source}_lenient_staged"))
-    publish_table(staging.quarantine_rows(stored), table_path(spark, QUARANTINE_TABLE))
+    stored = publish_table(lenient, table_path(spark, root, f"{source}_lenient_staged"))
+    publish_table(staging.quarantine_rows(stored), table_path(spark, root, QUARANTINE_TABLE))
     return staging.lenient_staged_columns(stored)
 
 
@@ -239,78 +286,78 @@ def stage_lenient_with_quarantine(spark: SparkSession, root: str, loaded_at=DEFA
 
 def governed_fact_extract(spark: SparkSession, root: str) -> DataFrame:
     """Each role's governed extract of the fact, written one folder per role."""
-    extracts = gov.governed_extracts(fact(spark, root), gov.FACT_TABLE)
-    return gov.write_role_extracts(extracts, table_path(spark, f"{EXTRACTS_TABLE}_fact"))
+    extracts = gov.governed_extracts(current_fact(spark, root), gov.FACT_TABLE)
+    return gov.write_role_extracts(extracts, table_path(spark, root, f"{EXTRACTS_TABLE}_fact"))
 
 
 def governed_aggregate_extract(spark: SparkSession, root: str) -> DataFrame:
     """Each permitted role's read of the aggregate, row policies applied beneath it."""
-    return gov.governed_extracts(fact(spark, root), gov.AGGREGATE_VIEW)
+    return gov.governed_extracts(current_fact(spark, root), gov.AGGREGATE_VIEW)
 
 
 def aggregate_mask_first(spark: SparkSession, root: str) -> DataFrame:
     """The aggregate counted on names as each role sees them."""
-    return gov.masked_aggregates(fact(spark, root))
+    return gov.masked_aggregates(current_fact(spark, root))
 
 
 # ---------------------------------------------------------------- reports
 
 def pay_by_department_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pay_by_department_year(fact(spark, root))
+    return reports.pay_by_department_year(current_fact(spark, root))
 
 
 def overtime_share_by_department_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.overtime_share_by_department(fact(spark, root))
+    return reports.overtime_share_by_department(current_fact(spark, root))
 
 
 def yoy_pay_change_by_job_family_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yoy_pay_change_by_job_family(fact(spark, root))
+    return reports.yoy_pay_change_by_job_family(current_fact(spark, root))
 
 
 def top_earners_by_department_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_earners_by_department(fact(spark, root))
+    return reports.top_earners_by_department(current_fact(spark, root))
 
 
 def tenure_bracket_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.tenure_bracket_distribution(fact(spark, root))
+    return reports.tenure_bracket_distribution(current_fact(spark, root))
 
 
 def multi_position_employees_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.multi_position_employees(fact(spark, root))
+    return reports.multi_position_employees(current_fact(spark, root))
 
 
 def negative_pay_by_department_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.negative_pay_by_department(fact(spark, root))
+    return reports.negative_pay_by_department(current_fact(spark, root))
 
 
 def pay_quantiles_by_job_family_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pay_quantiles_by_job_family(fact(spark, root))
+    return reports.pay_quantiles_by_job_family(current_fact(spark, root))
 
 
 def headcount_by_employment_type_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.headcount_by_employment_type(fact(spark, root))
+    return reports.headcount_by_employment_type(current_fact(spark, root))
 
 
 def pay_growth_per_person_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pay_growth_per_person(fact(spark, root))
+    return reports.pay_growth_per_person(current_fact(spark, root))
 
 
 def k_anonymous_rollup_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.k_anonymous_rollup(fact(spark, root))
+    return reports.k_anonymous_rollup(current_fact(spark, root))
 
 
 def benefit_ratio_by_org_group_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.benefit_ratio_by_org_group(fact(spark, root))
+    return reports.benefit_ratio_by_org_group(current_fact(spark, root))
 
 
 def approx_distinct_people_by_group_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_people_by_group(fact(spark, root))
+    return reports.approx_distinct_people_by_group(current_fact(spark, root))
 
 
 def approx_median_pay_by_group_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_median_pay_by_group(fact(spark, root))
+    return reports.approx_median_pay_by_group(current_fact(spark, root))
 
 
 def pay_outlier_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with expected pay from their peers' hourly rate, large residuals flagged."""
-    return models.pay_outlier_model(fact(spark, root))
+    return models.pay_outlier_model(current_fact(spark, root))

@@ -56,6 +56,19 @@ FACT_COLUMNS: tuple[str, ...] = (
     "years_of_service", "tenure_bracket", "source_data_as_of", "loaded_at",
 )
 
+FACT_TYPES: dict[str, str] = {
+    "compensation_pk": "string", "fiscal_year": "int", "year_type": "string",
+    "organization_group": "string", "department": "string", "job_family": "string",
+    "job_title": "string", "union_name": "string", "employee_name": "string",
+    "employment_type": "string", "salaries": "decimal(14,2)", "overtime": "decimal(14,2)",
+    "other_salaries": "decimal(14,2)", "total_compensation": "decimal(16,2)",
+    "retirement": "decimal(14,2)", "health_and_dental": "decimal(14,2)",
+    "other_benefits": "decimal(14,2)", "total_benefits": "decimal(14,2)",
+    "total_compensation_reported": "decimal(14,2)", "hours": "decimal(12,2)",
+    "years_of_service": "bigint", "tenure_bracket": "string",
+    "source_data_as_of": "timestamp_ntz", "loaded_at": "timestamp",
+}
+
 # The grain the fact's surrogate key hashes, in hashing order.
 GRAIN_COLUMNS: tuple[str, ...] = (
     "fiscal_year", "year_type", "employee_name", "job_code", "department_code",

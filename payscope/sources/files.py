@@ -2,17 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
+    """A digest of the data files under ``path``: names, sizes and modification times.
+
+    Only file metadata is listed (no data is read), so a stored result can be
+    reused while its input is unchanged.
+    """
+    fs, hpath = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        name = st.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            continue
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(entries) + [extra]).encode())
+    return digest.hexdigest()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (Spark readers skip names starting with '_')."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None

@@ -21,6 +21,11 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     input first, so a failed parse never reaches the write and the previous
     table stays in place.
     """
+    if partition_by:
+        # Adaptive execution sizes the files: a large partition value is split
+        # over several tasks and small ones are merged, instead of one file per
+        # (task, value) or one task per value.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -31,6 +31,19 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "table")
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A small table stored as one unsplittable file scans in a single task, and
+    everything before the first shuffle would run on one core. Large inputs
+    scan in many partitions and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(root, name))
 
@@ -41,7 +54,9 @@ def scan_raw(spark: SparkSession, root: str, name: str = "pay_records") -> DataF
     Columns are kept as text whatever the file says, so malformed values survive.
     """
     df = require_columns(read_table(spark, root, name), RAW_COLUMNS, name)
-    return df.select(*[F.col(c).cast(T.StringType()).alias(c) for c in RAW_COLUMNS])
+    typed = df.select(*[F.col(c).cast(T.StringType()).alias(c) for c in RAW_COLUMNS])
+    # Rows are wide (26 texts) and every one is cleaned and parsed: use all cores.
+    return spread(typed)
 
 
 def scan_query_history(spark: SparkSession, root: str) -> DataFrame:
