@@ -191,3 +191,8 @@ objs AS (
 SELECT o.*, EXISTS (SELECT 1 FROM role_grants g WHERE g.role_name = o.role_name
                     AND g.privilege = 'CREATE STAGE' AND g.object_name = o.object_name) AS entitled
 FROM objs o"""
+
+STREAMED_DAILY_USER_VOLUME_SQL = f"""WITH {_STATEMENTS}
+SELECT user_name, role_name, CAST(start_time AS DATE) AS query_date, count(*) AS query_count,
+       sum(rows_produced) AS rows_extracted, sum(bytes_scanned) AS bytes_scanned
+FROM stmts WHERE query_type IN ('SELECT', 'UNLOAD', 'COPY') GROUP BY ALL"""

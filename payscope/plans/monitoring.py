@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.config import DEFAULT_AS_OF, UTC
-from payscope.operators import models, monitoring, usage
+from payscope.operators import alerts, models, monitoring, usage
 from payscope.sources.tables import (scan_access_history, scan_credit_monitors,
                                      scan_query_history, scan_role_grants, scan_role_limits)
 
@@ -41,6 +41,11 @@ def export_alert_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.export_alert_backtest(scan_query_history(spark, root))
 
 
+def export_alert_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert the 15-minute export poll raises over the whole log, each once."""
+    return alerts.export_alert_table(scan_query_history(spark, root))
+
+
 def top_percent_exporters_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily volumes in the top one percent of the trailing 30-day distribution."""
     daily = monitoring.daily_user_volume(scan_query_history(spark, root), DEFAULT_AS_OF)

@@ -307,3 +307,7 @@ SELECT fiscal_year, organization_group, NULL, 2, people, CAST(total_pay AS DECIM
 FROM l2 WHERE people >= 5
 UNION ALL
 SELECT fiscal_year, NULL, NULL, 3, people, CAST(total_pay AS DECIMAL(26,2)) FROM l3 WHERE people >= 5"""
+
+LANDED_DELIVERIES_SQL = """SELECT *, 'pay_records' AS source_name, 1 AS load_version FROM pay_records
+UNION ALL
+SELECT *, 'pay_amendments', 2 FROM pay_amendments"""

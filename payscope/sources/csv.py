@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "escape": '"',          # inner quotes are doubled
     "mode": "PERMISSIVE",
     "inferSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",   # padding is data
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

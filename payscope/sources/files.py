@@ -57,3 +57,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     """Replace only the partitions present in ``df`` (a keyed, idempotent update)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when none was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
