@@ -311,3 +311,177 @@ SELECT fiscal_year, NULL, NULL, 3, people, CAST(total_pay AS DECIMAL(26,2)) FROM
 LANDED_DELIVERIES_SQL = """SELECT *, 'pay_records' AS source_name, 1 AS load_version FROM pay_records
 UNION ALL
 SELECT *, 'pay_amendments', 2 FROM pay_amendments"""
+
+_FACT_COLS = ("compensation_pk, fiscal_year, year_type, organization_group, department, "
+              "job_family, job_title, union_name, {name}, employment_type, salaries, overtime, "
+              "other_salaries, total_compensation, retirement, health_and_dental, other_benefits, "
+              "total_benefits, total_compensation_reported, hours, years_of_service, "
+              "tenure_bracket, source_data_as_of, loaded_at")
+
+_HR_MASK = ("CASE WHEN employee_name IS NULL THEN NULL "
+            "WHEN regexp_full_match(employee_name, '[0-9]+') THEN 'ID-****' || right(employee_name, 3) "
+            "ELSE regexp_replace(employee_name, '([A-Za-z])[A-Za-z]+', '\\1***', 'g') END")
+
+GOVERNED_FACT_EXTRACT_SQL = f"""{_FACT_PREFIX}
+SELECT 'ACCOUNTADMIN' AS role, {_FACT_COLS.format(name='employee_name')} FROM fct
+UNION ALL
+SELECT 'HR_ANALYST', {_FACT_COLS.format(name=_HR_MASK + ' AS employee_name')} FROM fct
+UNION ALL
+SELECT 'AUDITOR', {_FACT_COLS.format(name='employee_name')} FROM fct
+WHERE lower(department) LIKE '%public works%'"""
+
+GOVERNED_AGGREGATE_EXTRACT_SQL = f"""{_FACT_PREFIX}, {SUMMARY_CTE},
+pub AS (SELECT * FROM summary WHERE employee_count >= 5)
+SELECT 'ACCOUNTADMIN' AS role, * FROM pub
+UNION ALL SELECT 'HR_ANALYST', * FROM pub
+UNION ALL SELECT 'PUBLIC_ACCESS', * FROM pub"""
+
+AGGREGATE_MASK_FIRST_SQL = f"""{_FACT_PREFIX},
+seen AS (
+  SELECT 'ACCOUNTADMIN' AS role, fiscal_year, organization_group, job_family, employee_name,
+         total_compensation FROM fct
+  UNION ALL
+  SELECT 'HR_ANALYST', fiscal_year, organization_group, job_family, {_HR_MASK},
+         total_compensation FROM fct
+  UNION ALL
+  SELECT 'PUBLIC_ACCESS', fiscal_year, organization_group, job_family, '***REDACTED***',
+         total_compensation FROM fct)
+SELECT role, fiscal_year, organization_group, job_family,
+       CAST(count(DISTINCT employee_name) AS BIGINT) AS employee_count,
+       CAST(sum(total_compensation) AS DECIMAL(26,2)) AS total_pay,
+       CAST(CAST(sign(sum(CAST(total_compensation * 100 AS HUGEINT))) *
+            ((abs(sum(CAST(total_compensation * 100 AS HUGEINT))) * 20000 + count(*))
+             // (2 * count(*))) AS DECIMAL(30,0)) * 0.000001 AS DECIMAL(20,6)) AS avg_pay,
+       CAST((list_sort(list(total_compensation))[(count(*) + 1) // 2]
+             + list_sort(list(total_compensation))[count(*) // 2 + 1]) * 0.5
+            AS DECIMAL(17,3)) AS median_pay,
+       CAST(min(total_compensation) AS DECIMAL(16,2)) AS min_pay,
+       CAST(max(total_compensation) AS DECIMAL(16,2)) AS max_pay
+FROM seen GROUP BY ALL HAVING count(DISTINCT employee_name) >= 5"""
+
+RUN_QUALITY_TESTS_SQL = f"""{_FACT_PREFIX}, {SUMMARY_CTE},
+counts AS (
+  SELECT 'stg_fiscal_year_not_null' AS test_name, 'staging' AS relation,
+         (SELECT count(*) FROM stg WHERE fiscal_year IS NULL) AS failures, 'error' AS sev
+  UNION ALL SELECT 'fct_pk_not_null', 'fact',
+         (SELECT count(*) FROM fct WHERE compensation_pk IS NULL), 'error'
+  UNION ALL SELECT 'fct_pk_unique', 'fact',
+         (SELECT count(*) FROM (SELECT compensation_pk FROM fct WHERE compensation_pk IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1)), 'warn'
+  UNION ALL SELECT 'fct_fiscal_year_not_null', 'fact',
+         (SELECT count(*) FROM fct WHERE fiscal_year IS NULL), 'error'
+  UNION ALL SELECT 'fct_fiscal_year_range', 'fact',
+         (SELECT count(*) FROM fct WHERE fiscal_year < 2013 OR fiscal_year > 2030), 'error'
+  UNION ALL SELECT 'fct_total_compensation_not_null', 'fact',
+         (SELECT count(*) FROM fct WHERE total_compensation IS NULL), 'error'
+  UNION ALL SELECT 'fct_tenure_bracket_accepted', 'fact',
+         (SELECT count(DISTINCT tenure_bracket) FROM fct WHERE tenure_bracket NOT IN
+            ('Unknown', '0-1 years', '2-4 years', '5-9 years', '10-19 years', '20+ years')), 'error'
+  UNION ALL SELECT 'agg_employee_count_min', 'aggregate',
+         (SELECT count(*) FROM summary WHERE employee_count >= 5 AND employee_count < 5), 'error'
+  UNION ALL SELECT 'fct_total_reconciles', 'fact',
+         (SELECT count(*) FROM fct WHERE abs(total_compensation_reported
+                                             - (total_compensation + total_benefits)) > 1.00), 'error')
+SELECT test_name, relation, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN sev = 'warn' THEN CASE WHEN failures >= 2000 THEN 'warn' ELSE 'pass' END
+            WHEN failures > 0 THEN 'error' ELSE 'pass' END AS status
+FROM counts"""
+
+
+def _lenient_num(col: str, p: int = 14, s: int = 2, money: bool = True) -> str:
+    text = f"trim(replace({col}, ',', ''), ' ')"
+    parsed = (f"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') "
+              f"THEN TRY_CAST({text} AS DECIMAL({p},{s})) END")
+    if money:
+        return f"CAST(CASE WHEN {col} IS NULL THEN 0 ELSE {parsed} END AS DECIMAL({p},{s}))"
+    return parsed
+
+
+def _lenient_year(col: str = "year") -> str:
+    text = f"trim(replace({col}, ',', ''), ' ')"
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+
+
+_NUMERIC_RAW = (("year", None), ("salaries", "salaries"), ("overtime", "overtime"),
+                ("other_salaries", "other_salaries"), ("total_salary", "total_salary_reported"),
+                ("retirement", "retirement"), ("health_and_dental", "health_and_dental"),
+                ("other_benefits", "other_benefits"), ("total_benefits", "total_benefits"),
+                ("total_compensation", "total_compensation_reported"), ("hours", "hours"))
+
+
+def _failed(raw: str) -> str:
+    parsed = (_lenient_year(raw) if raw == "year"
+              else _lenient_num(raw, 12 if raw == "hours" else 14, 2, money=False))
+    return f"CASE WHEN {raw} IS NOT NULL AND ({parsed}) IS NULL THEN '{raw}' END"
+
+
+STAGE_LENIENT_SQL = f"""WITH src AS (SELECT DISTINCT * FROM pay_amendments)
+SELECT
+  {_lenient_year()} AS fiscal_year,
+  upper(trim(year_type, ' ')) AS year_type,
+  trim(organization_group_code, ' ') AS organization_group_code,
+  {_title('organization_group')} AS organization_group,
+  trim(department_code, ' ') AS department_code,
+  {_title('department')} AS department,
+  trim(union_code, ' ') AS union_code,
+  {_title('union_name')} AS union_name,
+  trim(job_family_code, ' ') AS job_family_code,
+  {_title('job_family')} AS job_family,
+  trim(job_code, ' ') AS job_code,
+  {_title('job')} AS job_title,
+  trim(employee_name, ' ') AS employee_name,
+  trim(employment_type, ' ') AS employment_type,
+  {_lenient_num('salaries')} AS salaries,
+  {_lenient_num('overtime')} AS overtime,
+  {_lenient_num('other_salaries')} AS other_salaries,
+  {_lenient_num('total_salary')} AS total_salary_reported,
+  {_lenient_num('retirement')} AS retirement,
+  {_lenient_num('health_and_dental')} AS health_and_dental,
+  {_lenient_num('other_benefits')} AS other_benefits,
+  {_lenient_num('total_benefits')} AS total_benefits,
+  {_lenient_num('total_compensation')} AS total_compensation_reported,
+  {_lenient_num('hours', 12, 2)} AS hours,
+  {_ts('data_as_of')} AS source_data_as_of,
+  {_ts('data_loaded_at')} AS source_loaded_at,
+  {LOADED_AT} AS loaded_at,
+  list_filter([{', '.join(_failed(r) for r, _ in _NUMERIC_RAW)}], lambda x: x IS NOT NULL)
+    AS parse_errors
+FROM src"""
+
+
+def _malformed(col: str) -> str:
+    text = f"trim(replace(value, ',', ''), ' ')"
+    if col == "year":
+        return f"NOT regexp_full_match({text}, '-?[0-9]+')"
+    if col in ("data_as_of", "data_loaded_at"):
+        return (f"NOT coalesce(regexp_full_match(value, "
+                r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') "
+                "AND TRY_CAST(value AS TIMESTAMP) IS NOT NULL, false)")
+    digits = 10 if col == "hours" else 12
+    return (f"(NOT regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') OR "
+            f"length(regexp_extract({text}, '^-?0*([0-9]*)', 1)) > {digits})")
+
+
+_MONEY_RAW = ("salaries", "overtime", "other_salaries", "total_salary", "retirement",
+              "health_and_dental", "other_benefits", "total_benefits", "total_compensation",
+              "hours")
+
+_RAW_LIST = ("year, year_type, organization_group_code, organization_group, department_code, "
+             "department, union_code, union_name, job_family_code, job_family, job_code, job, "
+             "employee_name, employment_type, salaries, overtime, other_salaries, total_salary, "
+             "retirement, health_and_dental, other_benefits, total_benefits, "
+             "total_compensation, hours, data_as_of, data_loaded_at")
+
+PROFILE_RAW_COLUMNS_SQL = f"""WITH long AS (
+  SELECT * FROM pay_records UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_RAW_LIST}))),
+flagged AS (
+  SELECT column_name, value,
+    CASE {' '.join(f"WHEN column_name = '{c}' THEN {_malformed(c)}"
+                   for c in ('year', *_MONEY_RAW, 'data_as_of', 'data_loaded_at'))}
+         ELSE false END AS bad
+  FROM long)
+SELECT column_name, count(*) AS total_rows, count(*) FILTER (WHERE value IS NULL) AS null_count,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value, ' ') = '') AS blank_count,
+       count(DISTINCT value) AS distinct_count,
+       count(*) FILTER (WHERE value IS NOT NULL AND bad) AS malformed_count
+FROM flagged GROUP BY column_name"""

@@ -29,6 +29,11 @@ CASES = [
     (pc.headcount_by_employment_type_job, ref.HEADCOUNT_BY_EMPLOYMENT_TYPE_SQL),
     (pc.pay_growth_per_person_job, ref.PAY_GROWTH_PER_PERSON_SQL),
     (pc.k_anonymous_rollup_job, ref.K_ANONYMOUS_ROLLUP_SQL),
+    (pc.governed_fact_extract, ref.GOVERNED_FACT_EXTRACT_SQL),
+    (pc.governed_aggregate_extract, ref.GOVERNED_AGGREGATE_EXTRACT_SQL),
+    (pc.aggregate_mask_first, ref.AGGREGATE_MASK_FIRST_SQL),
+    (pc.run_quality_tests, ref.RUN_QUALITY_TESTS_SQL),
+    (pc.profile_raw_columns_job, ref.PROFILE_RAW_COLUMNS_SQL),
 ]
 
 
@@ -63,3 +68,16 @@ def test_approx_median_rank_within_bound(spark, sf01):
         assert r["rows"] == n
         ranks = [i + 1 for i, x in enumerate(v) if x == r["approx_median_pay"]]
         assert ranks and min(abs(rank - n / 2) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_lenient_staging_matches_reference_sql(spark, sf01, odd):
+    for root in (sf01, odd):
+        assert_same(pc.stage_lenient_with_quarantine(spark, root), duck(root), ref.STAGE_LENIENT_SQL)
+
+
+def test_quarantine_holds_failed_rows_with_raw_values(spark, sf01):
+    staged = pc.stage_lenient_with_quarantine(spark, sf01)
+    failed = staged.filter(F.size("parse_errors") > 0).count()
+    quarantine = spark.read.parquet(pc.table_path(spark, sf01, pc.QUARANTINE_TABLE))
+    assert failed > 0 and quarantine.count() == failed
+    assert "salaries" in quarantine.columns and "parse_errors" in quarantine.columns
