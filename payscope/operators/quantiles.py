@@ -22,6 +22,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.operators.joins import join_on_keys
+
 RankRule = Callable[[Column], Column]
 
 
@@ -44,29 +46,58 @@ def upper_middle(n: Column) -> Column:
     return (F.floor(n / F.lit(2)) + F.lit(1)).cast("long")
 
 
+def _locate(per_value: DataFrame, keys: list[str], value: str, ranks: Mapping[str, RankRule],
+            per_octave: int) -> DataFrame:
+    """(group, rank name, bucket, rows before the bucket, rank) for every requested rank.
+
+    Buckets are order-preserving ranges of values, so per-bucket counts and a
+    running sum over a group's buckets (a few thousand rows at most) tell which
+    bucket holds each rank.
+    """
+    per_bucket = per_value.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
+    bw = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding,
+                                                             Window.currentRow)
+    per_bucket = (per_bucket.withColumn("__bcum", F.sum("__bc").over(bw))
+                  .withColumn("__n", F.sum("__bc").over(Window.partitionBy(*keys))))
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), rule(F.col("__n")).alias("rank"))
+                       for name, rule in ranks.items()])
+    targets = per_bucket.select(*keys, "__b", "__bc", "__bcum", "__n", F.inline(wanted))
+    hit = (F.col("__bcum") - F.col("__bc") < F.col("rank")) & (F.col("rank") <= F.col("__bcum"))
+    return targets.filter(hit).select(*keys, "__b", "name", "rank", "__n",
+                                      (F.col("__bcum") - F.col("__bc")).alias("__before"))
+
+
 def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
-                    ranks: Mapping[str, RankRule], count_name: str | None = None) -> DataFrame:
+                    ranks: Mapping[str, RankRule], count_name: str | None = None,
+                    per_octave: int = 64) -> DataFrame:
     """One row per group: the value at each requested rank.
 
     NULL values are ignored; NULL keys form groups of their own. The group size
     ``n`` (non-null values) is returned as ``count_name`` when given.
+
+    Two levels keep a large group from landing in one task: rows are counted
+    per (group, value) map-side, values fall into order-preserving magnitude
+    buckets, exact per-bucket counts locate the bucket of each rank, and only
+    those buckets' distinct values are sorted -- in tasks partitioned by
+    (group, bucket).
     """
     keys = list(keys)
-    counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+    per_value = (df.filter(F.col(value).isNotNull())
+                 .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+                 .withColumn("__b", magnitude_bucket(F.col(value), per_octave)))
+    targets = _locate(per_value, keys, value, ranks, per_octave)
+    # Only the distinct values of buckets that hold a requested rank.
+    inside = join_on_keys(per_value, targets, keys + ["__b"])
+    vw = Window.partitionBy(*keys, "__b", "name").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("__cum", F.sum("__c").over(ordered))
-              .withColumn("__n", F.sum("__c").over(whole)))
-    aggs = []
-    for name, rule in ranks.items():
-        r = rule(F.col("__n"))
-        hit = (F.col("__cum") - F.col("__c") < r) & (r <= F.col("__cum"))
-        aggs.append(F.max(F.when(hit, F.col(value))).alias(name))
+    inside = inside.withColumn("__cum", F.col("__before") + F.sum("__c").over(vw))
+    found = inside.filter((F.col("__cum") - F.col("__c") < F.col("rank"))
+                          & (F.col("rank") <= F.col("__cum")))
+    aggs = [F.max(F.when(F.col("name") == F.lit(name), F.col(value))).alias(name)
+            for name in ranks]
     if count_name:
         aggs.append(F.max("__n").alias(count_name))
-    return ranked.groupBy(*keys).agg(*aggs)
+    return found.groupBy(*keys).agg(*aggs)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
