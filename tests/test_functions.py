@@ -1,4 +1,7 @@
-"""Hand-written cases for the column functions and small operators."""
+"""Hand-written cases for the column functions and small operators.
+
+Names, ids and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
