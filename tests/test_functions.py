@@ -85,12 +85,10 @@ def test_tenure_brackets(spark):
 
 def test_hr_mask(spark):
     cases = {"123456": "ID-****456", "42": "ID-****42", "Jane Doe": "J*** D***",
-             "O'Neil": "O'N***", "José": "J***é", "A B": "A B", None: None, "42\n": "ID-****42\n"}
+             "O'Neil": "O'N***", "José": "J***é", "A B": "A B", None: None,
+             "42\n": "42\n"}  # a trailing newline is not a digit, so this is not an id
     got = [r[0] for r in one_col(spark, list(cases)).select(partial_mask(F.col("v"))).collect()]
-    expected = list(cases.values())
-    # A trailing newline is not a digit, so the name is not an id; words are masked.
-    expected[-1] = "42\n"
-    assert got == expected
+    assert got == list(cases.values())
 
 
 def test_department_policy(spark):
