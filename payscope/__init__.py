@@ -20,4 +20,6 @@ Layout:
 - ``payscope.streaming``  Structured Streaming jobs (ingest, alerts, audit).
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from payscope.functions.masking import REDACTED, contains_any, partial_mask
 from payscope.operators.compensation import public_aggregate
 from payscope.schemas import AGGREGATE_KEYS
+from payscope.sources.publish import publish_table
 
 ACCOUNTADMIN = "ACCOUNTADMIN"
 HR_ANALYST = "HR_ANALYST"
@@ -120,22 +121,34 @@ def tag_role(df: DataFrame, role: str) -> DataFrame:
     return df.select(F.lit(role).alias("role"), *df.columns)
 
 
+def _passes_every_row(role: str | None) -> bool:
+    return role in (ACCOUNTADMIN, HR_ANALYST, PUBLIC_ACCESS)
+
+
 def governed_extracts(fact: DataFrame, relation: str, roles: Sequence[str] = ALL_ROLES,
                       mask_first: bool = False) -> DataFrame:
     """Every permitted role's read of a relation, tagged with the role.
 
-    Refused roles contribute no rows.
+    Refused roles contribute no rows. For the aggregate counted on clear names,
+    roles whose row policy passes every row read the same result, so it is
+    computed once and tagged for each of them.
     """
+    permitted = [r for r in roles if may_read(r, relation)]
+    if not permitted:
+        raise AccessDenied(f"no listed role may read {relation}")
     frames = []
-    for role in roles:
-        if not may_read(role, relation):
-            continue
+    if relation == AGGREGATE_VIEW and not mask_first:
+        shared = [r for r in permitted if _passes_every_row(r)]
+        if shared:
+            agg = aggregate_as(fact, shared[0])
+            tags = F.explode(F.array(*[F.lit(r) for r in shared])).alias("role")
+            frames.append(agg.select(tags, *agg.columns))
+        permitted = [r for r in permitted if r not in shared]
+    for role in permitted:
         if relation == FACT_TABLE:
             frames.append(tag_role(read_fact_as(fact, role), role))
         else:
             frames.append(tag_role(read_aggregate_as(fact, role, mask_first), role))
-    if not frames:
-        raise AccessDenied(f"no listed role may read {relation}")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -154,7 +167,4 @@ def masked_aggregates(fact: DataFrame, roles: Sequence[str] = (ACCOUNTADMIN, HR_
 
 def write_role_extracts(extracts: DataFrame, path: str) -> DataFrame:
     """Store role-tagged extracts, one folder per role, replacing earlier ones."""
-    extracts.write.mode("overwrite").partitionBy("role").parquet(path)
-    stored = extracts.sparkSession.read.parquet(path)
-    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name)
-                           for f in extracts.schema.fields])
+    return publish_table(extracts, path, partition_by=("role",))

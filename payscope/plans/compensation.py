@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import logging
 
+import payscope
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,7 +104,9 @@ def assert_raw_parses(raw: DataFrame) -> None:
 
 
 def _fact_marker(spark: SparkSession, root: str, loaded_at) -> str:
-    source = fingerprint(spark, table_location(root, "pay_records"), extra=str(loaded_at))
+    # The input files, the load instant and the code version decide the stored content.
+    source = fingerprint(spark, table_location(root, "pay_records"),
+                         extra=f"{loaded_at}|{payscope.__version__}")
     return f"{table_path(spark, root, FACT_TABLE)}/_source_{source}"
 
 

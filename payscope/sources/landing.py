@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from payscope.config import UTC, table_path
 from payscope.schemas import RAW_COLUMNS
 from payscope.sources.files import overwrite_partitions, read_parquet_if_exists
-from payscope.sources.tables import scan_raw
+from payscope.sources.tables import read_table, require_columns
 
 LANDING_COLUMNS = (*RAW_COLUMNS, "source_name", "load_version")
 
@@ -76,6 +76,6 @@ def landing_location(spark: SparkSession, root: str) -> tuple[str, str]:
 def land_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the payroll delivery, then its amendments, each once, with their versions."""
     landing, ledger = landing_location(spark, root)
-    deliveries = [("pay_records", 1, scan_raw(spark, root, "pay_records")),
-                  ("pay_amendments", 2, scan_raw(spark, root, "pay_amendments"))]
+    deliveries = [(name, version, require_columns(read_table(spark, root, name), RAW_COLUMNS, name))
+                  for name, version in (("pay_records", 1), ("pay_amendments", 2))]
     return land_deliveries(spark, deliveries, landing, ledger)
