@@ -324,3 +324,29 @@ def approx_median_pay_by_group(fact: DataFrame, accuracy: int = 10000) -> DataFr
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("total_compensation", 0.5, accuracy).cast("decimal(16,2)")
         .alias("approx_median_pay"))
+
+
+def restated_lines(records: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Grain keys whose later delivery restates the recorded pay lines.
+
+    Both deliveries are staged (the later one leniently), reduced to one row
+    per grain key -- lines, summed reported totals, newest publication stamp --
+    and joined key to key, so repeated keys (several positions, namesakes) are
+    compared as wholes rather than line by line. A key is restated when the
+    later delivery's summed total differs from the recorded one; exact re-sends
+    do not count.
+    """
+    def per_key(staged: DataFrame, suffix: str) -> DataFrame:
+        return staged.groupBy(*GRAIN_COLUMNS).agg(
+            F.count(F.lit(1)).alias(f"lines_{suffix}"),
+            F.sum("total_compensation_reported").cast("decimal(24,2)").alias(f"total_{suffix}"),
+            F.max("source_data_as_of").alias(f"as_of_{suffix}"))
+
+    before = per_key(records, "before")
+    after = per_key(amendments, "after")
+    joined = join_on_keys(after, before, list(GRAIN_COLUMNS))
+    changed = ~F.col("total_after").eqNullSafe(F.col("total_before"))
+    return joined.filter(changed).select(
+        *GRAIN_COLUMNS, "lines_before", "lines_after", "total_before", "total_after",
+        (F.col("total_after") - F.col("total_before")).cast("decimal(25,2)").alias("delta"),
+        "as_of_before", "as_of_after")

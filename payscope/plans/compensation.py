@@ -286,6 +286,15 @@ def stage_lenient_with_quarantine(spark: SparkSession, root: str, loaded_at=DEFA
     return staging.lenient_staged_columns(stored)
 
 
+def restated_pay_lines_job(spark: SparkSession, root: str,
+                           loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Grain keys whose amendments delivery restates recorded pay, totals before and after."""
+    records = staged(spark, root, loaded_at)
+    amendments = staging.lenient_staged_columns(
+        staging.stage_lenient(scan_raw(spark, root, "pay_amendments"), loaded_at))
+    return reports.restated_lines(records, amendments)
+
+
 # ---------------------------------------------------------------- governance
 
 def governed_fact_extract(spark: SparkSession, root: str) -> DataFrame:

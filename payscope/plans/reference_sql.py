@@ -415,8 +415,8 @@ def _failed(raw: str) -> str:
     return f"CASE WHEN {raw} IS NOT NULL AND ({parsed}) IS NULL THEN '{raw}' END"
 
 
-STAGE_LENIENT_SQL = f"""WITH src AS (SELECT DISTINCT * FROM pay_amendments)
-SELECT
+def _lenient_select(source: str) -> str:
+    return f"""SELECT
   {_lenient_year()} AS fiscal_year,
   upper(trim(year_type, ' ')) AS year_type,
   trim(organization_group_code, ' ') AS organization_group_code,
@@ -446,7 +446,11 @@ SELECT
   {LOADED_AT} AS loaded_at,
   list_filter([{', '.join(_failed(r) for r, _ in _NUMERIC_RAW)}], lambda x: x IS NOT NULL)
     AS parse_errors
-FROM src"""
+FROM {source}"""
+
+
+STAGE_LENIENT_SQL = ("WITH src AS (SELECT DISTINCT * FROM pay_amendments)\n"
+                     + _lenient_select("src"))
 
 
 def _malformed(col: str) -> str:
@@ -485,3 +489,25 @@ SELECT column_name, count(*) AS total_rows, count(*) FILTER (WHERE value IS NULL
        count(DISTINCT value) AS distinct_count,
        count(*) FILTER (WHERE value IS NOT NULL AND bad) AS malformed_count
 FROM flagged GROUP BY column_name"""
+
+RESTATED_PAY_LINES_SQL = f"""WITH {STAGED_CTE},
+amend_src AS (SELECT DISTINCT * FROM pay_amendments),
+amend AS ({_lenient_select("amend_src")}),
+b AS (SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code,
+             count(*) AS lines_before,
+             CAST(sum(total_compensation_reported) AS DECIMAL(24,2)) AS total_before,
+             max(source_data_as_of) AS as_of_before FROM stg GROUP BY ALL),
+a AS (SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code,
+             count(*) AS lines_after,
+             CAST(sum(total_compensation_reported) AS DECIMAL(24,2)) AS total_after,
+             max(source_data_as_of) AS as_of_after FROM amend GROUP BY ALL)
+SELECT a.fiscal_year, a.year_type, a.employee_name, a.job_code, a.department_code, a.union_code,
+       b.lines_before, a.lines_after, b.total_before, a.total_after,
+       CAST(a.total_after - b.total_before AS DECIMAL(25,2)) AS delta, b.as_of_before, a.as_of_after
+FROM a JOIN b ON a.fiscal_year IS NOT DISTINCT FROM b.fiscal_year
+  AND a.year_type IS NOT DISTINCT FROM b.year_type
+  AND a.employee_name IS NOT DISTINCT FROM b.employee_name
+  AND a.job_code IS NOT DISTINCT FROM b.job_code
+  AND a.department_code IS NOT DISTINCT FROM b.department_code
+  AND a.union_code IS NOT DISTINCT FROM b.union_code
+WHERE a.total_after IS DISTINCT FROM b.total_before"""

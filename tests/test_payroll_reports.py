@@ -34,6 +34,7 @@ CASES = [
     (pc.aggregate_mask_first, ref.AGGREGATE_MASK_FIRST_SQL),
     (pc.run_quality_tests, ref.RUN_QUALITY_TESTS_SQL),
     (pc.profile_raw_columns_job, ref.PROFILE_RAW_COLUMNS_SQL),
+    (pc.restated_pay_lines_job, ref.RESTATED_PAY_LINES_SQL),
 ]
 
 
