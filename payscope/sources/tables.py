@@ -44,7 +44,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Compute in UTC: days and hours in every report are UTC calendar units.
+
+    A session in another time zone is switched to UTC (the only session
+    setting payscope changes on its own).
+    """
+    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.read.parquet(table_location(root, name))
 
 
