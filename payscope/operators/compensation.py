@@ -15,6 +15,7 @@ from payscope.functions.keys import surrogate_key
 from payscope.functions.scoring import tenure_bracket, total_pay
 from payscope.operators.joins import join_on_keys
 from payscope.operators.quantiles import exact_median
+from payscope.operators.staging import drop_null_keys
 from payscope.schemas import AGGREGATE_KEYS, FACT_COLUMNS, GRAIN_COLUMNS
 
 
@@ -27,7 +28,7 @@ def employee_tenure(staged: DataFrame, entity: str = "employee_name",
     aggregate over (name, year) first, so a name on many rows (a placeholder
     such as WITHHELD) is reduced map-side before the shuffle.
     """
-    return (staged.filter(F.col(entity).isNotNull())
+    return (drop_null_keys(staged, entity)
             .groupBy(entity)
             .agg(F.min(period).cast("int").alias("first_year_seen"),
                  F.max(period).cast("int").alias("latest_year_seen"),

@@ -197,17 +197,29 @@ def _reads_object_column(objects: Column, obj: str, column: str) -> Column:
                     & F.array_contains(o["columns"], F.lit(column)))
 
 
+def flatten_objects(access: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
+    """One row per statement and accessed object (``o``); empty or NULL arrays give none.
+
+    With ``outer`` such statements keep one row with a NULL object instead.
+    """
+    explode = F.explode_outer if outer else F.explode
+    return access.select(*keep, explode("direct_objects_accessed").alias("o"))
+
+
+def newest_first(df: DataFrame, ts: str = "start_time", tie: str = "query_id") -> DataFrame:
+    """Order rows by time, newest first (NULL times first), ties by ``tie``."""
+    return df.orderBy(F.desc_nulls_first(ts), F.asc(tie))
+
+
 def pii_column_access(access: DataFrame, obj: str = PII_OBJECT, column: str = PII_COLUMN,
                       ordered: bool = True) -> DataFrame:
     """One row per statement and matching accessed object, newest first."""
-    exploded = access.select("query_id", "user_name", "role_name", "query_text", "start_time",
-                             F.explode("direct_objects_accessed").alias("o"))
+    exploded = flatten_objects(access, ("query_id", "user_name", "role_name", "query_text",
+                                        "start_time"))
     hits = exploded.filter((F.col("o.objectName") == F.lit(obj))
                            & F.array_contains(F.col("o.columns"), F.lit(column)))
     out = hits.select("query_id", "user_name", "role_name", "query_text", "start_time")
-    if ordered:
-        out = out.orderBy(F.desc_nulls_first("start_time"), F.asc("query_id"))
-    return out
+    return newest_first(out) if ordered else out
 
 
 def pii_statements(access: DataFrame, obj: str = PII_OBJECT, column: str = PII_COLUMN) -> DataFrame:

@@ -102,7 +102,7 @@ def stage_lenient(raw: DataFrame, loaded_at=None) -> DataFrame:
 
     Output: the staged columns plus ``parse_errors`` (raw column names, raw
     order, empty when the row parsed) and the raw numeric texts prefixed
-    ``__raw_`` for quarantine; :func:`split_quarantine` separates them.
+    ``__raw_`` for quarantine; :func:`quarantine_rows` and :func:`lenient_staged_columns` separate them.
     """
     distinct_raw = dedup_rows(raw)
     staged_name_for = {"year": "fiscal_year", **dict(MONEY_COLUMNS), "hours": "hours"}
@@ -126,3 +126,19 @@ def quarantine_rows(df: DataFrame) -> DataFrame:
 
 def grain_key_columns(staged: DataFrame) -> DataFrame:
     return staged.select(*GRAIN_COLUMNS)
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str], keep_others: bool = True) -> DataFrame:
+    """Rename columns (``old -> new``), keeping the others in place unless asked not to."""
+    cols = [F.col(c).alias(mapping.get(c, c)) for c in df.columns
+            if keep_others or c in mapping]
+    return df.select(*cols)
+
+
+def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Keep rows whose key columns are all present."""
+    cond = None
+    for k in keys:
+        term = F.col(k).isNotNull()
+        cond = term if cond is None else cond & term
+    return df.filter(cond) if cond is not None else df

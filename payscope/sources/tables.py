@@ -86,6 +86,17 @@ def scan_access_history(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("start_time", F.col("start_time").cast("timestamp"))
 
 
+def read_access_log_json(spark: SparkSession, path: str) -> DataFrame:
+    """An access log exported as JSON lines, read with the fixed nested schema.
+
+    The schema is given, not inferred, so ``direct_objects_accessed`` arrives
+    as an array of (objectName, columns) structs and nested fields prune.
+    """
+    from payscope.schemas import ACCESS_HISTORY_SCHEMA
+    ensure_utc(spark)
+    return spark.read.schema(ACCESS_HISTORY_SCHEMA).json(path)
+
+
 def scan_credit_monitors(spark: SparkSession, root: str) -> DataFrame:
     return require_columns(read_table(spark, root, "credit_monitors"),
                            ("scope", "quota", "percent", "action"), "credit_monitors")

@@ -227,3 +227,30 @@ def test_missing_columns_fail(spark, tmp_path):
     spark.createDataFrame([("2020",)], "year string").write.parquet(str(path))
     with pytest.raises((MissingColumnsError, AnalysisException)):
         scan_raw(spark, str(tmp_path))
+
+
+def test_rename_and_null_keys(spark):
+    from payscope.operators.staging import drop_null_keys, project_rename
+    df = spark.createDataFrame([("a", 1), (None, 2)], "job string, n int")
+    renamed = project_rename(df, {"job": "job_title"})
+    assert renamed.columns == ["job_title", "n"]
+    assert [r[1] for r in drop_null_keys(renamed, "job_title").collect()] == [2 - 1]
+
+
+def test_access_log_json_round_trip(spark, tmp_path):
+    from payscope.operators.monitoring import flatten_objects
+    from payscope.sources.tables import read_access_log_json
+    # Made-up access records.
+    rows = [{"query_id": "q1", "user_name": "U", "role_name": "R", "query_text": "select 1",
+             "start_time": "2026-12-01T10:00:00Z", "privilege": "SELECT",
+             "direct_objects_accessed": [{"objectName": "DB.S.T", "columns": ["A", "B"]},
+                                         {"objectName": "DB.S.T", "columns": None}]},
+            {"query_id": "q2", "user_name": "U", "role_name": None, "query_text": "x",
+             "start_time": "2026-12-01T11:00:00Z", "privilege": "SELECT",
+             "direct_objects_accessed": []}]
+    import json
+    path = tmp_path / "access.json"
+    path.write_text("\n".join(json.dumps(r) for r in rows))
+    log = read_access_log_json(spark, str(path))
+    assert flatten_objects(log, ("query_id",)).count() == 2
+    assert flatten_objects(log, ("query_id",), outer=True).count() == 3
