@@ -41,7 +41,13 @@ def first_alerts(export_statements: DataFrame, last_start: F.Column,
     to ``last_start`` + 15 minutes. ``alert_dates`` (column ``alert_date``)
     limits the days evaluated, for incremental refreshes.
     """
-    parts = quarter_hour_partials(export_statements)
+    return first_alerts_from_partials(quarter_hour_partials(export_statements), last_start,
+                                      alert_dates)
+
+
+def first_alerts_from_partials(parts: DataFrame, last_start: F.Column,
+                               alert_dates: DataFrame | None = None) -> DataFrame:
+    """:func:`first_alerts` from quarter-hour partials (user, role, day, bucket, cnt, s, nn)."""
     active = parts.select("user_name", F.col("day").alias("alert_date")).distinct()
     if alert_dates is not None:
         active = active.join(alert_dates.select("alert_date").distinct(), "alert_date", "left_semi")
@@ -62,6 +68,12 @@ def first_alerts(export_statements: DataFrame, last_start: F.Column,
                          first_at.alias("first_alert_at"), "rows_extracted", "z_score")
 
 
+def merge_partials(parts: DataFrame) -> DataFrame:
+    """Add up partials of the same (user, role, day, bucket) kept by different batches."""
+    return (parts.groupBy("user_name", "role_name", "day", "bucket")
+            .agg(F.sum("cnt").alias("cnt"), F.sum("s").alias("s"), F.sum("nn").alias("nn")))
+
+
 def export_alert_table(log: DataFrame, query_types: Sequence[str] = EXPORT_TYPES) -> DataFrame:
     """Every alert the 15-minute export alert raises over the whole log, each once."""
     stmts = statements(log)
