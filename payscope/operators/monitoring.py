@@ -182,11 +182,15 @@ def robust_export_baseline(daily: DataFrame, critical: float = ROBUST_CRITICAL)
              .withColumn("baseline_stddev", F.lit(None).cast("double"))
              .withColumn("flagged", F.lit(False)).withColumn("done", F.lit(False))
              .withColumn("rounds", F.lit(0)))
+    can_checkpoint = bool(daily.sparkSession.sparkContext.getCheckpointDir())
     while True:
         for _ in range(ROUNDS_PER_PASS):
             state = _robust_round(state, critical)
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
+        if can_checkpoint:
+            # Another pass follows: cut the lineage in the shared checkpoint folder.
+            state = state.checkpoint(eager=True)
     return state.select(*DAILY_COLUMNS, "baseline_mean", "baseline_stddev", "flagged",
                         F.col("rounds").cast("int"))
 
