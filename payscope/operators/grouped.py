@@ -52,7 +52,9 @@ def first_poll_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
     user = pdf["user_name"].iloc[0]
     day = pdf["alert_date"].iloc[0]
     last_poll = int(pdf["last_poll"].iloc[0])
-    roles = pd.Index(pdf["role_name"].drop_duplicates())
+    # Sorted roles (NULL first) fix the summation order, so reruns agree to the bit.
+    present = pdf["role_name"].drop_duplicates().tolist()
+    roles = pd.Index(sorted(present, key=lambda r: (r is not None, r or "")))
     r_idx = roles.get_indexer(pdf["role_name"])
     n_roles = len(roles)
     off = pdf["offset"].to_numpy()

@@ -79,3 +79,11 @@ def assert_same(df, con, sql: str, rel: float = 1e-9) -> None:
         raise AssertionError(
             f"rows differ: spark {len(got)} vs reference {len(want)}\n"
             f"only in spark: {extra}\nonly in reference: {missing}")
+
+
+def assert_same_frames(got_df, want_df, rel: float = 1e-9) -> None:
+    """Two Spark results as multisets, floats compared with a relative tolerance."""
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_df.collect()), key=_sort_key)
+    assert len(got) == len(want), (len(got), len(want))
+    assert all(_close(a, b, rel) for a, b in zip(got, want))
