@@ -29,12 +29,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"__rk_{k}" for k in keys])
 
 
+def fits_broadcast(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (a bounded scan of ``limit + 1`` rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def small_side(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a configuration table for broadcast after checking its size.
 
-    The row count is checked with a bounded scan (at most ``limit + 1`` rows);
-    above the limit the table is joined with a regular shuffle instead.
+    Above the limit the table is joined with a regular shuffle instead.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df

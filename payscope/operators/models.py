@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.joins import join_on_keys, small_side
+from payscope.operators.joins import fits_broadcast, join_on_keys, small_side
 from payscope.operators.monitoring import EXPORT_TYPES, filter_in, statements
 from payscope.operators.usage import ACCOUNT_SCOPE
 
@@ -62,11 +62,14 @@ def learned_export_anomalies(log: DataFrame, query_types=EXPORT_TYPES,
         F.coalesce(z > F.lit(z_limit), F.lit(False)).alias("flagged"))
 
 
-# Peer groups for expected hourly pay, from most to least specific.
-PAY_PEER_LEVELS: tuple[tuple[str, ...], ...] = (
-    ("job_title", "department", "fiscal_year"),
-    ("job_title", "fiscal_year"),
-    ("job_title",),
+# Peer groups for expected hourly pay, from most to least specific: a rollup
+# over (job title, fiscal year, department) yields all three in one pass.
+PAY_PEER_ROLLUP: tuple[str, ...] = ("job_title", "fiscal_year", "department")
+# grouping_id of each level in that rollup, with the keys the level groups by.
+PAY_PEER_LEVELS: tuple[tuple[int, tuple[str, ...]], ...] = (
+    (0, ("job_title", "fiscal_year", "department")),
+    (1, ("job_title", "fiscal_year")),
+    (3, ("job_title",)),
 )
 MIN_PEERS = 5
 PAY_Z_LIMIT = 3.0
@@ -76,20 +79,27 @@ def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
                       z_limit: float = PAY_Z_LIMIT) -> DataFrame:
     """Expected pay = hours x the peer group's median hourly rate; flag large residuals.
 
-    The peer group is the most specific of job x department x year, job x year
+    The peer group is the most specific of job x year x department, job x year
     and job with at least ``min_peers`` paid rows. Residuals are compared on a
     log scale against the job's residual spread. Rows without positive hours
     or pay get no prediction and are not flagged.
+
+    All peer levels come from one rollup aggregate (one row per peer group),
+    which is broadcast after a size check, so the fact is not shuffled per level.
     """
     paid = (F.col("hours") > 0) & (F.col("total_compensation") > 0)
     rate = (F.col("total_compensation") / F.col("hours")).cast("double")
     base = fact.withColumn("__rate", F.when(paid, rate))
+    rolled = (base.filter(F.col("__rate").isNotNull()).rollup(*PAY_PEER_ROLLUP)
+              .agg(F.percentile_approx("__rate", 0.5, 1000).alias("__r"),
+                   F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")))
+    small = fits_broadcast(rolled)
+    peers = F.broadcast(rolled) if small else rolled
     scored = base
-    for i, level in enumerate(PAY_PEER_LEVELS):
-        peers = (base.filter(F.col("__rate").isNotNull()).groupBy(*level)
-                 .agg(F.percentile_approx("__rate", 0.5, 1000).alias(f"__r{i}"),
-                      F.count(F.lit(1)).alias(f"__n{i}")))
-        scored = join_on_keys(scored, peers, list(level), "left")
+    for i, (gid, level) in enumerate(PAY_PEER_LEVELS):
+        one_level = peers.filter(F.col("__gid") == gid).select(
+            *level, F.col("__r").alias(f"__r{i}"), F.col("__n").alias(f"__n{i}"))
+        scored = join_on_keys(scored, one_level, list(level), "left")
     expected_rate = None
     for i in range(len(PAY_PEER_LEVELS)):
         term = F.when(F.col(f"__n{i}") >= min_peers, F.col(f"__r{i}"))
@@ -98,8 +108,10 @@ def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
         F.col("__rate").isNotNull(), F.col("hours").cast("double") * expected_rate))
     scored = scored.withColumn("__res", F.log(F.col("total_compensation").cast("double")
                                               / F.col("expected_pay")))
+    # The job's spread of log residuals, one row per job title: no larger than
+    # the checked rollup, so it is broadcast on the same bound.
     spread = scored.groupBy("job_title").agg(F.stddev_samp("__res").alias("__spread"))
-    scored = join_on_keys(scored, spread, ["job_title"], "left")
+    scored = join_on_keys(scored, F.broadcast(spread) if small else spread, ["job_title"], "left")
     z = F.when(F.col("__spread") > 0, F.col("__res") / F.col("__spread"))
     return scored.select(
         "compensation_pk", "fiscal_year", "department", "job_title", "employee_name", "hours",
