@@ -69,3 +69,16 @@ def test_reports_read_only_needed_fact_columns(spark, sf001):
 def test_configuration_tables_are_broadcast(spark, sf001):
     plan = physical_plan(pm.timeout_breaches_job(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark, sf001):
+    plan = physical_plan(pc.top_earners_by_department_job(spark, sf001))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
+
+
+def test_dedup_and_tenure_aggregate_map_side(spark, sf001):
+    plan = physical_plan(pc.fact(spark, sf001))
+    assert plan.count("HashAggregate") >= 4  # partial and final for dedup and tenure
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
