@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.masking import REDACTED, contains_any, partial_mask
-from payscope.operators.compensation import public_aggregate
+from payscope.operators.compensation import pay_summary, public_aggregate
+from payscope.operators.joins import join_on_keys
 from payscope.schemas import AGGREGATE_KEYS
 from payscope.sources.publish import publish_table
 
@@ -156,12 +157,38 @@ def governed_extracts(fact: DataFrame, relation: str, roles: Sequence[str] = ALL
 
 
 def masked_aggregates(fact: DataFrame, roles: Sequence[str] = (ACCOUNTADMIN, HR_ANALYST,
-                                                               PUBLIC_ACCESS)) -> DataFrame:
-    """The aggregate computed on masked names per role (names masked before counting)."""
-    out = None
+                                                               PUBLIC_ACCESS),
+                      keys: Sequence[str] = AGGREGATE_KEYS, k: int = 5) -> DataFrame:
+    """The aggregate computed on masked names per role (names masked before counting).
+
+    For roles that see every row only the distinct-name count depends on the
+    role, so the pay statistics are computed once and the masked counts of all
+    such roles come from one more aggregate; other roles are computed apart.
+    """
+    keys = list(keys)
+    shared = [r for r in roles if _passes_every_row(r)]
+    frames = []
+    if shared:
+        name = F.col("employee_name")
+        counts = fact.groupBy(*keys).agg(*[
+            F.count_distinct(name_mask(name, r)).alias(f"__count_{i}")
+            for i, r in enumerate(shared)])
+        stats = pay_summary(fact, keys).drop("employee_count")
+        joined = join_on_keys(counts, stats, keys)
+        per_role = F.explode(F.array(*[
+            F.struct(F.lit(r).alias("role"), F.col(f"__count_{i}").alias("employee_count"))
+            for i, r in enumerate(shared)])).alias("__r")
+        tagged = joined.select(per_role, *joined.columns).select(
+            F.col("__r.role").alias("role"), *keys,
+            F.col("__r.employee_count").cast("long").alias("employee_count"),
+            "total_pay", "avg_pay", "median_pay", "min_pay", "max_pay")
+        frames.append(tagged.filter(F.col("employee_count") >= F.lit(k)))
     for role in roles:
-        frame = tag_role(aggregate_as(fact, role, mask_first=True), role)
-        out = frame if out is None else out.unionByName(frame)
+        if role not in shared:
+            frames.append(tag_role(aggregate_as(fact, role, mask_first=True, keys=keys, k=k), role))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
 
 

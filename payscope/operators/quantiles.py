@@ -134,10 +134,10 @@ def global_value_at_rank(df: DataFrame, value: str, rule: RankRule,
     # Bucket ids are bounded (at most about 2 x 64 x 64 for 64-bit values), so this
     # running sum over all buckets is a small single-partition window.
     bw = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = per_bucket.agg(F.sum("__bc")).scalar()
+    whole = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bucket_cum = (per_bucket.withColumn("__bcum", F.sum("__bc").over(bw))
-                  .withColumn("__n", total)
-                  .withColumn("__r", rule(total)))
+                  .withColumn("__n", F.sum("__bc").over(whole)))
+    bucket_cum = bucket_cum.withColumn("__r", rule(F.col("__n")))
     target = bucket_cum.filter((F.col("__bcum") - F.col("__bc") < F.col("__r"))
                                & (F.col("__r") <= F.col("__bcum")))
     target = target.select("__b", (F.col("__bcum") - F.col("__bc")).alias("__before"), "__r", "__n")
