@@ -24,7 +24,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 UTC = _dt.timezone.utc
 
-# Default evaluation instant for jobs whose contract takes a clock value.
+# Default evaluation instant for jobs that take a clock value.
 # A fixed instant keeps reruns identical; callers pass their own.
 DEFAULT_AS_OF = _dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=UTC)
 DEFAULT_LOADED_AT = _dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=UTC)

@@ -77,8 +77,8 @@ def assert_same(df, con, sql: str, rel: float = 1e-9) -> None:
         extra = list((g - w).elements())[:5]
         missing = list((w - g).elements())[:5]
         raise AssertionError(
-            f"rows differ: spark {len(got)} vs reference {len(want)}\n"
-            f"only in spark: {extra}\nonly in reference: {missing}")
+            f"rows differ: spark {len(got)} vs expected {len(want)}\n"
+            f"only in spark: {extra}\nonly expected: {missing}")
 
 
 def assert_same_frames(got_df, want_df, rel: float = 1e-9) -> None:
