@@ -43,6 +43,29 @@ def session_defaults() -> dict[str, str]:
     }
 
 
+def scale_settings(input_bytes: int, total_cores: int,
+                   partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings that keep tasks at about ``partition_bytes`` for an input of ``input_bytes``.
+
+    Shuffles start with enough partitions for every core to take several and
+    for none to exceed the target size; adaptive execution then merges small
+    ones and splits skewed ones. Scans read splits of the same target size.
+    For 100 TB on 8,000 cores this gives 400,000 initial shuffle partitions,
+    merged at run time towards 256 MB each.
+    """
+    by_size = -(-input_bytes // partition_bytes)
+    shuffle = max(3 * total_cores, by_size)
+    mb = partition_bytes // (1024 * 1024)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": f"{mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "payscope",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the payscope defaults applied."""

@@ -254,3 +254,11 @@ def test_access_log_json_round_trip(spark, tmp_path):
     log = read_access_log_json(spark, str(path))
     assert flatten_objects(log, ("query_id",)).count() == 2
     assert flatten_objects(log, ("query_id",), outer=True).count() == 3
+
+
+def test_scale_settings():
+    from payscope.config import scale_settings
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    small = scale_settings(10 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
