@@ -50,7 +50,7 @@ def scale_settings(input_bytes: int, total_cores: int,
     Shuffles start with enough partitions for every core to take several and
     for none to exceed the target size; adaptive execution then merges small
     ones and splits skewed ones. Scans read splits of the same target size.
-    For 100 TB on 8,000 cores this gives 400,000 initial shuffle partitions,
+    For 100 TiB on 8,000 cores this gives about 410,000 initial shuffle partitions,
     merged at run time towards 256 MB each.
     """
     by_size = -(-input_bytes // partition_bytes)
