@@ -262,3 +262,49 @@ def test_scale_settings():
     assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     small = scale_settings(10 * 1024 ** 2, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
+
+
+def test_freshness_without_stamps_is_stale(spark):
+    df = spark.createDataFrame([(None,), (None,)], "source_data_as_of timestamp_ntz")
+    row = quality.check_freshness(df, "source_data_as_of", "2027-01-01 00:00:00").collect()[0]
+    assert row["newest_data_as_of"] is None and row["age_days"] is None and row["status"] == "stale"
+    df = spark.createDataFrame([(dt.datetime(2026, 9, 26, 0, 0, 1),)], "source_data_as_of timestamp_ntz")
+    row = quality.check_freshness(df, "source_data_as_of", "2027-01-01 00:00:00").collect()[0]
+    assert row["age_days"] == 96 and row["status"] == "fresh"
+
+
+def test_malformed_tags(spark):
+    from payscope.operators.usage import cost_by_tag
+    t0 = dt.datetime(2026, 10, 1, 8, 0)
+    tags = ["etl", "app:load", "", "  ", None, "a:b:c:d", "a:b:"]
+    rows = [(f"q{i}", "u", "R", "W", t0, 1, 0, Decimal("1.00"), tag) for i, tag in enumerate(tags)]
+    log = spark.createDataFrame(rows, "query_id string, user_name string, role_name string, "
+                                      "warehouse_name string, start_time timestamp, elapsed_s long, "
+                                      "queued_s long, credits decimal(12,2), query_tag string")
+    got = {r["tag"]: (r["app"], r["workload"], r["detail"], r["statements"])
+           for r in cost_by_tag(log).collect()}
+    assert got == {"etl": ("etl", None, None, 1), "app:load": ("app", "load", None, 1),
+                   "untagged": ("untagged", None, None, 3), "a:b:c:d": ("a", "b", "c:d", 1),
+                   "a:b:": ("a", "b", "", 1)}
+
+
+def test_profile_counts_blanks_nulls_and_malformed(spark):
+    from payscope.operators.reports import profile_raw_columns
+    from payscope.schemas import RAW_COLUMNS
+    base = {c: "x" for c in RAW_COLUMNS}
+    # Made-up raw values: blanks, NULLs, malformed and too-long amounts.
+    variants = [
+        {"year": "2,019", "salaries": "1,234.50", "hours": "12", "data_as_of": "2020-01-01"},
+        {"year": "20.19", "salaries": "$5", "hours": "12345678901", "data_as_of": "n/a"},
+        {"year": None, "salaries": "  ", "hours": "-1", "data_as_of": "2020-01-01T00:00:00.000"},
+        {"year": "2019", "salaries": "1234567890123", "hours": None, "data_as_of": None},
+    ]
+    rows = [tuple({**base, **v}[c] for c in RAW_COLUMNS) for v in variants]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    got = {r["column_name"]: r for r in profile_raw_columns(df).collect()}
+    assert got["year"]["malformed_count"] == 1 and got["year"]["null_count"] == 1
+    assert got["salaries"]["malformed_count"] == 3 and got["salaries"]["blank_count"] == 1
+    assert got["hours"]["malformed_count"] == 1
+    assert got["data_as_of"]["malformed_count"] == 1
+    assert got["job"]["distinct_count"] == 1 and got["job"]["malformed_count"] == 0
+    assert all(r["total_rows"] == 4 for r in got.values()) and len(got) == 26
