@@ -4,10 +4,10 @@ The alert polls on every 15-minute UTC boundary. At poll ``b`` it scores the
 trailing 30 days ending at ``b`` (the volume-anomaly rules) and raises the
 rows dated ``b``'s UTC day that are WARNING or CRITICAL. Replaying ~100 polls a
 day as separate jobs is wasteful, so statements are summed into 15-minute
-buckets per (user, role, day); each bucket is replicated to the (at most 31)
-alert dates whose windows it touches; and a grouped pandas function scores
-all polls of one (user, alert date) together. A group holds at most 31 days x
-96 buckets per role, whatever the size of the log.
+buckets per (user, role, day) and a grouped pandas function scores all polls
+of all of a user's days in one call. A group holds at most 96 rows per role
+and day of the log -- bounded by the time span, not by how many statements
+the user ran.
 """
 
 from __future__ import annotations
@@ -47,22 +47,31 @@ def first_alerts(export_statements: DataFrame, last_start: F.Column,
 
 def first_alerts_from_partials(parts: DataFrame, last_start: F.Column,
                                alert_dates: DataFrame | None = None) -> DataFrame:
-    """:func:`first_alerts` from quarter-hour partials (user, role, day, bucket, cnt, s, nn)."""
-    active = parts.select("user_name", F.col("day").alias("alert_date")).distinct()
-    if alert_dates is not None:
-        active = active.join(alert_dates.select("alert_date").distinct(), "alert_date", "left_semi")
-    spread = parts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(grouped.WINDOW_DAYS))))
-    spread = spread.withColumn("alert_date", F.date_add("day", F.col("offset")))
-    spread = spread.join(active, ["user_name", "alert_date"], "left_semi")
+    """:func:`first_alerts` from quarter-hour partials (user, role, day, bucket, cnt, s, nn).
+
+    Partials are grouped per user -- at most 96 rows per role and day however
+    many statements the user ran -- and each alert day's trailing window is
+    sliced from the user's arrays in one grouped pandas call.
+    """
+    if alert_dates is None:
+        marked = parts.withColumn("target", F.lit(True))
+    else:
+        targets = alert_dates.select("alert_date").distinct()
+        # Days whose partials a target day's window can read: the day and 30 before.
+        needed = targets.select(F.explode(F.sequence(
+            F.date_sub("alert_date", grouped.WINDOW_DAYS), F.col("alert_date"))).alias("day")) \
+            .distinct()
+        marked = (parts.join(needed, "day", "left_semi")
+                  .join(targets.select(F.col("alert_date").alias("day"),
+                                       F.lit(True).alias("target")), "day", "left")
+                  .withColumn("target", F.coalesce(F.col("target"), F.lit(False))))
     horizon = F.timestamp_add("MINUTE", F.lit(15), last_start)
-    minutes_left = (F.unix_seconds(horizon)
-                    - F.unix_seconds(F.col("alert_date").cast("timestamp"))) / 60
-    spread = spread.withColumn(
+    minutes_left = (F.unix_seconds(horizon) - F.unix_seconds(F.col("day").cast("timestamp"))) / 60
+    marked = marked.withColumn(
         "last_poll", F.least(F.floor(minutes_left / 15), F.lit(grouped.BUCKETS_PER_DAY - 1))
         .cast("int"))
-    grouped_input = spread.select(*grouped.POLL_INPUT_COLUMNS)
-    alerts = grouped_input.groupBy("user_name", "alert_date").applyInPandas(
-        grouped.first_poll_alerts, grouped.POLL_ALERT_SCHEMA)
+    alerts = marked.select(*grouped.POLL_INPUT_COLUMNS).groupBy("user_name").applyInPandas(
+        grouped.user_poll_alerts, grouped.POLL_ALERT_SCHEMA)
     first_at = F.timestamp_add("MINUTE", F.col("poll") * 15, F.col("query_date").cast("timestamp"))
     return alerts.select("user_name", "role_name", "query_date", "anomaly_severity",
                          first_at.alias("first_alert_at"), "rows_extracted", "z_score")

@@ -1,9 +1,9 @@
 """Per-group pandas functions for ``applyInPandas``.
 
 Used only where a group is bounded by construction (one user's quarter-hour
-partials around one day) and the logic -- scoring every poll of a day -- is
-array work the DataFrame API cannot express without expanding each group
-into all its polls. The module is shipped to the
+partials: at most 96 rows per role and day) and the logic -- scoring every
+poll of every day -- is array work the DataFrame API cannot express without
+expanding each group into all its polls. The module is shipped to the
 Python workers by value, so executors need only pandas and numpy.
 """
 
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BUCKETS_PER_DAY = 96  # 15-minute polls per day
 WINDOW_DAYS = 30
 
-POLL_INPUT_COLUMNS = ("user_name", "alert_date", "role_name", "offset", "bucket", "cnt", "s", "nn",
+POLL_INPUT_COLUMNS = ("user_name", "role_name", "day", "bucket", "cnt", "s", "nn", "target",
                       "last_poll")
 
 POLL_ALERT_SCHEMA = T.StructType([
@@ -37,52 +37,32 @@ POLL_ALERT_SCHEMA = T.StructType([
 ])
 
 
-def first_poll_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """First WARNING and CRITICAL poll of one user's rows dated one day.
+def _score_day(cnt, s, nn, d: int, last_poll: int):
+    """Severity arrays for the rows dated day ``d`` at polls 1 .. last_poll.
 
-    Input: the user's 15-minute partials for the alert date D and the 30 days
-    before it (``offset`` = days before D, ``bucket`` = quarter hour of that
-    day, ``cnt`` statements, ``s`` summed rows, ``nn`` non-null row counts) and
-    ``last_poll``, the last poll index of D to evaluate. Poll j (1..95) is the
-    instant D + 15 j minutes; its window holds day D's buckets before j, days
-    D-1 .. D-29 whole, and day D-30's buckets from j on. Every (role, day)
-    with a statement in the window is one daily row; the user's mean and
-    sample deviation of rows over those rows score the rows dated D.
+    ``cnt``, ``s`` and ``nn`` are (roles, days, 96) arrays of one user's
+    quarter-hour partials. Poll j's window holds day d's buckets before j,
+    days d-1 .. d-29 whole and day d-30's buckets from j on; days before the
+    first array day hold nothing.
     """
-    user = pdf["user_name"].iloc[0]
-    day = pdf["alert_date"].iloc[0]
-    last_poll = int(pdf["last_poll"].iloc[0])
-    # Sorted roles (NULL first) fix the summation order, so reruns agree to the bit.
-    present = pdf["role_name"].drop_duplicates().tolist()
-    roles = pd.Index(sorted(present, key=lambda r: (r is not None, r or "")))
-    r_idx = roles.get_indexer(pdf["role_name"])
-    n_roles = len(roles)
-    off = pdf["offset"].to_numpy()
-    k = pdf["bucket"].to_numpy()
-    shape = (n_roles, WINDOW_DAYS + 1, BUCKETS_PER_DAY)
-    cnt = np.zeros(shape)
-    s = np.zeros(shape)
-    nn = np.zeros(shape)
-    np.add.at(cnt, (r_idx, off, k), pdf["cnt"].to_numpy(dtype="float64"))
-    np.add.at(s, (r_idx, off, k), pdf["s"].fillna(0).to_numpy(dtype="float64"))
-    np.add.at(nn, (r_idx, off, k), pdf["nn"].to_numpy(dtype="float64"))
     polls = np.arange(1, min(last_poll, BUCKETS_PER_DAY - 1) + 1)
     if len(polls) == 0:
-        return pd.DataFrame(columns=[f.name for f in POLL_ALERT_SCHEMA.fields])
-    # before[j, b] is 1 when bucket b starts before poll j.
+        return polls, None, None, None, None
     before = (np.arange(BUCKETS_PER_DAY)[None, :] < polls[:, None]).astype("float64")
     after = 1.0 - before
+    first_full = max(d - WINDOW_DAYS + 1, 0)
+    oldest_day = d - WINDOW_DAYS
 
     def window(a):
-        today = a[:, 0, :] @ before.T                       # (roles, polls)
-        middle = a[:, 1:WINDOW_DAYS, :].sum(axis=2)          # (roles, 29)
-        oldest = a[:, WINDOW_DAYS, :] @ after.T              # (roles, polls)
-        mid = np.repeat(middle[:, :, None], len(polls), axis=2)
-        return np.concatenate([today[:, None, :], mid, oldest[:, None, :]], axis=1)
-
-    wc, ws, wn = window(cnt), window(s), window(nn)          # (roles, 31, polls)
-    present = wc > 0
-    has_x = present & (wn > 0)
+        today = a[:, d, :] @ before.T                                 # (roles, polls)
+        middle = a[:, first_full:d, :].sum(axis=2)                    # (roles, <= 29)
+        parts = [today[:, None, :], np.repeat(middle[:, :, None], len(polls), axis=2)]
+        if oldest_day >= 0:
+            parts.append((a[:, oldest_day, :] @ after.T)[:, None, :])
+        return np.concatenate(parts, axis=1)                          # (roles, days, polls)
+
+    wc, ws, wn = window(cnt), window(s), window(nn)
+    has_x = (wc > 0) & (wn > 0)
     x = np.where(has_x, ws, np.nan)
     n_x = has_x.sum(axis=(0, 1))
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -90,17 +70,52 @@ def first_poll_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
         dev = np.where(has_x, x - mean[None, None, :], 0.0)
         sd = np.sqrt((dev ** 2).sum(axis=(0, 1)) / (n_x - 1))
     sd = np.where(n_x >= 2, sd, np.nan)
-    today_x = x[:, 0, :]                                      # (roles, polls)
+    today_x = x[:, 0, :]
     with np.errstate(invalid="ignore"):
         critical = today_x > mean + 3.0 * sd
         warning = (today_x > mean + 2.0 * sd) & ~critical
         z = np.where(sd > 0, (today_x - mean) / np.where(sd > 0, sd, 1.0), np.nan)
+    return polls, today_x, critical, warning, z
+
+
+def user_poll_alerts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """First WARNING and CRITICAL poll of each of one user's (role, day) rows.
+
+    Input: the user's 15-minute partials (``day``, ``bucket`` = quarter hour,
+    ``cnt`` statements, ``s`` summed rows, ``nn`` non-null row counts) for the
+    alert days to score (``target``) and the 30 days before each, with
+    ``last_poll``, the last poll index of the row's day. Every (role, day) with
+    a statement in a poll's window is one daily row; the user's mean and sample
+    deviation of rows over those rows score the rows dated the poll's day.
+    """
+    user = pdf["user_name"].iloc[0]
+    day0 = pdf["day"].min()
+    offsets = np.array([(d - day0).days for d in pdf["day"]], dtype=np.int64)
+    # Sorted roles (NULL first) fix the summation order, so reruns agree to the bit.
+    present = pdf["role_name"].drop_duplicates().tolist()
+    roles = pd.Index(sorted(present, key=lambda r: (r is not None, r or "")))
+    r_idx = roles.get_indexer(pdf["role_name"])
+    k = pdf["bucket"].to_numpy()
+    shape = (len(roles), int(offsets.max()) + 1, BUCKETS_PER_DAY)
+    cnt = np.zeros(shape)
+    s = np.zeros(shape)
+    nn = np.zeros(shape)
+    np.add.at(cnt, (r_idx, offsets, k), pdf["cnt"].to_numpy(dtype="float64"))
+    np.add.at(s, (r_idx, offsets, k), pdf["s"].fillna(0).to_numpy(dtype="float64"))
+    np.add.at(nn, (r_idx, offsets, k), pdf["nn"].to_numpy(dtype="float64"))
+    targets = pdf.loc[pdf["target"].to_numpy(dtype=bool), ["day", "last_poll"]] \
+                 .groupby("day")["last_poll"].max()
     out = []
-    for label, hit in (("CRITICAL", critical), ("WARNING", warning)):
-        for r in range(n_roles):
-            where = np.flatnonzero(hit[r])
-            if len(where):
-                j = where[0]
-                out.append((user, roles[r], day, label, int(polls[j]), int(today_x[r, j]),
-                            float(z[r, j]) if not np.isnan(z[r, j]) else None))
+    for day, last_poll in targets.items():
+        d = (day - day0).days
+        polls, today_x, critical, warning, z = _score_day(cnt, s, nn, d, int(last_poll))
+        if today_x is None:
+            continue
+        for label, hit in (("CRITICAL", critical), ("WARNING", warning)):
+            for r in range(len(roles)):
+                where = np.flatnonzero(hit[r])
+                if len(where):
+                    j = where[0]
+                    out.append((user, roles[r], day, label, int(polls[j]), int(today_x[r, j]),
+                                float(z[r, j]) if not np.isnan(z[r, j]) else None))
     return pd.DataFrame(out, columns=[f.name for f in POLL_ALERT_SCHEMA.fields])
