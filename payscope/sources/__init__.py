@@ -1,0 +1 @@
+"""Readers and writers: Parquet scans, CSV loading, the delivery ledger, stored tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: delivery ingestion, fact refresh, log monitors and audit."""
