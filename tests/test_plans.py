@@ -19,7 +19,7 @@ READ_ONLY_JOBS = [
     pc.pay_quantiles_by_job_family_job, pc.headcount_by_employment_type_job,
     pc.pay_growth_per_person_job, pc.k_anonymous_rollup_job, pc.benefit_ratio_by_org_group_job,
     pc.approx_distinct_people_by_group_job, pc.approx_median_pay_by_group_job,
-    pc.pay_outlier_model_job,
+    pc.pay_outlier_model_job, pc.restated_pay_lines_job,
     pm.daily_user_volume_job, pm.volume_anomalies_job, pm.volume_anomalies_fan_out_job,
     pm.export_alert_check_job, pm.export_alert_backtest_job, pm.top_percent_exporters_job,
     pm.robust_export_baseline_job, pm.pii_column_access_job, pm.pii_access_daily_job,
