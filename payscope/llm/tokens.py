@@ -6,17 +6,27 @@ text's ids are the ids of its space-separated words one after another.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Callable
 
 import numpy as np
 
-#: Words remembered by a task before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 400_000
+from payscope.llm.common import ASCII_LOWER
 
+#: Words remembered by a worker process before it starts afresh (about 200 bytes each).
+REMEMBERED_WORDS = 800_000
+#: Marks at the end of a word that the vocabulary encodes apart from the letters before them.
+MARKS = b".,!?;:#*$%&|"
+LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
+
+@functools.cache
 def encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts (UTF-8) to their ids as little-endian 32-bit bytes."""
+    """A function from texts (UTF-8) to their ids as little-endian 32-bit bytes.
+
+    There is one per worker process, so what a task has encoded helps the next.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -24,14 +34,47 @@ def encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer.encode_special_tokens = True
     known: dict[bytes, bytes] = {}
 
+    ends = np.zeros(tokenizer.get_vocab_size() + 1, bool)  # ids that close a word
+    for token, code in tokenizer.get_vocab().items():
+        ends[code] = token.endswith("</w>")
+
+    def learn(words: list[bytes]) -> None:
+        plain, other = [], []
+        for word in words:
+            text = word.decode()
+            (plain if text.isalpha() and text.lower().isalpha() else other).append(word)
+        # Words of plain letters are encoded many at a time and cut where a word ends.
+        groups = [plain[at:at + 50] for at in range(0, len(plain), 50)]
+        for group, code in zip(groups, tokenizer.encode_batch_fast(
+                [b" ".join(g).decode() for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(code.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, (4 * np.flatnonzero(ends[ids]) + 4).tolist(), strict=True):
+                known[word] = data[start:end]
+                start = end
+        for word, code in zip(other, tokenizer.encode_batch_fast(
+                [w.decode() for w in other], add_special_tokens=False), strict=True):
+            known[word] = np.array(code.ids, "<u4").tobytes()
+
     def encode(texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({w for ws in words for w in ws if w not in known})
-        for word, code in zip(new, tokenizer.encode_batch([w.decode() for w in new],
-                                                          add_special_tokens=False), strict=True):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in ws]) for ws in words]
+        words = [text.translate(ASCII_LOWER).split() for text in texts]
+        codes = [list(map(known.get, ws)) for ws in words]
+        missing = {w for ws, cs in zip(words, codes, strict=True) if None in cs
+                   for w, c in zip(ws, cs, strict=True) if c is None}
+        split, new = {}, set()
+        for word in missing:
+            core = word.rstrip(MARKS)
+            if core and len(core) < len(word) and core[-1] in LETTERS:
+                split[word] = core, word[len(core):]
+                new.update(split[word])
+            else:
+                new.add(word)
+        learn([w for w in new if w not in known])
+        for word, (core, marks) in split.items():
+            known[word] = known[core] + known[marks]
+        return [b"".join([known[w] if c is None else c for w, c in zip(ws, cs, strict=True)]
+                         if None in cs else cs) for ws, cs in zip(words, codes, strict=True)]
 
     return encode

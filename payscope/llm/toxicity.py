@@ -30,7 +30,7 @@ class Lexicon:
 
     def __init__(self, terms: list[str], least_for_edits: int = 5):
         self.root: dict = {}
-        self.starts, self.ends = set(), set()
+        self.starts, self.ends, self.exact, self.stems = set(), set(), set(), set()
         self.least = least_for_edits
         for term in terms:
             node, mark = self.root, ""
@@ -39,14 +39,17 @@ class Lexicon:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[mark] = term
+            (self.stems if mark else self.exact).add(term)
             if not mark and len(term) >= least_for_edits:  # one edit leaves one half as it is
                 self.starts.add(term[:len(term) // 2])
                 self.ends.add(term[len(term) // 2:])
-        self.starts, self.ends = tuple(self.starts), tuple(self.ends)
+        self.starts, self.ends, self.stems = map(tuple, (self.starts, self.ends, self.stems))
 
     def nearest(self, word: str, limit: int = 1) -> tuple[str, int] | None:
         """The term within ``limit`` edits of ``word`` and its distance; the nearest, then the first."""
         if not (word.startswith(self.starts) or word.endswith(self.ends)):
+            if word not in self.exact and not word.startswith(self.stems):
+                return None  # nothing in the trie can be near
             limit = 0
         best, todo = None, [(self.root, list(range(len(word) + 1)))]
         while todo:
@@ -87,11 +90,12 @@ def term_features(docs: DataFrame, terms: list[str], keep: list[str]) -> DataFra
             text = raw.decode("utf-8", "replace")
             plain = text.lower()
             words = WORD.findall(plain)
-            for word in set(words).difference(known):
+            distinct = set(words)
+            for word in distinct.difference(known):
                 known[word] = lexicon.nearest(word)
             exact = fuzzy = quoted = 0
             found = set()
-            if any(known[w] for w in set(words)):
+            if any(map(known.get, distinct)):
                 same = len(plain) == len(text)
                 for m in WORD.finditer(plain):
                     if hit := known[m[0]]:

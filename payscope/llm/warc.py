@@ -8,6 +8,7 @@ Pages with equal payloads are stored once, the others refer to that record.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -86,7 +87,7 @@ def page_records(page_id: int | None, uri: str, payload: bytes, refers_to: int |
 
 def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 65_536,
                    min_revisit_bytes: int = 0, records_per_file: int = 5_000) -> None:
-    """Write ``pages`` (``page_id, url, html``) as WARC files to the new ``folder``.
+    """Write ``pages`` (``page_id, url, html``) as compressed WARC files to the new ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the
     one with the largest id is written in full and the others refer to it. A
@@ -118,7 +119,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 65_536,
 
     # Text files hold the bytes as they are; the line separator is what closes a record.
     rows.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write \
-        .option("lineSep", END.decode()).option("maxRecordsPerFile", records_per_file).text(folder)
+        .option("lineSep", END.decode()).option("maxRecordsPerFile", records_per_file) \
+        .option("compression", "gzip").text(folder)
 
 
 def parse_archive(data: bytes) -> Iterator[dict]:
@@ -187,7 +189,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
         for batch in batches:
             for content in batch.column(0):
                 pages, parts = [], []
-                for record in parse_archive(content.as_py()):
+                for record in parse_archive(gzip.decompress(content.as_py())):
                     whole = record["segment"] is None
                     pages.append(finish(record) if whole else None)
                     parts.append(None if whole else record)
