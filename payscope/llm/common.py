@@ -17,6 +17,8 @@ ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: The same, with every ASCII byte that is no letter or digit turned into a space.
 ALNUM_LOWER = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER)
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Texts handed to a worker function at once.
 TEXTS_PER_CALL = 256
 
@@ -44,9 +46,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     work before it, and lets several later steps share one computation. The
     planner also learns the table's size, on which it bases its broadcasts.
     """
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")  # once stored, the rows that were moved for it are not needed
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_bytes(column: str = "text") -> Column:

@@ -23,7 +23,7 @@ from payscope.llm.common import stored, text_bytes
 
 LENGTH = 50
 #: Bytes of an anchor, at least 24. Longer ones are shared by chance less often but lie closer.
-ANCHOR = 28
+ANCHOR = 24
 #: Distinct surroundings of one anchor that are sorted in one task.
 SORTED_TOGETHER = 20_000
 #: Anchors that a task gathers before it passes them on.
@@ -138,13 +138,20 @@ class HashedText:
 
     def common(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
         """The length of the common prefix of the suffixes at ``a`` and ``b``, up to ``most``."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), most)
-        while (open_ := low < high).any():
-            middle = np.where(open_, (low + high + 1) // 2, low)
-            equal = ((self.prefix[a + middle] - self.prefix[a]) * self.back[a]
-                     == (self.prefix[b + middle] - self.prefix[b]) * self.back[b])
-            low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
-        return low
+        def equal(n: np.ndarray | int) -> np.ndarray:
+            return (self.prefix[a + n] - at_a) * back_a == (self.prefix[b + n] - at_b) * back_b
+
+        at_a, at_b, back_a, back_b = self.prefix[a], self.prefix[b], self.back[a], self.back[b]
+        common = np.where(equal(most), most, 0)
+        rest = np.flatnonzero(common == 0)
+        a, b, at_a, at_b, back_a, back_b = (v[rest] for v in (a, b, at_a, at_b, back_a, back_b))
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), most - 1)
+        for _ in range(int(most).bit_length()):
+            middle = (low + high + 1) // 2
+            same = equal(middle)
+            low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
+        common[rest] = low
+        return common
 
     def before(self, a: np.ndarray, b: np.ndarray, most: int, ties: np.ndarray) -> np.ndarray:
         """Whether suffix ``a`` sorts before ``b``; ``ties`` where they are equal."""
