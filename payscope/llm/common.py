@@ -17,8 +17,6 @@ ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: The same, with every ASCII byte that is no letter or digit turned into a space.
 ALNUM_LOWER = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER)
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 #: Texts handed to a worker function at once.
 TEXTS_PER_CALL = 256
 
@@ -48,12 +46,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    before = spark.conf.get(CLEANUP)
-    spark.conf.set(CLEANUP, "true")  # once stored, the rows that were moved for it are not needed
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEANUP, before)
+    df.write.parquet(path)
+    # Executors delete the rows that were moved for a finished job once the driver forgets the job.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

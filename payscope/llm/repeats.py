@@ -27,7 +27,7 @@ ANCHOR = 24
 #: Distinct surroundings of one anchor that are sorted in one task.
 SORTED_TOGETHER = 20_000
 #: Anchors that a task gathers before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 PLACE = np.uint64((1 << 24) - 1)
 CODE = np.uint64((1 << 48) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -266,7 +266,11 @@ def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
 def repeated_runs(around: DataFrame, buckets: int, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """Per document, the runs of windows that an earlier document has too."""
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        return first_documents(rows)
+        several = rows["code"].duplicated(keep=False)
+        alone = rows[~several]  # the same bytes wherever the anchor occurs
+        return pd.concat([first_documents(rows[several]), pd.DataFrame({
+            "code": alone["code"], "key": alone["key"], "start": 0, "end": alone["windows"] - 1,
+            "found": alone["first"]})])
 
     distinct = around.groupBy("code", "key").agg(
         F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("anchor", "windows", "around")])
@@ -313,6 +317,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     around = stored(surroundings(others, shared), "around-anchors")
     runs = repeated_runs(around, buckets).unionByName(copies.select("doc_id", F.array(F.struct(
         F.lit(0).cast("long").alias("start"), F.lit(2 ** 62).alias("end"))).alias("runs")))
+    runs = stored(runs, "repeated-runs")
+    # Texts without repeats need not be moved, as long as the list of the others can be broadcast.
+    ids = stored(runs.select("doc_id").sort("doc_id"), "repeating-ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -333,5 +340,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     strict=True)]], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return source.select("doc_id", text_bytes().alias("text")).join(runs, "doc_id", "left").mapInArrow(
+    texts = source.select("doc_id", text_bytes().alias("text"))
+    none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
+    return texts.join(ids, "doc_id", "left_semi").join(runs, "doc_id").unionByName(
+        texts.join(ids, "doc_id", "left_anti").select("*", none)).mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
