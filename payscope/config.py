@@ -15,6 +15,7 @@ Nothing here picks a machine-local folder on its own.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -109,6 +110,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _strip(value)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Keep the session's checkpoint folder; only a session without one gets a temporary one."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR_KEY, None)
+                                 or tempfile.mkdtemp(prefix="payscope-"))
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a stored table."""
     return f"{output_root(spark)}/{name}"

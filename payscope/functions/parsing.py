@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from payscope.functions.text import trim_spaces
 
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # ISO date, optionally with a time after a space or 'T', optional seconds and fraction.
 ISO_TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z")
 
 
 def number_text(c: Column) -> Column:

@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a fixed configuration table (budgets, limits, grants)
-# that is shipped to every task instead of shuffling the log against it.
-SMALL_TABLE_ROWS = 100_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  how: str = "inner") -> DataFrame:
@@ -27,16 +23,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
         cond = term if cond is None else cond & term
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__rk_{k}" for k in keys])
-
-
-def fits_broadcast(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (a bounded scan of ``limit + 1`` rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def small_side(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Mark a configuration table for broadcast after checking its size.
-
-    Above the limit the table is joined with a regular shuffle instead.
-    """
-    return F.broadcast(df) if fits_broadcast(df, limit) else df

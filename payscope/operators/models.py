@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.joins import fits_broadcast, join_on_keys, small_side
+from payscope.operators.joins import join_on_keys
 from payscope.operators.monitoring import EXPORT_TYPES, filter_in, statements
 from payscope.operators.usage import ACCOUNT_SCOPE
 
@@ -85,7 +85,7 @@ def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
     or pay get no prediction and are not flagged.
 
     All peer levels come from one rollup aggregate (one row per peer group),
-    which is broadcast after a size check, so the fact is not shuffled per level.
+    which Spark broadcasts while it is small, so the fact is not shuffled per level.
     """
     paid = (F.col("hours") > 0) & (F.col("total_compensation") > 0)
     rate = (F.col("total_compensation") / F.col("hours")).cast("double")
@@ -93,8 +93,7 @@ def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
     rolled = (base.filter(F.col("__rate").isNotNull()).rollup(*PAY_PEER_ROLLUP)
               .agg(F.percentile_approx("__rate", 0.5, 1000).alias("__r"),
                    F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")))
-    small = fits_broadcast(rolled)
-    peers = F.broadcast(rolled) if small else rolled
+    peers = rolled
     scored = base
     for i, (gid, level) in enumerate(PAY_PEER_LEVELS):
         one_level = peers.filter(F.col("__gid") == gid).select(
@@ -108,10 +107,9 @@ def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
         F.col("__rate").isNotNull(), F.col("hours").cast("double") * expected_rate))
     scored = scored.withColumn("__res", F.log(F.col("total_compensation").cast("double")
                                               / F.col("expected_pay")))
-    # The job's spread of log residuals, one row per job title: no larger than
-    # the checked rollup, so it is broadcast on the same bound.
+    # The job's spread of log residuals, one row per job title.
     spread = scored.groupBy("job_title").agg(F.stddev_samp("__res").alias("__spread"))
-    scored = join_on_keys(scored, F.broadcast(spread) if small else spread, ["job_title"], "left")
+    scored = join_on_keys(scored, spread, ["job_title"], "left")
     z = F.when(F.col("__spread") > 0, F.col("__res") / F.col("__spread"))
     return scored.select(
         "compensation_pk", "fiscal_year", "department", "job_title", "employee_name", "hours",
@@ -140,15 +138,17 @@ def credit_forecast(log: DataFrame, monitors: DataFrame, run_rate_days: int = RU
                      .withColumn("scope", F.lit(ACCOUNT_SCOPE)))
     per_scope_day = per_scope_day.groupBy("scope", "usage_date").agg(F.sum("credits").alias("credits"))
     per_scope_day = per_scope_day.withColumn("month", F.trunc("usage_date", "month"))
-    # Every calendar day from each scope-month's first active day to its last.
-    span = per_scope_day.groupBy("scope", "month").agg(F.min("usage_date").alias("lo"),
-                                                       F.max("usage_date").alias("hi"))
-    days = span.select("scope", "month", F.explode(F.sequence("lo", "hi")).alias("usage_date"))
+    # Every calendar day from a scope's first active day to its last: the run rate looks back
+    # across the start of a month.
+    span = per_scope_day.groupBy("scope").agg(F.min("usage_date").alias("lo"),
+                                              F.max("usage_date").alias("hi"))
+    days = span.select("scope", F.explode(F.sequence("lo", "hi")).alias("usage_date")) \
+               .withColumn("month", F.trunc("usage_date", "month"))
     filled = days.join(per_scope_day.drop("month"), ["scope", "usage_date"], "left") \
                  .withColumn("credits", F.coalesce(F.col("credits"), F.lit(0).cast("decimal(22,2)")))
     mtd_w = Window.partitionBy("scope", "month").orderBy("usage_date") \
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    recent_w = Window.partitionBy("scope", "month").orderBy("usage_date") \
+    recent_w = Window.partitionBy("scope").orderBy("usage_date") \
                      .rowsBetween(-(run_rate_days - 1), Window.currentRow)
     filled = (filled.withColumn("mtd_credits", F.sum("credits").over(mtd_w))
               .withColumn("run_rate", F.avg(F.col("credits").cast("double")).over(recent_w)))
@@ -156,7 +156,7 @@ def credit_forecast(log: DataFrame, monitors: DataFrame, run_rate_days: int = RU
     filled = filled.withColumn("days_left", days_left) \
                    .withColumn("forecast_credits",
                                F.col("mtd_credits").cast("double") + F.col("run_rate") * days_left)
-    mons = small_side(monitors.select("scope", "quota", "percent", "action")
+    mons = (monitors.select("scope", "quota", "percent", "action")
                       .dropDuplicates(["scope", "percent"]))
     joined = filled.join(mons, "scope", "left")
     threshold = (F.col("quota") * F.col("percent") / F.lit(100)).cast("double")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.config import ensure_checkpoint_dir
 from payscope.functions.scoring import (SEVERITY_CRITICAL, SEVERITY_NORMAL, SEVERITY_WARNING,
                                         anomaly_severity, shift_days, timestamp_literal, z_score)
 from payscope.operators.quantiles import global_value_at_rank, rank_at_fraction
@@ -29,8 +30,11 @@ SCORE_COLUMNS = ("user_avg_rows", "user_stddev_rows", "z_score", "anomaly_severi
 
 
 def statements(log: DataFrame) -> DataFrame:
-    """Each statement once: copies share a ``query_id`` and are identical."""
-    return log.dropDuplicates(["query_id"])
+    """Each statement once, without its text: copies share a ``query_id`` and are identical.
+
+    Comparing whole rows lets Spark hash them instead of sorting the log.
+    """
+    return log.drop("query_text").distinct()
 
 
 def trailing_period(df: DataFrame, ts: str, as_of, days: int = 30) -> DataFrame:
@@ -182,15 +186,14 @@ def robust_export_baseline(daily: DataFrame, critical: float = ROBUST_CRITICAL)
              .withColumn("baseline_stddev", F.lit(None).cast("double"))
              .withColumn("flagged", F.lit(False)).withColumn("done", F.lit(False))
              .withColumn("rounds", F.lit(0)))
-    can_checkpoint = bool(daily.sparkSession.sparkContext.getCheckpointDir())
+    ensure_checkpoint_dir(daily.sparkSession)
     while True:
         for _ in range(ROUNDS_PER_PASS):
             state = _robust_round(state, critical)
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
-        if can_checkpoint:
-            # Another pass follows: cut the lineage in the shared checkpoint folder.
-            state = state.checkpoint(eager=True)
+        # Another pass follows: cut the lineage in the shared checkpoint folder.
+        state = state.checkpoint(eager=True)
     return state.select(*DAILY_COLUMNS, "baseline_mean", "baseline_stddev", "flagged",
                         F.col("rounds").cast("int"))
 

@@ -8,23 +8,23 @@ the governed extracts, and the reports built on the fact.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import logging
 
-import payscope
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.config import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from payscope.config import table_path as shared_table_path
+from payscope.functions import keys, parsing, scoring, text
 from payscope.functions.parsing import parse_decimal, parse_year
 from payscope.functions.scoring import TENURE_LABELS
 from payscope.operators import compensation as comp
 from payscope.operators import governance as gov
 from payscope.operators import models, quality, reports, staging
 from payscope.schemas import FACT_COLUMNS, FACT_TYPES
-from payscope.sources.files import fingerprint, path_exists, touch
-from payscope.sources.publish import publish_table
+from payscope.sources.files import fingerprint
+from payscope.sources.publish import publish_table, published_version
 from payscope.sources.tables import scan_raw, table_location
 
 log = logging.getLogger(__name__)
@@ -103,30 +103,28 @@ def assert_raw_parses(raw: DataFrame) -> None:
     raw.select(*checks).write.format("noop").mode("overwrite").save()
 
 
-def _fact_marker(spark: SparkSession, root: str, loaded_at) -> str:
-    # The input files, the load instant and the code version decide the stored content.
-    source = fingerprint(spark, table_location(root, "pay_records"),
-                         extra=f"{loaded_at}|{payscope.__version__}")
-    return f"{table_path(spark, root, FACT_TABLE)}/_source_{source}"
+def _fact_source(spark: SparkSession, root: str, loaded_at) -> str:
+    """What decides the stored fact: the input files, the load instant and the code that builds it."""
+    code = "".join(inspect.getsource(m) for m in (comp, staging, keys, parsing, scoring, text))
+    return fingerprint(spark, table_location(root, "pay_records"),
+                       extra=f"{loaded_at}|{hashlib.sha1(code.encode()).hexdigest()}")
 
 
 def store_fact(spark: SparkSession, root: str, fact_rows: DataFrame, raw: DataFrame,
                loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Validate the raw input, then replace the stored fact, partitioned by fiscal year.
+    """Validate the raw input, then store a new version of the fact, partitioned by fiscal year.
 
-    A marker named after the input's fingerprint is written last, so readers
-    know which input the stored fact reflects.
+    The version is tagged with the input's fingerprint, so readers know which
+    input it reflects.
     """
+    source = _fact_source(spark, root, loaded_at)
     assert_raw_parses(raw)
-    marker = _fact_marker(spark, root, loaded_at)
-    stored = publish_table(fact_rows, table_path(spark, root, FACT_TABLE),
-                           partition_by=("fiscal_year",))
-    touch(spark, marker)
-    return stored
+    return publish_table(fact_rows, table_path(spark, root, FACT_TABLE),
+                         partition_by=("fiscal_year",), tag=source)
 
 
-def read_stored_fact(spark: SparkSession, root: str) -> DataFrame:
-    stored = spark.read.parquet(table_path(spark, root, FACT_TABLE))
+def read_fact_version(spark: SparkSession, version: str) -> DataFrame:
+    stored = spark.read.option("basePath", version).parquet(version)
     return stored.select(*[stored[c].cast(FACT_TYPES[c]).alias(c) for c in FACT_COLUMNS])
 
 
@@ -144,18 +142,15 @@ def current_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) ->
     Reports read the stored, year-partitioned fact instead of deduplicating
     and typing the landing table again for every report.
     """
-    if path_exists(spark, _fact_marker(spark, root, loaded_at)):
-        return read_stored_fact(spark, root)
+    version = published_version(spark, table_path(spark, root, FACT_TABLE),
+                                _fact_source(spark, root, loaded_at))
+    if version is not None:
+        return read_fact_version(spark, version)
     return build_compensation_fact(spark, root, loaded_at)
 
 
-def quality_results(fct: DataFrame, agg: DataFrame) -> DataFrame:
-    """The nine assertions over staging, fact and aggregate as status rows.
-
-    The fact holds exactly one row per staged row with the staged fiscal year,
-    so the staging year check counts the fact's NULL years instead of staging
-    the landing table a second time.
-    """
+def quality_results(stg: DataFrame, fct: DataFrame, agg: DataFrame) -> DataFrame:
+    """The nine assertions over staging, fact and aggregate as status rows."""
     labels = list(TENURE_LABELS)
     fact_counts = fct.agg(
         F.count_if(F.col("compensation_pk").isNull()).alias("pk_null"),
@@ -169,7 +164,8 @@ def quality_results(fct: DataFrame, agg: DataFrame) -> DataFrame:
         return df.select(F.col(col).cast("long").alias("failures"))
 
     results = [
-        quality.TestResult("stg_fiscal_year_not_null", "staging", one(fact_counts, "year_null")),
+        quality.TestResult("stg_fiscal_year_not_null", "staging",
+                           quality.count_of(quality.check_not_null(stg, "fiscal_year"))),
         quality.TestResult("fct_pk_not_null", "fact", one(fact_counts, "pk_null")),
         quality.TestResult("fct_pk_unique", "fact",
                            quality.count_of(quality.check_unique(fct, "compensation_pk")),
@@ -190,7 +186,7 @@ def run_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     """The nine assertions over the model relations, recorded as a table."""
     fct = current_fact(spark, root)
     agg = comp.public_aggregate(fct)
-    return publish_table(quality_results(fct, agg), table_path(spark, root, QUALITY_TABLE))
+    return publish_table(quality_results(staged(spark, root), fct, agg), table_path(spark, root, QUALITY_TABLE))
 
 
 def refresh_compensation_marts(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT,
@@ -207,7 +203,7 @@ def refresh_compensation_marts(spark: SparkSession, root: str, loaded_at=DEFAULT
     rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
     stored = store_fact(spark, root, rows, raw, loaded_at)
     agg = publish_table(comp.public_aggregate(stored), table_path(spark, root, AGGREGATE_TABLE))
-    results = publish_table(quality_results(stored, agg), table_path(spark, root, QUALITY_TABLE))
+    results = publish_table(quality_results(stg, stored, agg), table_path(spark, root, QUALITY_TABLE))
     failed = [r["test_name"] for r in results.filter(F.col("status") == quality.STATUS_ERROR)
               .select("test_name").collect()]
     if failed:

@@ -36,11 +36,12 @@ def delivered_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def load_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS,
-             multiline: bool = False) -> DataFrame:
+             multiline: bool = True) -> DataFrame:
     """Read delivered CSV files as text columns, selected by header name.
 
-    Empty fields (quoted or not) come back as NULL. ``multiline`` allows
-    quoted fields that span lines at the cost of splitting files per task.
+    Empty fields (quoted or not) come back as NULL. Quoted fields may span
+    lines, so each file is read by one task; deliveries known to hold none can
+    turn ``multiline`` off, which splits large files.
     """
     header = delivered_header(spark, path)
     missing = [c for c in columns if c not in header]

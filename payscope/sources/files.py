@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,6 +37,12 @@ def fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
     return digest.hexdigest()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (Spark readers skip names starting with '_')."""
     fs, hpath = _fs(spark, path)
@@ -45,12 +50,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """The table at ``path``, or None while nothing was written there; unreadable data raises."""
+    if all(name.startswith(("_", ".")) for name in list_names(spark, path)):
         return None
+    return spark.read.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -1,10 +1,24 @@
-"""Publishing results: temporary views and stored Parquet tables."""
+"""Stored tables that can be rebuilt while others read them.
+
+A table's folder holds one folder per version. A build writes a new version
+and marks it as published in the last step. Readers take the newest published
+version when they start and keep it, so a rebuild never changes or breaks a
+result in use, parallel builds do not meet, and a failed build leaves no trace
+in what is read. Versions no longer wanted can be deleted by the storage's own
+retention rule for ``<table>/version=*`` folders.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from payscope.sources.files import list_names, path_exists, touch
+
+PUBLISHED = "_published"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -13,26 +27,38 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def published_version(spark: SparkSession, path: str, tag: str | None = None) -> str | None:
+    """Folder of the newest published version of the table at ``path``.
+
+    With a ``tag``, None unless that version was published under it.
+    """
+    versions = sorted((n for n in list_names(spark, path) if n.startswith("version=")), reverse=True)
+    newest = next((n for n in versions if path_exists(spark, f"{path}/{n}/{PUBLISHED}")), None)
+    if newest is None or tag is not None and newest.rpartition("-")[2] != tag:
+        return None
+    return f"{path}/{newest}"
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  mode: str = "overwrite") -> DataFrame:
-    """Store a full rebuild of ``df`` at ``path`` and return a reader of it.
+                  tag: str = "") -> DataFrame:
+    """Store ``df`` as a new version of the table at ``path`` and return a reader of that version.
 
-    ``overwrite`` replaces the previous contents in full. Callers validate the
-    input first, so a failed parse never reaches the write and the previous
-    table stays in place.
+    ``tag`` (letters and digits) says what the version was built from.
     """
+    columns, types = df.columns, {f.name: f.dataType for f in df.schema.fields}
+    version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{tag}"
     if partition_by:
         # Adaptive execution sizes the files: a large partition value is split
         # over several tasks and small ones are merged, instead of one file per
         # (task, value) or one task per value.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    writer.parquet(version)
+    touch(df.sparkSession, f"{version}/{PUBLISHED}")
     # Partition columns come back last and with inferred types; restore the
     # producer's column order and the partition columns' types.
-    types = {f.name: f.dataType for f in df.schema.fields}
+    stored = df.sparkSession.read.option("basePath", version).parquet(version)
     return stored.select(*[stored[c].cast(types[c]).alias(c) if c in partition_by else stored[c]
-                           for c in df.columns])
+                           for c in columns])

@@ -24,6 +24,7 @@ from payscope.config import DEFAULT_LOADED_AT
 from payscope.operators.compensation import compensation_fact, employee_tenure
 from payscope.operators.staging import stage_compensation
 from payscope.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from payscope.streaming.ingest import file_stream
 from payscope.sources.files import overwrite_partitions, read_parquet_if_exists
 from payscope.streaming.state import distinct_values
 
@@ -38,7 +39,7 @@ def name_bucket(name, buckets: int = NAME_BUCKETS):
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, state_dir: str,
                              fact_path: str, checkpoint: str, loaded_at=DEFAULT_LOADED_AT,
-                             buckets: int = NAME_BUCKETS, max_files_per_trigger: int = 2,
+                             buckets: int = NAME_BUCKETS, max_files_per_trigger: int | None = None,
                              processing_time: str | None = None) -> StreamingQuery:
     """Maintain the stored fact from a stream of raw payroll files."""
     from payscope.plans.compensation import assert_raw_parses
@@ -60,8 +61,7 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, state_dir: st
         fact = fact.withColumn("bucket", name_bucket(F.col("employee_name"), buckets))
         overwrite_partitions(fact, fact_path, ["bucket"])
 
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger) \
-                  .parquet(source_dir)
+    stream = file_stream(spark, RAW_SCHEMA, max_files_per_trigger).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
                    .queryName("fact_refresh")
     writer = writer.trigger(processingTime=processing_time) if processing_time \
