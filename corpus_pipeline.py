@@ -25,8 +25,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are not scored as toxic."""
-    scored = toxicity.score_documents(docs, table(spark, root, "labels"), keep=COLUMNS)
-    return scored.where("predicted = 0").select(*COLUMNS)
+    return without(docs, toxicity.score_documents(docs, table(spark, root, "labels")).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Lexicon:
 
     def __init__(self, terms: list[str], least_for_edits: int = 5):
         self.root: dict = {}
-        self.starts, self.ends, self.exact, self.stems = set(), set(), set(), set()
+        self.halves, self.exact, self.stems = set(), set(), set()
         self.least = least_for_edits
         for term in terms:
             node, mark = self.root, ""
@@ -41,13 +41,18 @@ class Lexicon:
             node[mark] = term
             (self.stems if mark else self.exact).add(term)
             if not mark and len(term) >= least_for_edits:  # one edit leaves one half as it is
-                self.starts.add(term[:len(term) // 2])
-                self.ends.add(term[len(term) // 2:])
-        self.starts, self.ends, self.stems = map(tuple, (self.starts, self.ends, self.stems))
+                half = len(term) // 2
+                self.halves |= {(len(term), term[:half], ""), (len(term), "", term[half:])}
+        self.stems = tuple(self.stems)
+
+    def _may_be_misspelled(self, word: str) -> bool:
+        """Whether a term of about this length has one half in common with ``word``."""
+        return any((n, word[:n // 2], "") in self.halves or (n, "", word[n // 2 - n:]) in self.halves
+                   for n in range(max(self.least, len(word) - 1), len(word) + 2))
 
     def nearest(self, word: str, limit: int = 1) -> tuple[str, int] | None:
         """The term within ``limit`` edits of ``word`` and its distance; the nearest, then the first."""
-        if not (word.startswith(self.starts) or word.endswith(self.ends)):
+        if not self._may_be_misspelled(word):
             if word not in self.exact and not word.startswith(self.stems):
                 return None  # nothing in the trie can be near
             limit = 0
