@@ -39,6 +39,14 @@ def published_version(spark: SparkSession, path: str, tag: str | None = None) ->
     return f"{path}/{newest}"
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest published version of the table at ``path``."""
+    version = published_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.option("basePath", version).parquet(version)
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   tag: str = "") -> DataFrame:
     """Store ``df`` as a new version of the table at ``path`` and return a reader of that version.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.plans import compensation as pc
 from payscope.plans import reference_sql as ref
+from payscope.sources.publish import read_published
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -79,6 +80,6 @@ def test_lenient_staging_matches_reference_sql(spark, sf01, odd):
 def test_quarantine_holds_failed_rows_with_raw_values(spark, sf01):
     staged = pc.stage_lenient_with_quarantine(spark, sf01)
     failed = staged.filter(F.size("parse_errors") > 0).count()
-    quarantine = spark.read.parquet(pc.table_path(spark, sf01, pc.QUARANTINE_TABLE))
+    quarantine = read_published(spark, pc.table_path(spark, sf01, pc.QUARANTINE_TABLE))
     assert failed > 0 and quarantine.count() == failed
     assert "salaries" in quarantine.columns and "parse_errors" in quarantine.columns
