@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.common import text_columns
+from payscope.llm.common import stored, text_columns
 
 WORD = re.compile(r"[^\W_]+(?:[@$!0-9*'][^\W_]+)*")
 OPENING, CLOSING = "\"“«„", "\"”»“"
@@ -185,10 +185,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     sample = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", "toxic") \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
     # At most `max_labelled` pairs of numbers, so they are broadcast.
-    taught = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").cache()
+    taught = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    taught = stored(taught, "labelled-texts")
     terms = learn_terms(taught)
     rows = term_features(taught, terms, ["toxic"]).toPandas() if terms else None
-    taught.unpersist()
     if terms:
         weights = fit(rows[FEATURES].to_numpy(), rows["toxic"].to_numpy())
 
