@@ -85,6 +85,5 @@ def merge_partials(parts: DataFrame) -> DataFrame:
 
 def export_alert_table(log: DataFrame, query_types: Sequence[str] = EXPORT_TYPES) -> DataFrame:
     """Every alert the 15-minute export alert raises over the whole log, each once."""
-    stmts = statements(log)
-    last_start = stmts.agg(F.max("start_time")).scalar()
-    return first_alerts(filter_in(stmts, "query_type", query_types), last_start)
+    last_start = log.agg(F.max("start_time")).scalar()
+    return first_alerts(statements(filter_in(log, "query_type", query_types)), last_start)

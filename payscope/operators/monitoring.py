@@ -8,7 +8,6 @@ reports' own groupings then aggregate map-side before their shuffles.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,10 +119,9 @@ def export_alert_backtest(log: DataFrame, days: int = 30,
     dated D is a sliding range frame over the user's day numbers -- one pass
     over the whole log instead of one job per day.
     """
-    stmts = statements(log)
-    bounds = stmts.agg(F.min(F.to_date("start_time")).alias("lo"),
-                       F.max(F.to_date("start_time")).alias("hi"))
-    daily = _daily_totals(filter_in(stmts, "query_type", query_types))
+    bounds = log.agg(F.min(F.to_date("start_time")).alias("lo"),
+                     F.max(F.to_date("start_time")).alias("hi"))
+    daily = _daily_totals(statements(filter_in(log, "query_type", query_types)))
     daily = daily.withColumn("__day", F.unix_date("query_date"))
     frame = Window.partitionBy("user_name").orderBy("__day").rangeBetween(-(days - 1), 0)
     scored = score_volumes(daily, frame=frame)
@@ -267,10 +265,6 @@ def user_role_switches(log: DataFrame) -> DataFrame:
     return per_user.filter(F.size("roles") >= 2)
 
 
-def as_of_date(as_of: _dt.datetime) -> _dt.date:
-    return as_of.astimezone(_dt.timezone.utc).date()
-
-
 __all__ = [
     "ALERT_SEVERITIES", "DAILY_COLUMNS", "EXPORT_TYPES", "PII_COLUMN", "PII_OBJECT",
     "SEVERITY_NORMAL", "daily_user_volume", "export_alert_backtest", "export_alert_check",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.parsing import is_iso_timestamp_text, is_malformed_number
@@ -18,6 +18,8 @@ from payscope.operators.quantiles import rank_at_fraction, values_at_ranks
 from payscope.schemas import GRAIN_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 
 PAY_COMPONENTS = ("salaries", "overtime", "other_salaries")
+#: Stands in for names that are not published.
+WITHHELD_NAME = "WITHHELD"
 
 
 def _ratio(numerator, denominator):
@@ -283,6 +285,11 @@ def profile_raw_columns(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) ->
                       for c in columns])
     long = raw.select(F.inline(pairs))
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A NULL seen zero times in each column keeps the columns of an empty table in the report.
+    none = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"))
+                     for c in columns])
+    per_value = per_value.unionByName(raw.sparkSession.range(1).select(
+        F.inline(none), F.lit(0).cast("long").alias("n")))
     v = F.col("value")
     malformed = F.lit(False)
     for name, rule in _PROFILE_RULES.items():
@@ -329,24 +336,36 @@ def approx_median_pay_by_group(fact: DataFrame, accuracy: int = 10000) -> DataFr
 def restated_lines(records: DataFrame, amendments: DataFrame) -> DataFrame:
     """Grain keys whose later delivery restates the recorded pay lines.
 
-    Both deliveries are staged (the later one leniently), reduced to one row
-    per grain key -- lines, summed reported totals, newest publication stamp --
-    and joined key to key, so repeated keys (several positions, namesakes) are
-    compared as wholes rather than line by line. A key is restated when the
-    later delivery's summed total differs from the recorded one; exact re-sends
-    do not count.
+    A line of the later delivery whose reported total is also recorded under
+    its key is a re-send; each one settles one recorded line. What remains on
+    both sides is restated: ``lines_before`` recorded lines against
+    ``lines_after`` new ones, with their summed totals and newest publication
+    stamps. ``delta`` is NULL where these counts differ, since it is then open
+    which recorded lines still hold. Lines without a readable total cannot be
+    compared, and withheld or missing names may stand for several people, so
+    both are left out.
     """
-    def per_key(staged: DataFrame, suffix: str) -> DataFrame:
-        return staged.groupBy(*GRAIN_COLUMNS).agg(
-            F.count(F.lit(1)).alias(f"lines_{suffix}"),
-            F.sum("total_compensation_reported").cast("decimal(24,2)").alias(f"total_{suffix}"),
-            F.max("source_data_as_of").alias(f"as_of_{suffix}"))
-
-    before = per_key(records, "before")
-    after = per_key(amendments, "after")
-    joined = join_on_keys(after, before, list(GRAIN_COLUMNS))
-    changed = ~F.col("total_after").eqNullSafe(F.col("total_before"))
-    return joined.filter(changed).select(
+    def lines(staged: DataFrame, before: int) -> DataFrame:
+        named = staged.filter((F.col("employee_name") != WITHHELD_NAME)
+                              & F.col("total_compensation_reported").isNotNull())
+        return named.select(*GRAIN_COLUMNS, F.col("total_compensation_reported").alias("total"),
+                            F.lit(before).alias("before"), "source_data_as_of")
+
+    def newest(before: int) -> Column:
+        return F.max(F.when(F.col("before") == before, F.col("source_data_as_of")))
+
+    surplus = F.sum(2 * F.col("before") - 1)  # recorded lines less delivered ones
+    per_total = (lines(records, 1).unionByName(lines(amendments, 0))
+                 .groupBy(*GRAIN_COLUMNS, "total")
+                 .agg(F.greatest(surplus, F.lit(0)).alias("old"), F.greatest(-surplus, F.lit(0)).alias("new"),
+                      newest(1).alias("as_of_before"), newest(0).alias("as_of_after")))
+    per_key = per_total.filter("old + new > 0").groupBy(*GRAIN_COLUMNS).agg(
+        F.sum("old").alias("lines_before"), F.sum("new").alias("lines_after"),
+        F.sum(F.col("total") * F.col("old")).cast("decimal(24,2)").alias("total_before"),
+        F.sum(F.col("total") * F.col("new")).cast("decimal(24,2)").alias("total_after"),
+        F.max(F.when(F.col("old") > 0, F.col("as_of_before"))).alias("as_of_before"),
+        F.max(F.when(F.col("new") > 0, F.col("as_of_after"))).alias("as_of_after"))
+    delta = F.when(F.col("lines_before") == F.col("lines_after"), F.col("total_after") - F.col("total_before"))
+    return per_key.filter((F.col("lines_before") > 0) & (F.col("lines_after") > 0)).select(
         *GRAIN_COLUMNS, "lines_before", "lines_after", "total_before", "total_after",
-        (F.col("total_after") - F.col("total_before")).cast("decimal(25,2)").alias("delta"),
-        "as_of_before", "as_of_after")
+        delta.cast("decimal(25,2)").alias("delta"), "as_of_before", "as_of_after")

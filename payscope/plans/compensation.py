@@ -54,10 +54,18 @@ def staged(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataF
     return staging.stage_compensation(scan_raw(spark, root), loaded_at)
 
 
+def undeduplicated(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Cleaned and typed rows with all their copies, for results that copies do not change.
+
+    Without the comparison of whole rows, only the columns in use are read.
+    """
+    return staging.stage_rows(scan_raw(spark, root), loaded_at)
+
+
 def fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """The compensation fact computed from the raw landing table (not stored)."""
-    stg = staged(spark, root, loaded_at)
-    return comp.compensation_fact(stg, comp.employee_tenure(stg))
+    return comp.compensation_fact(staged(spark, root, loaded_at),
+                                  comp.employee_tenure(undeduplicated(spark, root, loaded_at)))
 
 
 # ---------------------------------------------------------------- model relations
@@ -74,7 +82,7 @@ def stage_compensation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_tenure_job(spark: SparkSession, root: str) -> DataFrame:
     """Tenure proxy per employee name."""
-    return comp.employee_tenure(staged(spark, root))
+    return comp.employee_tenure(undeduplicated(spark, root))
 
 
 def public_pay_aggregate_job(spark: SparkSession, root: str) -> DataFrame:
@@ -130,10 +138,7 @@ def read_fact_version(spark: SparkSession, version: str) -> DataFrame:
 
 def build_compensation_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Build and store the row-level fact (a full replacement); returns the stored table."""
-    raw = scan_raw(spark, root)
-    stg = staging.stage_compensation(raw, loaded_at)
-    rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
-    return store_fact(spark, root, rows, raw, loaded_at)
+    return store_fact(spark, root, fact(spark, root, loaded_at), scan_raw(spark, root), loaded_at)
 
 
 def current_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
@@ -198,12 +203,10 @@ def refresh_compensation_marts(spark: SparkSession, root: str, loaded_at=DEFAULT
     results are stored; with ``fail_on_test_error`` an error-severity failure
     raises after the tables are written (warnings never do).
     """
-    raw = scan_raw(spark, root)
-    stg = staging.stage_compensation(raw, loaded_at)
-    rows = comp.compensation_fact(stg, comp.employee_tenure(stg))
-    stored = store_fact(spark, root, rows, raw, loaded_at)
+    stored = build_compensation_fact(spark, root, loaded_at)
     agg = publish_table(comp.public_aggregate(stored), table_path(spark, root, AGGREGATE_TABLE))
-    results = publish_table(quality_results(stg, stored, agg), table_path(spark, root, QUALITY_TABLE))
+    results = publish_table(quality_results(staged(spark, root, loaded_at), stored, agg),
+                            table_path(spark, root, QUALITY_TABLE))
     failed = [r["test_name"] for r in results.filter(F.col("status") == quality.STATUS_ERROR)
               .select("test_name").collect()]
     if failed:
@@ -239,7 +242,7 @@ def repeated_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_freshness_job(spark: SparkSession, root: str) -> DataFrame:
     """Is the newest publication stamp recent enough for the quarterly refresh?"""
-    return quality.check_freshness(staged(spark, root), "source_data_as_of", DEFAULT_AS_OF, 97)
+    return quality.check_freshness(undeduplicated(spark, root), "source_data_as_of", DEFAULT_AS_OF, 97)
 
 
 def out_of_range_years_job(spark: SparkSession, root: str) -> DataFrame:

@@ -493,21 +493,46 @@ FROM flagged GROUP BY column_name"""
 RESTATED_PAY_LINES_SQL = f"""WITH {STAGED_CTE},
 amend_src AS (SELECT DISTINCT * FROM pay_amendments),
 amend AS ({_lenient_select("amend_src")}),
+old_line AS (
+  SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code,
+         total_compensation_reported AS total, max(source_data_as_of) OVER same AS as_of,
+         row_number() OVER same AS copy
+  FROM stg WHERE employee_name <> 'WITHHELD' AND total_compensation_reported IS NOT NULL
+  WINDOW same AS (PARTITION BY fiscal_year, year_type, employee_name, job_code, department_code,
+                  union_code, total_compensation_reported)),
+new_line AS (
+  SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code,
+         total_compensation_reported AS total, max(source_data_as_of) OVER same AS as_of,
+         row_number() OVER same AS copy
+  FROM amend WHERE employee_name <> 'WITHHELD' AND total_compensation_reported IS NOT NULL
+  WINDOW same AS (PARTITION BY fiscal_year, year_type, employee_name, job_code, department_code,
+                  union_code, total_compensation_reported)),
 b AS (SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code,
-             count(*) AS lines_before,
-             CAST(sum(total_compensation_reported) AS DECIMAL(24,2)) AS total_before,
-             max(source_data_as_of) AS as_of_before FROM stg GROUP BY ALL),
+             count(*) AS lines_before, CAST(sum(total) AS DECIMAL(24,2)) AS total_before,
+             max(as_of) AS as_of_before
+      FROM old_line o WHERE NOT EXISTS (
+        SELECT 1 FROM new_line n WHERE n.employee_name = o.employee_name AND n.total = o.total AND n.copy = o.copy
+          AND n.fiscal_year IS NOT DISTINCT FROM o.fiscal_year AND n.year_type IS NOT DISTINCT FROM o.year_type
+          AND n.job_code IS NOT DISTINCT FROM o.job_code AND n.union_code IS NOT DISTINCT FROM o.union_code
+          AND n.department_code IS NOT DISTINCT FROM o.department_code)
+      GROUP BY ALL),
 a AS (SELECT fiscal_year, year_type, employee_name, job_code, department_code, union_code,
-             count(*) AS lines_after,
-             CAST(sum(total_compensation_reported) AS DECIMAL(24,2)) AS total_after,
-             max(source_data_as_of) AS as_of_after FROM amend GROUP BY ALL)
+             count(*) AS lines_after, CAST(sum(total) AS DECIMAL(24,2)) AS total_after,
+             max(as_of) AS as_of_after
+      FROM new_line n WHERE NOT EXISTS (
+        SELECT 1 FROM old_line o WHERE n.employee_name = o.employee_name AND n.total = o.total AND n.copy = o.copy
+          AND n.fiscal_year IS NOT DISTINCT FROM o.fiscal_year AND n.year_type IS NOT DISTINCT FROM o.year_type
+          AND n.job_code IS NOT DISTINCT FROM o.job_code AND n.union_code IS NOT DISTINCT FROM o.union_code
+          AND n.department_code IS NOT DISTINCT FROM o.department_code)
+      GROUP BY ALL)
 SELECT a.fiscal_year, a.year_type, a.employee_name, a.job_code, a.department_code, a.union_code,
        b.lines_before, a.lines_after, b.total_before, a.total_after,
-       CAST(a.total_after - b.total_before AS DECIMAL(25,2)) AS delta, b.as_of_before, a.as_of_after
+       CASE WHEN lines_before = lines_after
+            THEN CAST(a.total_after - b.total_before AS DECIMAL(25,2)) END AS delta,
+       b.as_of_before, a.as_of_after
 FROM a JOIN b ON a.fiscal_year IS NOT DISTINCT FROM b.fiscal_year
   AND a.year_type IS NOT DISTINCT FROM b.year_type
   AND a.employee_name IS NOT DISTINCT FROM b.employee_name
   AND a.job_code IS NOT DISTINCT FROM b.job_code
   AND a.department_code IS NOT DISTINCT FROM b.department_code
-  AND a.union_code IS NOT DISTINCT FROM b.union_code
-WHERE a.total_after IS DISTINCT FROM b.total_before"""
+  AND a.union_code IS NOT DISTINCT FROM b.union_code"""

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from payscope.operators import reports
 from payscope.plans import compensation as pc
 from payscope.plans import reference_sql as ref
+from payscope.schemas import RAW_COLUMNS
 from payscope.sources.publish import read_published
+from payscope.sources.tables import scan_raw
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -49,6 +55,31 @@ def test_odd_tables_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
 
 
+def test_profile_of_an_empty_table_lists_every_column(spark, sf001):
+    rows = reports.profile_raw_columns(scan_raw(spark, sf001).limit(0)).collect()
+    assert sorted(r["column_name"] for r in rows) == sorted(RAW_COLUMNS)
+    assert all(sum(r[1:]) == 0 for r in rows)
+
+
+def test_restated_lines_by_hand(spark):
+    def staged(*lines):  # names and totals are made up for the test
+        return spark.createDataFrame(
+            [(2020, "FISCAL", name, "J", "D", None, total and Decimal(total), datetime(2021, 1, 1))
+             for name, total in lines],
+            "fiscal_year int, year_type string, employee_name string, job_code string, department_code string, "
+            "union_code string, total_compensation_reported decimal(14,2), source_data_as_of timestamp_ntz")
+
+    recorded = staged(("sent again", "100"), ("one of two", "100"), ("one of two", "200"),
+                      ("unreadable", "100"), ("WITHHELD", "100"), (None, "100"),
+                      ("open", "100"), ("open", "200"), ("more lines", "100"))
+    delivered = staged(("sent again", "100"), ("one of two", "100"), ("one of two", "250"),
+                       ("unreadable", None), ("WITHHELD", "300"), (None, "300"),
+                       ("open", "150"), ("more lines", "100"), ("more lines", "50"), ("new", "70"))
+    got = {r["employee_name"]: (r["lines_before"], r["lines_after"], r["total_before"], r["total_after"], r["delta"])
+           for r in reports.restated_lines(recorded, delivered).collect()}
+    assert got == {"one of two": (1, 1, 200, 250, 50), "open": (2, 1, 300, 150, None)}
+
+
 def test_approx_distinct_people_within_five_percent(spark, sf01):
     exact = {tuple(r[:3]): r["employee_count"]
              for r in pc.pay_summary_all_groups_job(spark, sf01).collect()}

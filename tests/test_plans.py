@@ -78,6 +78,22 @@ def test_top_k_limits_groups_before_the_shuffle(spark, sf001):
     assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
 
 
+@pytest.mark.parametrize("job", [
+    pm.daily_user_volume_job, pm.volume_anomalies_job, pm.export_alert_backtest_job,
+    pm.export_alert_table_job, pm.timeout_breaches_job, pm.cost_by_tag_job,
+    pm.warehouse_daily_credits_job, pm.queue_pressure_hourly_job], ids=lambda j: j.__name__)
+def test_statement_copies_are_hashed_not_sorted(spark, sf001, job):
+    assert "SortAggregate" not in physical_plan(job(spark, sf001))
+
+
+@pytest.mark.parametrize("job,columns", [
+    (pc.employee_tenure_job, {"year", "employee_name"}), (pc.check_freshness_job, {"data_as_of"})])
+def test_reports_that_copies_do_not_change_skip_the_dedup(spark, sf001, job, columns):
+    plan = physical_plan(job(spark, sf001))
+    schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {field.split(":")[0] for field in schema.split(",")} == columns
+
+
 def test_dedup_and_tenure_aggregate_map_side(spark, sf001):
     plan = physical_plan(pc.fact(spark, sf001))
     assert plan.count("HashAggregate") >= 4  # partial and final for dedup and tenure
