@@ -20,6 +20,11 @@ FEATURES = ["terms", "misspelled", "quoted", "distinct", "density"]
 REMEMBERED_WORDS = 300_000
 
 
+def shortened(word: str) -> set[str]:
+    """``word`` and what remains of it without one of its letters."""
+    return {word, *(word[:i] + word[i + 1:] for i in range(len(word)))}
+
+
 class Lexicon:
     """A trie of terms, searched for a word by its Levenshtein automaton.
 
@@ -30,7 +35,7 @@ class Lexicon:
 
     def __init__(self, terms: list[str], least_for_edits: int = 5):
         self.root: dict = {}
-        self.halves, self.exact, self.stems = set(), set(), set()
+        self.halves, self.shortened, self.exact, self.stems = set(), set(), set(), set()
         self.least = least_for_edits
         for term in terms:
             node, mark = self.root, ""
@@ -43,12 +48,14 @@ class Lexicon:
             if not mark and len(term) >= least_for_edits:  # one edit leaves one half as it is
                 half = len(term) // 2
                 self.halves |= {(len(term), term[:half], ""), (len(term), "", term[half:])}
+                self.shortened |= shortened(term)
         self.stems = tuple(self.stems)
 
     def _may_be_misspelled(self, word: str) -> bool:
-        """Whether a term of about this length has one half in common with ``word``."""
+        """Whether a term can be one edit away: it shares a half, and is equal but for a letter of each."""
         return any((n, word[:n // 2], "") in self.halves or (n, "", word[n // 2 - n:]) in self.halves
-                   for n in range(max(self.least, len(word) - 1), len(word) + 2))
+                   for n in range(max(self.least, len(word) - 1), len(word) + 2)) \
+            and not self.shortened.isdisjoint(shortened(word))
 
     def nearest(self, word: str, limit: int = 1) -> tuple[str, int] | None:
         """The term within ``limit`` edits of ``word`` and its distance; the nearest, then the first."""
