@@ -2,7 +2,8 @@
 
 Each language and source gets its own centre and spread from the documents
 closest to the bulk (a minimum-covariance-determinant estimate), so that junk
-does not widen the limits that should catch it.
+does not widen the limits that should catch it. Small groups are held against
+their whole language, and small languages against all documents.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "n_distinct long, n_digits long")
 DIGITS = re.compile(rb"[0-9]")
 GROUP = ["__lang", "__source"]
+#: In place of a language or source: all of them together.
+ALL = "\1"
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -84,18 +87,25 @@ def robust_outliers(stats: DataFrame, steps: int = 4, core: float = 0.75,
     them. Only sums per group and distance class (eighths of a doubling) are
     gathered, at most a few hundred rows per group of any size. A document is
     an outlier beyond the chi-square limit at ``deviations``, on distances
-    scaled by the group's own core. Groups of under ``least`` documents are
-    too small to judge. Null languages and sources form groups of their own.
+    scaled by the group's own core. Documents of a language and source with
+    under ``least`` of them are judged by the estimate for their language, and
+    if that is as small, by the one for all documents, however few these are.
+    Null languages and sources form groups of their own.
     """
     x = [F.col(f"__x{i}") for i in range(P)]
     data = stats.withColumns({f"__x{i}": F.expr(s) for i, (s, _) in enumerate(STATISTICS)}) \
         .withColumns({g: F.coalesce(F.col(g[2:]), F.lit("\0")) for g in GROUP})
     floors = [floor for _, floor in STATISTICS]
+    levels = [[F.col(g) for g in GROUP], [F.col("__lang"), F.lit(ALL)], [F.lit(ALL), F.lit(ALL)]]
+    pooled = data.select(*x, F.explode(F.array(*[
+        F.struct(lang.alias("__lang"), source.alias("__source")) for lang, source in levels])).alias("group")) \
+        .select(*x, "group.*")
 
-    start = data.groupBy(*GROUP).agg(
+    start = pooled.groupBy(*GROUP).agg(
+        F.count("*").alias("size"),
         F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("centre"),
         F.array(*[F.percentile_approx(v, 0.9, 1000) - F.percentile_approx(v, 0.1, 1000)
-                  for v in x]).alias("range"))
+                  for v in x]).alias("range")).where((F.col("size") >= least) | (F.col("__lang") == ALL))
     spread = [F.greatest(F.col("range")[i] / 2.56, F.lit(floors[i])) for i in range(P)]
     limits = start.select(*GROUP, "centre", F.array(*[
         1 / (spread[i] * spread[i]) if i == j else F.lit(0.0)
@@ -118,11 +128,11 @@ def robust_outliers(stats: DataFrame, steps: int = 4, core: float = 0.75,
         return pd.DataFrame({
             **{g: [classes[g].iloc[0]] for g in GROUP}, "centre": [centre.tolist()],
             "inverse": [inverse.ravel().tolist()],
-            "scale": [edge], "size": [int(seen[-1])]})
+            "scale": [edge]})
 
     for _ in range(steps):
         # The stored limits hold one row per group, so the planner sees their size.
-        near = data.join(stored(limits, "centres"), GROUP)
+        near = pooled.join(stored(limits, "centres"), GROUP)
         near = near.withColumn("__class", F.floor(8 * F.log2(
             distance(x, F.col("centre"), F.col("inverse")) + 1e-6)))
         sums = near.groupBy(*GROUP, "__class").agg(
@@ -130,15 +140,21 @@ def robust_outliers(stats: DataFrame, steps: int = 4, core: float = 0.75,
             *[F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i, j in pairs])
         limits = sums.groupBy(*GROUP).applyInPandas(
             refit, "__lang string, __source string, centre array<double>, "
-                   "inverse array<double>, scale double, size long")
+                   "inverse array<double>, scale double")
+    limits = stored(limits, "centres").select(*GROUP, F.struct("centre", "inverse", "scale").alias("fit"))
+    judged = data
+    for i, (lang, source) in enumerate(levels):
+        fits = limits.select(F.col("__lang").alias("lang_"), F.col("__source").alias("source_"),
+                             F.col("fit").alias(f"__fit{i}"))
+        judged = judged.join(fits, (lang == F.col("lang_")) & (source == F.col("source_")), "left") \
+            .drop("lang_", "source_")
+    judged = judged.withColumn("__fit", F.coalesce(*[f"__fit{i}" for i in range(len(levels))]))
     # `scale` is the core's edge under the last but one estimate, near its value under the last.
     at_core = {0.75: 0.6745}.get(core, 0.6745)
-    far = distance(x, F.col("centre"), F.col("inverse")) / F.greatest(
-        F.col("scale") / chi_square(at_core), F.lit(1.0))
-    limits = stored(limits, "centres")
-    judged = data.join(limits, GROUP, "left").withColumn(
-        "outlier", F.coalesce((F.col("size") >= least) & (far > chi_square(deviations)), F.lit(False)))
-    return judged.withColumn("distance", far).select(*stats.columns, "distance", "outlier")
+    far = distance(x, F.col("__fit.centre"), F.col("__fit.inverse")) / F.greatest(
+        F.col("__fit.scale") / chi_square(at_core), F.lit(1.0))
+    return judged.withColumn("distance", far).withColumn(
+        "outlier", F.col("distance") > chi_square(deviations)).select(*stats.columns, "distance", "outlier")
 
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,

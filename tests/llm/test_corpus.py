@@ -245,6 +245,19 @@ def test_quality_counts_and_outliers(spark, none):
     assert quality.judge_documents(none).count() == 0
 
 
+def test_quality_judges_small_sources(spark):
+    # Texts made up for the test: 40 sources with 6 plain ones each, two with one full of symbols.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randint(60, 300))), "de", f"s{i % 40}") for i in range(240)]
+    rows += [(1000 + i, " ".join(w + "###" for w in rng.choices(words, k=100)), lang, "s1")
+             for i, lang in enumerate(["de", "fr"])]
+    judged = quality.judge_documents(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(judged) == len(rows)
+    assert {r.doc_id for r in judged if r.outlier} == {1000, 1001}
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     # Insults made up for the test.
     rng = random.Random(6)
