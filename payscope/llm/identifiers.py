@@ -22,10 +22,19 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 LEARNED = "learned"
-#: Long hexadecimal keys: beside the patterns above, the seeds from which contexts are learned.
+#: Long hexadecimal keys: beside valid matches of the patterns above, the seeds from which contexts are learned.
 KEY_SEED = r"^[0-9A-Fa-f]{32,64}$"
-#: Tokens that could identify somebody: with a digit and at least six characters.
-CANDIDATE = r"(?:\G|(?<![\p{L}\p{N}]))(?=\p{L}*+[0-9])[\p{L}\p{N}]{6,}+"
+ALNUM = r"\p{L}\p{N}"
+#: Tokens that could identify somebody: names with an @, groups of digits written like phone and card
+#: numbers, and runs of letters and digits, the first with a digit, joined by single marks.
+CANDIDATE = (rf"(?<![{ALNUM}._%+-])[{ALNUM}._%+-]++@[{ALNUM}]++(?:[.-][{ALNUM}]++)*+"
+             rf"|(?<![{ALNUM}])(?:[+(]{{0,2}}+[0-9]++(?:\)?+[ .-]?+\(?+[0-9]++)*+(?![{ALNUM}])"
+             rf"|(?=\p{{L}}*+[0-9])[{ALNUM}]++(?:(?:[_%+-]|\.(?=\p{{L}}*+[0-9]))[{ALNUM}]++)*+)")
+#: Letters and digits that a candidate has at least.
+LEAST_LENGTH = 6
+#: The wording before an identifier: one or two words and the marks after them, without what may open a number.
+MARKS = rf"(?:[\s+(]*+[^{ALNUM}\s+(]++)*+"
+CONTEXTS = [rf"\p{{L}}++{MARKS}", rf"\p{{L}}++[^{ALNUM}]++\p{{L}}++{MARKS}"]
 SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: string>>"
 
 
@@ -78,24 +87,51 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[valid(kind, i) for i, kind in enumerate(KINDS)]))
 
 
-def learn_contexts(candidates: DataFrame, rounds: int = 3, min_support: int = 5,
+def contexts_before(text: Column, start: Column) -> Column:
+    """The contexts of one and of two words that end at ``start``, in lower case."""
+    before = F.lower(F.substring(text, F.greatest(start - 78, F.lit(1)).cast("int"),
+                                 F.least(start, F.lit(79)).cast("int")))
+    return F.array_remove(F.array(*[
+        F.regexp_extract(before, rf"({context})[\s+(]*+$", 1) for context in CONTEXTS]), "")
+
+
+def count_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each of ``contexts`` stands in the texts, whatever follows it."""
+    text = F.lower("text")
+    every = F.concat(*[F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})(?=({context}))"), F.lit(1))
+                       for context in CONTEXTS])
+    return docs.where("text is not null").select(F.explode(every).alias("context")) \
+        .join(contexts.select("context"), "context").groupBy("context").agg(F.count("*").alias("n_all"))
+
+
+def learn_contexts(docs: DataFrame, candidates: DataFrame, rounds: int = 3, min_support: int = 5,
                    min_confidence: float = 0.9) -> DataFrame:
     """Contexts that nearly always stand before an identifier.
 
-    ``candidates`` has ``value``, ``context`` and ``seed`` (whether the value
-    is a known identifier). Contexts and values form a graph: a context is as
-    good as the mean of its distinct values, and a value as its best context,
-    starting from the seeds. The scores are passed back and forth ``rounds``
-    times; contexts with under ``min_support`` distinct values score nothing.
+    ``candidates`` has ``value``, ``context``, ``seed`` (whether the value is
+    a known identifier) and ``fresh`` (whether no fixed pattern finds it).
+    Contexts and values form a graph: a context is as good as the mean of its
+    distinct values, times the share of its places in ``docs`` that precede a
+    candidate at all, and a value as its best context, starting from the
+    seeds. The scores are passed back and forth ``rounds`` times; contexts
+    with under ``min_support`` distinct values score nothing. Contexts
+    without fresh values can find nothing and change no score, so they are
+    left out at the start.
     """
-    edges = stored(candidates.groupBy("context", "value").agg(F.max("seed").alias("seed")), "contexts")
+    edges = stored(candidates.groupBy("context", "value").agg(
+        F.max("seed").alias("seed"), F.max("fresh").alias("fresh"), F.count("*").alias("n")), "contexts")
+    useful = stored(edges.groupBy("context").agg(
+        F.max("fresh").alias("fresh"), F.count("*").alias("support"), F.sum("n").alias("n"))
+        .where(F.col("fresh") & (F.col("support") >= min_support)), "useful-contexts")
+    shares = stored(useful.join(count_contexts(docs, useful), "context").select(
+        "context", F.least(F.col("n") / F.col("n_all"), F.lit(1.0)).alias("share")), "context-shares")
+    edges = stored(edges.join(shares, "context"), "useful-edges")
     values = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
     for _ in range(rounds):
         contexts = edges.join(values, "value").groupBy("context").agg(
-            F.avg("score").alias("confidence"), F.count("*").alias("support")) \
-            .where(F.col("support") >= min_support)
-        values = edges.join(contexts, "context", "left").groupBy("value").agg(F.greatest(
-            F.max(F.col("seed").cast("double")), F.max(F.coalesce("confidence", F.lit(0.0)))).alias("score"))
+            (F.avg("score") * F.max("share")).alias("confidence"))
+        values = edges.join(contexts, "context").groupBy("value").agg(F.greatest(
+            F.max(F.col("seed").cast("double")), F.max("confidence")).alias("score"))
         values = stored(values, "value-scores")
     return contexts.where(F.col("confidence") >= min_confidence).select("context", "confidence")
 
@@ -106,25 +142,30 @@ def find_identifiers(docs: DataFrame, **learning) -> DataFrame:
     Returns ``doc_id``, the ``found`` spans (``start, kind, end, value``; kinds
     number ``KINDS`` and then ``learned``) sorted by start and kind, and
     ``n_base``, how many of them come from the fixed patterns. Learned spans
-    are tokens with a digit that stand in a context learned from the whole
-    table and overlap no other span. A null or empty text has none; repeated
+    are tokens with a digit or an @ that stand in a context learned from the
+    whole table and overlap no other span. A null or empty text has none; repeated
     ids share the learned spans.
     """
     text = F.coalesce("text", F.lit(""))
     base = docs.select("doc_id", text.alias("text")).select(
         "doc_id", base_spans(F.col("text")).alias("base"),
         spans_of(F.col("text"), CANDIDATE, len(KINDS)).alias("tokens"), "text")
-    free = F.filter("tokens", lambda t: ~F.exists(
+    free = F.filter("tokens", lambda t: (
+        F.length(F.regexp_replace(t["value"], f"[^{ALNUM}]", "")) >= LEAST_LENGTH) & ~F.exists(
         "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    found = stored(base.select("doc_id", "base", free.alias("tokens"), "text")
-                   .select("doc_id", "base", F.expr(
-                       "transform(tokens, t -> struct(t.start, t.kind, t.end, t.value, "
-                       r"regexp_extract(lower(substring(text, greatest(t.start - 39, 1), "
-                       r"least(t.start, 40))), '(\\p{L}+[^\\p{L}\\p{N}]*)$', 1) as context))").alias("tokens")),
-                   "identifiers")
-    tokens = found.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*")
-    contexts = learn_contexts(tokens.where("context <> ''").select(
-        "value", "context", F.col("value").rlike(KEY_SEED).alias("seed")), **learning)
+
+    def placed(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
+            contexts_before(F.col("text"), s["start"]).alias("contexts")))
+
+    found = stored(base.select("doc_id", "base", free.alias("tokens"), "text").select(
+        "doc_id", "base", F.concat(placed(F.col("base")), placed(F.col("tokens"))).alias("tokens")), "identifiers")
+    tokens = found.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*") \
+        .withColumn("context", F.explode("contexts")).withColumn("fresh", F.col("kind") == len(KINDS))
+    contexts = learn_contexts(docs, tokens.select(
+        "value", "context", "fresh", (~F.col("fresh") | F.col("value").rlike(KEY_SEED)).alias("seed")), **learning)
+    tokens = tokens.where("fresh")
     learned = tokens.join(contexts, "context").groupBy("doc_id").agg(F.array_distinct(F.collect_list(
         F.struct("start", "kind", "end", "value"))).alias("learned"))
     return found.join(learned, "doc_id", "left").select(

@@ -217,6 +217,18 @@ def test_personal_data_and_learned_keys(spark, none):
     assert identifiers.find_identifiers(none).count() == 0
 
 
+def test_known_personal_data_teaches_contexts(spark):
+    # Numbers and addresses made up for the test; no text holds a key.
+    texts = [f"the day, ring me at +1 (555) 010-{i:04d} or the mailbox: u{i}@example.org" for i in range(12)]
+    texts += ["ring me at 555-123-4567 now", "Ring me at (555) 123 4567.", "mailbox: jo.doe@localhost", "at 1234-5678",
+              "the 1234-5678"]
+    texts += [f"the +1 (555) 011-{i:04d} was at +1 (555) 012-{i:04d}" for i in range(9)]
+    texts += ["the word at the door of the house at the end of the road at the sea"] * 9
+    found = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r[1] for r in found.select("doc_id", identifiers.spans_text(found["found"])).collect()}
+    assert [spans[i] for i in range(12, 17)] == ["learned:11:23", "learned:11:25", "learned:9:25", "", ""]
+
+
 def test_licence_templates(docs):
     automaton = licenses.Automaton("Licensed <<beginOptional>>freely<<endOptional>> by <<var;words=1-2>> only")
     for text, end in (("licensed by me only", 4), ("Licensed, freely by you two only!", 6), ("licensed by only", -1),
