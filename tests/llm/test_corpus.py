@@ -243,6 +243,27 @@ def test_licence_templates(docs):
     assert found[3] == (0, None, None, "", "apache-2.0", 1.0)
 
 
+def test_common_licences_need_their_whole_wording(spark):
+    def filled(template):
+        return re.sub("<<var[^>]*>>", "software", re.sub("<<(begin|end)Optional>>", " ", template))
+
+    mit, rest = filled(licenses.MIT_GRANT), filled(licenses.MIT_WARRANTY)
+    bsd, names, end = map(filled, (licenses.BSD_GRANT, licenses.BSD_NAMES, licenses.BSD_WARRANTY))
+    cases = [(mit + rest, "mit"), (mit + "The Software shall be used for Good, not Evil. " + rest, "json"), (mit, ""),
+             (bsd + end, "bsd-2-clause"), (bsd + names + end, "bsd-3-clause"), (filled(licenses.ISC), "isc"),
+             ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+             ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+              "either version 2.1 of the License, or later", "gpl,lgpl-2.1"),
+             ("Licensed under the GNU Affero General Public License v3.0", "agpl-3.0,gpl"),
+             ("Licensed under the GNU General Public License, version 2", "gpl,gpl-2.0"),
+             ("Licensed under the GNU General Public License, version 3.", "gpl,gpl-3.0"),
+             ("Licensed under CC BY-SA 4.0", "cc-by,cc-by-sa-4.0"), ("Released under CC0 1.0", "cc0-1.0")]
+    found = licenses.find_licenses(spark.createDataFrame(
+        [(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    labels = {r.doc_id: r.labels for r in found}
+    assert [labels[i] for i in range(len(cases))] == [label for _, label in cases]
+
+
 def test_quality_counts_and_outliers(spark, none):
     assert quality.text_counts("é b é b é b\nx\nx\n \n".encode())[:5] == (8, 8, 0, 1, 6)
     rng = random.Random(4)
