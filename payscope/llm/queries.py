@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import (
-    contamination, identifiers, lengths, licenses, packing, quality, repeats, similarity, toxicity, warc)
+    contamination, digests, identifiers, lengths, licenses, packing, quality, repeats, similarity, toxicity, warc)
 from payscope.llm.common import table
 
 
@@ -75,3 +75,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the passages that earlier ones have."""
     return repeats.remove_repeats(table(spark, root, "documents")).drop("kept")
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which of all equal documents stays, found through a new digest index."""
+    return digests.deduplicate(table(spark, root, "documents"), digests.new_index(spark))
