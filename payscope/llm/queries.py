@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import (
-    contamination, digests, identifiers, lengths, licenses, packing, quality, repeats, similarity, toxicity, warc)
+    alignment, contamination, digests, identifiers, lengths, licenses, packing, quality, repeats, similarity, toxicity, warc)
 from payscope.llm.common import table
 
 
@@ -80,3 +80,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which of all equal documents stays, found through a new digest index."""
     return digests.deduplicate(table(spark, root, "documents"), digests.new_index(spark))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
