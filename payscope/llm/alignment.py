@@ -1,10 +1,9 @@
 """How the tokens of two vocabularies correspond on the same texts.
 
-Both tokenizers cut a text before each single space, so a text is aligned
-piece by piece, and a worker aligns each distinct piece once. Most links join
-tokens of the same bytes. Those are known from the vocabularies alone and are
-counted in one vector as long as the vocabulary; only the others are moved as
-pairs.
+Both tokenizers cut a text before each single space, so a worker encodes each
+distinct piece between such places once. Most links join tokens of the same
+bytes. Those are known from the vocabularies alone and are counted in one
+vector as long as the vocabulary; only the others are moved as pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ import functools
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from payscope.llm.common import stored, text_bytes
 
 #: UTF-8 bytes of the texts that are aligned together, unless one is longer.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Pieces remembered by a worker process before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
+#: Links of one group that are listed singly; in larger groups equal ones are counted first.
+LINKS_AT_ONCE = 1000
 #: Places where both vocabularies end a token: before a space between two other characters.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -64,47 +66,31 @@ class Aligner:
         same = {data: i for i, data in reversed(list(enumerate(self.bytes_b))) if self.b.is_byte(i)}
         same |= {data: i for i, data in reversed(list(enumerate(self.bytes_b)))
                  if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i) or self.b.is_unused(i))}
-        self.same = [same.get(data, -1) for data in self.bytes_a]
-        self.known: dict[str, tuple | None] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        return CUT.split(text) if self.cut else [text]
+        self.same = np.array([same.get(data, -1) for data in self.bytes_a])
+        self.length_a, self.length_b = (np.array(list(map(len, b))) for b in (self.bytes_a, self.bytes_b))
+        # Tokens as they are written in a list of groups, with the mark that follows.
+        self.written = [f"{i}{mark}" for n, marks in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;"))
+                        for mark in marks for i in range(n)]
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def encode(self, texts: list[str]) -> list[list[tuple[bytes, bytes] | None]]:
+        """The ids of A and B for each piece of each text, None where a vocabulary changes its bytes."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        cut = [(CUT.split(t) if self.cut else [t]) if t else [] for t in texts]
+        self.learn([p for p in {p for pieces in cut for p in pieces} if p not in self.known])
+        return [list(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def learn(self, pieces: list[str]) -> None:
-        """Align each of ``pieces``, a text that begins after a space.
-
-        Each becomes its tokens and groups as text, four counts (tokens of A
-        and B, groups, links), and its links as ``(a, b) -> occurrences``;
-        None if a vocabulary does not give back its bytes.
-        """
-        codes_a = self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)
-        for piece, code, ids_b in zip(pieces, codes_a, self.b.encode(pieces, num_threads=1), strict=True):
-            ids_a, data = code.ids, b" " + piece.encode()
-            if data != b"".join([self.bytes_a[i] for i in ids_a]) \
-                    or data != b"".join([self.bytes_b[i] for i in ids_b]):
-                self.known[piece] = None
-                continue
-            groups, links, n_links = [], {}, 0
-            i = j = first_a = first_b = at_a = at_b = 0
-            while i < len(ids_a) or j < len(ids_b):
-                if at_a <= at_b:
-                    at_a += len(self.bytes_a[ids_a[i]])
-                    i += 1
-                else:
-                    at_b += len(self.bytes_b[ids_b[j]])
-                    j += 1
-                if at_a == at_b:
-                    own_a, own_b = ids_a[first_a:i], ids_b[first_b:j]
-                    groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-                    n_links += len(own_a) * len(own_b)
-                    times_a, times_b = ({x: own.count(x) for x in set(own)} if len(own) < 50 else
-                                        dict(zip(*map(np.ndarray.tolist, np.unique(own, return_counts=True)),
-                                                 strict=True)) for own in (own_a, own_b))
-                    for a, n in times_a.items():
-                        for b, m in times_b.items():
-                            links[a, b] = links.get((a, b), 0) + n * m
-                    first_a, first_b = i, j
-            self.known[piece] = ";".join(groups), (len(ids_a), len(ids_b), len(groups), n_links), links
+        """Encode ``pieces``, each of which follows a space."""
+        for at in range(0, len(pieces), 10_000):
+            part = pieces[at:at + 10_000]
+            codes = self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
+            for piece, code, ids_b in zip(part, codes, self.b.encode(part, num_threads=1), strict=True):
+                ids_a = code.ids
+                data = b"".join([self.bytes_a[i] for i in ids_a])
+                same = data == b"".join([self.bytes_b[i] for i in ids_b]) == b" " + piece.encode()
+                self.known[piece] = (array("I", ids_a).tobytes(), array("I", ids_b).tobytes()) if same else None
 
 
 @functools.cache
@@ -117,50 +103,73 @@ def packed(values, kind: str) -> bytes:
     return np.asarray(values, kind).tobytes()
 
 
+def ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in ranges of ``sizes``: the range, and the place within it."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def group_links(ids_a: np.ndarray, ids_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Group, pair of ids and number of occurrences of all links; groups have ``n_a`` and ``n_b`` tokens in a row."""
+    first_a, first_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
+    small = np.flatnonzero(n_a * n_b <= LINKS_AT_ONCE)
+    group, at = ranges((n_a * n_b)[small])
+    group = small[group]
+    pair = ids_a[first_a[group] + at // n_b[group]] << 32 | ids_b[first_b[group] + at % n_b[group]]
+    found = [(group, pair, np.ones(len(group), np.int64))]
+    for g in np.flatnonzero(n_a * n_b > LINKS_AT_ONCE).tolist():  # long runs of few different tokens
+        (a, times_a), (b, times_b) = (np.unique(ids[first[g]:first[g] + n[g]], return_counts=True) for ids, first, n in (
+            (ids_a, first_a, n_a), (ids_b, first_b, n_b)))
+        pair = (a[:, None] << 32 | b).ravel()
+        found.append((np.full(len(pair), g), pair, np.outer(times_a, times_b).ravel()))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def align_block(own: Aligner, texts: list[str | None]) -> tuple[list[tuple], dict, np.ndarray, np.ndarray]:
     """Align ``texts`` together.
 
-    Returns a row per text (counts and hash of its groups), its use of links as
-    arrays, and how many texts have each link: by id of A for links of equal
-    bytes, and by pair for the others.
+    Returns a row per text (counts and hash of its groups), how often each text
+    has each link (as arrays ``text, link, n``), the links as pairs of ids, and
+    how many texts have each.
     """
-    rows, number, links_of = [], {}, []
-    pairs: dict[tuple[int, int], int] = {}
-    owners, used = [], []
-    if len(own.known) > REMEMBERED_PIECES:
-        own.known.clear()
-    cut = [own.pieces(t) if t else [] for t in texts]
-    own.learn([p for p in {p for pieces in cut for p in pieces} if p not in own.known])
-    for i, pieces in enumerate(cut):
-        found = [own.known[p] for p in pieces]
-        if not found or None in found:
-            rows.append((0, 0, 0, 0, ""))
-            continue
-        counts = np.array([f[1] for f in found]).sum(axis=0).tolist()
-        rows.append((*counts, hashlib.sha256(";".join([f[0] for f in found]).encode()).hexdigest()))
-        for piece, f in zip(pieces, found, strict=True):
-            if piece not in number:
-                number[piece] = len(number)
-                links_of.append([(pairs.setdefault(pair, len(pairs)), n) for pair, n in f[2].items()])
-        owners.append(np.full(len(pieces), i))
-        used.append(np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces)))
-    # Occurrences of each link in each text, from those in the text's pieces.
-    width = np.fromiter(map(len, links_of), np.int64, len(links_of))
-    flat = np.array([x for links in links_of for x in links], np.int64).reshape(-1, 2)
-    begin = np.cumsum(width) - width
-    owner, piece = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (owners, used))
-    key, times = np.unique(owner * max(len(number), 1) + piece, return_counts=True)
-    owner, piece = np.divmod(key, max(len(number), 1))
-    each = width[piece]
-    at = np.repeat(begin[piece] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-    link, n = flat[at, 0], flat[at, 1] * np.repeat(times, each)
-    key = np.repeat(owner, each) * max(len(pairs), 1) + link
+    codes = [[] if None in c else c for c in own.encode(texts)]
+    rows = [(0, 0, 0, 0, "")] * len(texts)
+    data = [[b"".join([x[side] for x in c]) for c in codes] for side in (0, 1)]
+    ids_a, ids_b = (np.frombuffer(b"".join(d), "<u4").astype(np.int64) for d in data)
+    size_a, size_b = (np.array([len(x) // 4 for x in d], np.int64) for d in data)
+    # Both cover the same bytes, so tokens that end together end a group.
+    end_a, end_b = np.cumsum(own.length_a[ids_a]), np.cumsum(own.length_b[ids_b])
+    at = np.searchsorted(end_b, end_a)
+    last_a = np.flatnonzero(end_b[at] == end_a)
+    last_b = at[last_a]
+    n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+    text = np.repeat(np.arange(len(texts)), size_a)[last_a]
+
+    # All tokens in the order in which the groups are written.
+    place_a = np.arange(len(ids_a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)
+    place_b = np.arange(len(ids_b)) + np.repeat(np.cumsum(n_a), n_b)
+    written = np.empty(len(ids_a) + len(ids_b), np.int64)
+    written[place_a], written[place_b] = ids_a, ids_b + 2 * len(own.length_a)
+    written[place_a[last_a]] += len(own.length_a)
+    written[place_b[last_b]] += len(own.length_b)
+
+    group, pair, n = group_links(ids_a, ids_b, n_a, n_b)
+    pairs, link = np.unique(pair, return_inverse=True)
+    key = text[group] * max(len(pairs), 1) + link
     order = np.argsort(key, kind="stable")
     heads = np.flatnonzero(np.diff(key[order], prepend=-1))
-    text, link = np.divmod(key[order][heads], max(len(pairs), 1))
     n = np.add.reduceat(n[order], heads) if len(heads) else n
-    listed = np.array(list(pairs), np.int64).reshape(-1, 2)
-    return rows, {"text": text, "link": link, "n": n}, listed, np.bincount(link, minlength=len(pairs))
+    owner, link = np.divmod(key[order][heads], max(len(pairs), 1))
+    n_groups = np.bincount(text, minlength=len(texts)).tolist()
+    n_links = np.zeros(len(texts), np.int64)
+    np.add.at(n_links, owner, n)
+    end = np.cumsum(size_a + size_b).tolist()
+    for i, (a, b) in enumerate(zip(size_a.tolist(), size_b.tolist(), strict=True)):
+        if a:
+            groups = "".join([own.written[w] for w in written[end[i] - a - b:end[i]].tolist()])[:-1]
+            rows[i] = a, b, n_groups[i], int(n_links[i]), hashlib.sha256(groups.encode()).hexdigest()
+    return rows, {"text": owner, "link": link, "n": n}, np.stack([pairs >> 32, pairs & 0xFFFFFFFF], 1), \
+        np.bincount(link, minlength=len(pairs))
 
 
 BLOCKS = ("block long, docs array<struct<doc_id: {}, n_a: long, n_b: long, n_groups: long, n_links: long, "
@@ -194,12 +203,12 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, same = aligner(path_a, path_b), np.array(aligner(path_a, path_b).same)
+        own = aligner(path_a, path_b)
         vector = np.zeros(size_a, np.int64)  # texts that link a token of A with that of the same bytes
         block = TaskContext.get().partitionId() << 32
         for ids, texts in blocks(batches):
             rows, uses, pairs, n_texts = align_block(own, texts)
-            equal = same[pairs[:, 0]] == pairs[:, 1]
+            equal = own.same[pairs[:, 0]] == pairs[:, 1]
             vector[pairs[equal, 0]] += n_texts[equal]
             # Links are numbered by id of A if of equal bytes, and after those in the order of ``pairs``.
             number = np.where(equal, pairs[:, 0], size_a + np.cumsum(~equal) - 1)
