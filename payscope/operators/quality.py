@@ -8,7 +8,7 @@ expression checks let NULL pass; the not-null check is the one that catches it.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -129,3 +129,23 @@ def quality_report(results: Sequence[TestResult]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+#: The tests of the compensation model: name, relation, and the failures at which it warns or errs.
+MODEL_TESTS: tuple[tuple[str, str, int | None, int | None], ...] = (
+    ("stg_fiscal_year_not_null", "staging", None, 1),
+    ("fct_pk_not_null", "fact", None, 1),
+    ("fct_pk_unique", "fact", 2000, None),
+    ("fct_fiscal_year_not_null", "fact", None, 1),
+    ("fct_fiscal_year_range", "fact", None, 1),
+    ("fct_total_compensation_not_null", "fact", None, 1),
+    ("fct_tenure_bracket_accepted", "fact", None, 1),
+    ("agg_employee_count_min", "aggregate", None, 1),
+    ("fct_total_reconciles", "fact", None, 1),
+)
+
+
+def model_report(failures_of: Callable[[str], DataFrame]) -> DataFrame:
+    """:func:`quality_report` of the model's tests; ``failures_of`` gives a test's one-row count."""
+    return quality_report([TestResult(name, relation, failures_of(name), warn_at, error_at)
+                           for name, relation, warn_at, error_at in MODEL_TESTS])

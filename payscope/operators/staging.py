@@ -9,6 +9,7 @@ delivery does not support (a person can hold two identical positions).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,10 +73,11 @@ def _typed_columns(strict: bool) -> list[Column]:
     return cols
 
 
-def stage_rows(distinct_raw: DataFrame, loaded_at=None, strict: bool = True) -> DataFrame:
-    """Clean and type already-deduplicated raw rows (27 staged columns)."""
+def stage_rows(distinct_raw: DataFrame, loaded_at=None, strict: bool = True,
+               keep: Sequence[Column] = ()) -> DataFrame:
+    """Clean and type already-deduplicated raw rows (27 staged columns, and those in ``keep``)."""
     return distinct_raw.select(*_typed_columns(strict),
-                               _loaded_at_column(loaded_at).alias("loaded_at"))
+                               _loaded_at_column(loaded_at).alias("loaded_at"), *keep)
 
 
 def stage_compensation(raw: DataFrame, loaded_at=None) -> DataFrame:

@@ -8,7 +8,6 @@ the governed extracts, and the reports built on the fact.
 from __future__ import annotations
 
 import hashlib
-import inspect
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from payscope.config import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from payscope.config import table_path as shared_table_path
-from payscope.functions import keys, parsing, scoring, text
-from payscope.functions.parsing import parse_decimal, parse_year
 from payscope.functions.scoring import TENURE_LABELS
 from payscope.operators import compensation as comp
 from payscope.operators import governance as gov
@@ -29,6 +26,7 @@ from payscope.sources.tables import scan_raw, table_location
 
 log = logging.getLogger(__name__)
 
+STAGING_TABLE = "stg_employee_compensation"
 FACT_TABLE = "fct_employee_compensation"
 AGGREGATE_TABLE = "agg_compensation_by_job_family"
 QUALITY_TABLE = "quality_test_results"
@@ -98,37 +96,29 @@ def pay_summary_all_groups_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables
 
-def assert_raw_parses(raw: DataFrame) -> None:
-    """Fail before anything is written if a year, amount or hours value is malformed.
-
-    A narrow scan of the numeric columns (no shuffle) that raises on the first
-    bad value, so a failed build never replaces the stored fact.
-    """
-    checks = [parse_year(F.col("year")).alias("year"),
-              *[parse_decimal(F.col(c), 14, 2, column_name=c).alias(c)
-                for c, _ in staging.MONEY_COLUMNS],
-              parse_decimal(F.col("hours"), 12, 2, column_name="hours").alias("hours")]
-    raw.select(*checks).write.format("noop").mode("overwrite").save()
+#: Raise this when the code that builds staging or the fact changes its results.
+BUILD = 1
 
 
-def _fact_source(spark: SparkSession, root: str, loaded_at) -> str:
-    """What decides the stored fact: the input files, the load instant and the code that builds it."""
-    code = "".join(inspect.getsource(m) for m in (comp, staging, keys, parsing, scoring, text))
-    return fingerprint(spark, table_location(root, "pay_records"),
-                       extra=f"{loaded_at}|{hashlib.sha1(code.encode()).hexdigest()}")
+def _source_tag(spark: SparkSession, root: str, loaded_at) -> str:
+    """What decides the stored tables: the input files, the load instant and the build."""
+    return fingerprint(spark, table_location(root, "pay_records"), extra=f"{loaded_at}|{BUILD}")
 
 
-def store_fact(spark: SparkSession, root: str, fact_rows: DataFrame, raw: DataFrame,
-               loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Validate the raw input, then store a new version of the fact, partitioned by fiscal year.
+def store_staging(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Store the staging relation, from which fact, tenure and tests are built.
 
-    The version is tagged with the input's fingerprint, so readers know which
-    input it reflects.
+    The raw table is read and deduplicated once. A malformed number fails the
+    run here, before any other table changes.
     """
-    source = _fact_source(spark, root, loaded_at)
-    assert_raw_parses(raw)
-    return publish_table(fact_rows, table_path(spark, root, FACT_TABLE),
-                         partition_by=("fiscal_year",), tag=source)
+    return publish_table(staged(spark, root, loaded_at), table_path(spark, root, STAGING_TABLE),
+                         tag=_source_tag(spark, root, loaded_at))
+
+
+def current_staging(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """The stored staging relation, rebuilt first when the raw input (or ``loaded_at``) changed."""
+    version = published_version(spark, table_path(spark, root, STAGING_TABLE), _source_tag(spark, root, loaded_at))
+    return spark.read.parquet(version) if version else store_staging(spark, root, loaded_at)
 
 
 def read_fact_version(spark: SparkSession, version: str) -> DataFrame:
@@ -137,8 +127,14 @@ def read_fact_version(spark: SparkSession, version: str) -> DataFrame:
 
 
 def build_compensation_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Build and store the row-level fact (a full replacement); returns the stored table."""
-    return store_fact(spark, root, fact(spark, root, loaded_at), scan_raw(spark, root), loaded_at)
+    """Build and store the row-level fact (a full replacement), partitioned by year; returns the stored table.
+
+    Its version is tagged with the input's fingerprint, so readers know which
+    input it reflects.
+    """
+    stg = store_staging(spark, root, loaded_at)
+    return publish_table(comp.compensation_fact(stg, comp.employee_tenure(stg)), table_path(spark, root, FACT_TABLE),
+                         partition_by=("fiscal_year",), tag=_source_tag(spark, root, loaded_at))
 
 
 def current_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
@@ -148,7 +144,7 @@ def current_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) ->
     and typing the landing table again for every report.
     """
     version = published_version(spark, table_path(spark, root, FACT_TABLE),
-                                _fact_source(spark, root, loaded_at))
+                                _source_tag(spark, root, loaded_at))
     if version is not None:
         return read_fact_version(spark, version)
     return build_compensation_fact(spark, root, loaded_at)
@@ -156,42 +152,36 @@ def current_fact(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT) ->
 
 def quality_results(stg: DataFrame, fct: DataFrame, agg: DataFrame) -> DataFrame:
     """The nine assertions over staging, fact and aggregate as status rows."""
-    labels = list(TENURE_LABELS)
     fact_counts = fct.agg(
         F.count_if(F.col("compensation_pk").isNull()).alias("pk_null"),
         F.count_if(F.col("fiscal_year").isNull()).alias("year_null"),
         F.count_if(F.col("fiscal_year").isNotNull()
                    & ((F.col("fiscal_year") < 2013) | (F.col("fiscal_year") > 2030))).alias("year_range"),
         F.count_if(F.col("total_compensation").isNull()).alias("total_null"))
-    recon = quality.check_reconciles(fct)
-
-    def one(df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.col(col).cast("long").alias("failures"))
-
-    results = [
-        quality.TestResult("stg_fiscal_year_not_null", "staging",
-                           quality.count_of(quality.check_not_null(stg, "fiscal_year"))),
-        quality.TestResult("fct_pk_not_null", "fact", one(fact_counts, "pk_null")),
-        quality.TestResult("fct_pk_unique", "fact",
-                           quality.count_of(quality.check_unique(fct, "compensation_pk")),
-                           warn_at=2000, error_at=None),
-        quality.TestResult("fct_fiscal_year_not_null", "fact", one(fact_counts, "year_null")),
-        quality.TestResult("fct_fiscal_year_range", "fact", one(fact_counts, "year_range")),
-        quality.TestResult("fct_total_compensation_not_null", "fact", one(fact_counts, "total_null")),
-        quality.TestResult("fct_tenure_bracket_accepted", "fact", quality.count_of(
-            quality.check_accepted_values(fct, "tenure_bracket", labels))),
-        quality.TestResult("agg_employee_count_min", "aggregate", quality.count_of(
-            quality.check_expression(agg, F.col("employee_count") >= 5))),
-        quality.TestResult("fct_total_reconciles", "fact", quality.count_of(recon)),
-    ]
-    return quality.quality_report(results)
+
+    def one(col: str) -> DataFrame:
+        return fact_counts.select(F.col(col).cast("long").alias("failures"))
+
+    return quality.model_report({
+        "stg_fiscal_year_not_null": quality.count_of(quality.check_not_null(stg, "fiscal_year")),
+        "fct_pk_not_null": one("pk_null"),
+        "fct_pk_unique": quality.count_of(quality.check_unique(fct, "compensation_pk")),
+        "fct_fiscal_year_not_null": one("year_null"),
+        "fct_fiscal_year_range": one("year_range"),
+        "fct_total_compensation_not_null": one("total_null"),
+        "fct_tenure_bracket_accepted": quality.count_of(
+            quality.check_accepted_values(fct, "tenure_bracket", list(TENURE_LABELS))),
+        "agg_employee_count_min": quality.count_of(
+            quality.check_expression(agg, F.col("employee_count") >= 5)),
+        "fct_total_reconciles": quality.count_of(quality.check_reconciles(fct)),
+    }.__getitem__)
 
 
 def run_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     """The nine assertions over the model relations, recorded as a table."""
     fct = current_fact(spark, root)
     agg = comp.public_aggregate(fct)
-    return publish_table(quality_results(staged(spark, root), fct, agg), table_path(spark, root, QUALITY_TABLE))
+    return publish_table(quality_results(current_staging(spark, root), fct, agg), table_path(spark, root, QUALITY_TABLE))
 
 
 def refresh_compensation_marts(spark: SparkSession, root: str, loaded_at=DEFAULT_LOADED_AT,
@@ -205,7 +195,7 @@ def refresh_compensation_marts(spark: SparkSession, root: str, loaded_at=DEFAULT
     """
     stored = build_compensation_fact(spark, root, loaded_at)
     agg = publish_table(comp.public_aggregate(stored), table_path(spark, root, AGGREGATE_TABLE))
-    results = publish_table(quality_results(staged(spark, root, loaded_at), stored, agg),
+    results = publish_table(quality_results(current_staging(spark, root, loaded_at), stored, agg),
                             table_path(spark, root, QUALITY_TABLE))
     failed = [r["test_name"] for r in results.filter(F.col("status") == quality.STATUS_ERROR)
               .select("test_name").collect()]

@@ -1,17 +1,17 @@
-"""Keeping the stored compensation fact current as raw rows arrive.
+"""Keeping the stored fact, its aggregate and its test results current as raw rows arrive.
 
-Tenure is a property of a name over all its rows, so a new row can change
-earlier rows' tenure. Rows are therefore stored and the fact is rebuilt per
-name bucket: every row of a name lives in one bucket (a hash of the exact
-name), so a micro-batch rebuilds only the buckets its names fall in.
+All tables are kept by fiscal year. A batch's rows are compared with those
+already stored for the same years, since copies of a row share its year. What
+is left decides which years are written again:
 
-- raw rows are kept in a Parquet store partitioned by (name bucket, batch id),
-  a batch replacing its own partitions on replay;
-- the fact is stored partitioned by name bucket and replaced per bucket;
-- a batch holding an unparseable number fails before anything is written.
+- the fact: years with new rows, and all years of people who gained a year of
+  service, because it shows in each of their rows;
+- the aggregate: years with new rows;
+- the failure counts of the quality tests: the fact's years.
 
-Exact duplicates collapse even across batches because each rebuild takes the
-distinct raw rows of the bucket.
+A batch publishes all of these together in its last step. One that fails, for
+example on an unparseable number, changes nothing, and one that runs again
+finds its rows stored and adds none.
 """
 
 from __future__ import annotations
@@ -21,53 +21,137 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payscope.config import DEFAULT_LOADED_AT
-from payscope.operators.compensation import compensation_fact, employee_tenure
-from payscope.operators.staging import stage_compensation
-from payscope.schemas import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from payscope.functions.scoring import TENURE_LABELS, tenure_bracket
+from payscope.operators import quality
+from payscope.operators.compensation import compensation_fact, public_aggregate
+from payscope.operators.staging import stage_rows
+from payscope.schemas import FACT_COLUMNS, FACT_TYPES, RAW_COLUMNS, RAW_SCHEMA
+from payscope.sources.parts import PartedTables
 from payscope.streaming.ingest import file_stream
-from payscope.sources.files import overwrite_partitions, read_parquet_if_exists
-from payscope.streaming.state import distinct_values
 
-NAME_BUCKETS = 64
+TABLES = {
+    "rows": "fiscal_year int, row_key string",
+    "people": "fiscal_year int, employee_name string",
+    "fact": ", ".join(f"{c} {FACT_TYPES[c]}" for c in FACT_COLUMNS),
+    "aggregate": ("fiscal_year int, organization_group string, job_family string, employee_count bigint, "
+                  "total_pay decimal(26,2), avg_pay decimal(20,6), median_pay decimal(17,3), "
+                  "min_pay decimal(16,2), max_pay decimal(16,2)"),
+    "failures": "fiscal_year int, test_name string, failures bigint",
+}
 
 
-def name_bucket(name, buckets: int = NAME_BUCKETS):
-    """A stable bucket of the exact (trimmed) employee name; NULL names share one."""
-    trimmed = F.trim(name, F.lit(" "))
-    return F.pmod(F.xxhash64(F.coalesce(trimmed, F.lit("\u0000null"))), F.lit(buckets)).cast("int")
+def _values(df: DataFrame, column: str = "fiscal_year") -> set:
+    """The distinct years of a batch."""
+    return {r[0] for r in df.select(column).distinct().collect()}
 
 
-def incremental_fact_refresh(spark: SparkSession, source_dir: str, state_dir: str,
-                             fact_path: str, checkpoint: str, loaded_at=DEFAULT_LOADED_AT,
-                             buckets: int = NAME_BUCKETS, max_files_per_trigger: int | None = None,
-                             processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the stored fact from a stream of raw payroll files."""
-    from payscope.plans.compensation import assert_raw_parses
-    rows_path = f"{state_dir}/raw_rows"
+def _staged_batch(batch: DataFrame, loaded_at) -> DataFrame:
+    """Distinct typed rows with a digest of their raw values; fails on a malformed number."""
+    raw = batch.select(*RAW_COLUMNS).distinct()
+    return stage_rows(raw, loaded_at, keep=[F.md5(F.to_json(F.struct(*RAW_COLUMNS)).cast("binary")).alias("row_key")])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select(*RAW_COLUMNS)
-        assert_raw_parses(raw)
-        tagged = raw.withColumn("bucket", name_bucket(F.col("employee_name"), buckets)) \
-                    .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        touched = distinct_values(tagged, "bucket")
-        if not touched:
+
+def _yearly_failures(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
+    """Failures of each quality test per fiscal year; a repeated key has one year."""
+    year = F.col("fiscal_year")
+    counts = {
+        "stg_fiscal_year_not_null": F.count_if(year.isNull()),
+        "fct_pk_not_null": F.count_if(F.col("compensation_pk").isNull()),
+        "fct_fiscal_year_not_null": F.count_if(year.isNull()),
+        "fct_fiscal_year_range": F.count_if((year < 2013) | (year > 2030)),
+        "fct_total_compensation_not_null": F.count_if(F.col("total_compensation").isNull()),
+        "fct_tenure_bracket_accepted": F.count_if(~F.col("tenure_bracket").isin(list(TENURE_LABELS))),
+    }
+    wide = fact.groupBy("fiscal_year").agg(*[c.alias(name) for name, c in counts.items()])
+    long = wide.unpivot(["fiscal_year"], list(counts), "test_name", "failures")
+    for name, failing in (
+            ("fct_pk_unique", fact.groupBy("fiscal_year", "compensation_pk").count()
+             .where("compensation_pk is not null and count > 1")),
+            ("fct_total_reconciles", quality.check_reconciles(fact)),
+            ("agg_employee_count_min", aggregate.where("employee_count < 5"))):
+        long = long.unionByName(failing.groupBy("fiscal_year").agg(F.count("*").alias("failures"))
+                                .withColumn("test_name", F.lit(name)))
+    return long
+
+
+def apply_batch(tables: PartedTables, batch: DataFrame, loaded_at=DEFAULT_LOADED_AT, marts: bool = True) -> None:
+    """Add a batch of raw rows to ``tables`` and publish what has changed."""
+    staged = _staged_batch(batch, loaded_at).persist()
+    try:
+        stored = tables.read("rows", _values(staged))
+        fresh = staged.join(stored.select("row_key"), "row_key", "left_anti")
+        years = _values(fresh)
+        if not years:
             return
-        overwrite_partitions(tagged, rows_path, ["bucket", "batch_id"])
-        stored = read_parquet_if_exists(spark, rows_path).filter(F.col("bucket").isin(touched))
-        for_rebuild = stored.select(*RAW_COLUMNS, "bucket")
-        staged = stage_compensation(for_rebuild.drop("bucket"), loaded_at)
-        fact = compensation_fact(staged, employee_tenure(staged))
-        fact = fact.withColumn("bucket", name_bucket(F.col("employee_name"), buckets))
-        overwrite_partitions(fact, fact_path, ["bucket"])
+        known = tables.read("people")
+        named = fresh.where("employee_name is not null").select("fiscal_year", "employee_name").distinct()
+        seen = tables.read("people", years)
+        new = named.join(seen, named["fiscal_year"].eqNullSafe(seen["fiscal_year"])
+                         & (named["employee_name"] == seen["employee_name"]), "left_anti").persist()
+        # Everyone with one more year of service, and the years that hold their earlier rows.
+        longer = new.where("fiscal_year is not null").select("employee_name").distinct()
+        affected = _values(known.join(longer, "employee_name", "left_semi"))
+        tenure = known.unionByName(new).groupBy("employee_name").agg(
+            F.count_distinct("fiscal_year").alias("years_of_service"))
+        earlier = tables.read("fact", years | affected).drop("years_of_service", "tenure_bracket") \
+            .join(tenure, "employee_name", "left").withColumn("tenure_bracket", tenure_bracket(F.col("years_of_service")))
+        fact = compensation_fact(fresh.drop("row_key"), tenure).unionByName(earlier.select(*FACT_COLUMNS))
+        keys = tables.read("rows", years).unionByName(fresh.select("fiscal_year", "row_key"))
+        people = tables.read("people", years).unionByName(new)
+        tables.replace("fact", years | affected, fact)
+        tables.replace("rows", years, keys)
+        tables.replace("people", years, people)
+        new.unpersist()
+        if marts:
+            tables.replace("aggregate", years, public_aggregate(tables.read("fact", years)))
+            tables.replace("failures", years | affected, _yearly_failures(
+                tables.read("fact", years | affected), tables.read("aggregate", years | affected)))
+        tables.publish()
+    finally:
+        staged.unpersist()
+
+
+def _refresh(spark: SparkSession, source_dir: str, store: str, checkpoint: str, loaded_at, marts: bool,
+             max_files_per_trigger: int | None, processing_time: str | None) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(PartedTables(batch.sparkSession, store, TABLES), batch, loaded_at, marts)
 
     stream = file_stream(spark, RAW_SCHEMA, max_files_per_trigger).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
-                   .queryName("fact_refresh")
+                   .queryName("marts_refresh" if marts else "fact_refresh")
     writer = writer.trigger(processingTime=processing_time) if processing_time \
         else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_fact_table(spark: SparkSession, fact_path: str) -> DataFrame:
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+def incremental_fact_refresh(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
+                             loaded_at=DEFAULT_LOADED_AT, max_files_per_trigger: int | None = None,
+                             processing_time: str | None = None) -> StreamingQuery:
+    """Maintain the fact under ``store`` from a stream of raw payroll files."""
+    return _refresh(spark, source_dir, store, checkpoint, loaded_at, False, max_files_per_trigger, processing_time)
+
+
+def incremental_marts_refresh(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
+                              loaded_at=DEFAULT_LOADED_AT, max_files_per_trigger: int | None = None,
+                              processing_time: str | None = None) -> StreamingQuery:
+    """Maintain fact, published aggregate and quality test results under ``store``."""
+    return _refresh(spark, source_dir, store, checkpoint, loaded_at, True, max_files_per_trigger, processing_time)
+
+
+def read_fact_table(spark: SparkSession, store: str) -> DataFrame:
+    return PartedTables(spark, store, TABLES).read("fact")
+
+
+def read_aggregate_table(spark: SparkSession, store: str) -> DataFrame:
+    return PartedTables(spark, store, TABLES).read("aggregate")
+
+
+def read_test_results(spark: SparkSession, store: str) -> DataFrame:
+    """One row per quality test: all failures so far and the resulting status."""
+    failures = PartedTables(spark, store, TABLES).read("failures")
+
+    def of(test: str) -> DataFrame:
+        return failures.where(F.col("test_name") == test).agg(
+            F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"))
+
+    return quality.model_report(of)
