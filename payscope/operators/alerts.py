@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.operators import grouped
-from payscope.operators.monitoring import EXPORT_TYPES, filter_in, statements
+from payscope.operators.monitoring import (EXPORT_TYPES, PII_COLUMN, PII_OBJECT, filter_in, pii_statements,
+                                           statements)
 
 ALERT_COLUMNS = ("user_name", "role_name", "query_date", "anomaly_severity", "first_alert_at",
                  "rows_extracted", "z_score")
@@ -87,3 +90,32 @@ def export_alert_table(log: DataFrame, query_types: Sequence[str] = EXPORT_TYPES
     """Every alert the 15-minute export alert raises over the whole log, each once."""
     last_start = log.agg(F.max("start_time")).scalar()
     return first_alerts(statements(filter_in(log, "query_type", query_types)), last_start)
+
+
+# ---------------------------------------------------------------- sensitive reads
+
+READ_ALERTS = "user_name string, day int, severity string, poll long, reads long, z_score double"
+
+
+def sensitive_reads(access: DataFrame, obj: str = PII_OBJECT, column: str = PII_COLUMN) -> DataFrame:
+    """``user_name`` and ``quarter``, the quarter hour since 1970, of every statement that reads the column."""
+    return pii_statements(access, obj, column).select(
+        "user_name", F.floor(F.unix_micros("start_time") / 900_000_000).alias("quarter"))
+
+
+def with_alert_times(alerts: DataFrame, *more: str) -> DataFrame:
+    return alerts.select("user_name", F.date_from_unix_date("day").alias("access_date"), "severity",
+                         F.timestamp_seconds(F.col("poll") * 900).alias("first_alert_at"), "reads", "z_score", *more)
+
+
+def pii_read_alerts(access: DataFrame, obj: str = PII_OBJECT, column: str = PII_COLUMN) -> DataFrame:
+    """Every alert that 15-minute polls of the read spikes raise over the whole log, each once."""
+
+    def alerts(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("quarter")
+        found = grouped.read_alerts(rows["quarter"].to_numpy(np.int64), rows["reads"].to_numpy(np.int64))
+        return pd.DataFrame([(rows["user_name"].iloc[0], *key, *value) for key, value in found.items()],
+                            columns=["user_name", "day", "severity", "poll", "reads", "z_score"])
+
+    counts = sensitive_reads(access, obj, column).groupBy("user_name", "quarter").agg(F.count("*").alias("reads"))
+    return with_alert_times(counts.groupBy("user_name").applyInPandas(alerts, READ_ALERTS))

@@ -18,9 +18,44 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# ---------------------------------------------------------------- export-alert polls
+# ---------------------------------------------------------------- sensitive-read polls
 
 BUCKETS_PER_DAY = 96  # 15-minute polls per day
+POLLS_AT_ONCE = 1000
+
+
+def read_alerts(quarters: np.ndarray, reads: np.ndarray) -> dict[tuple[int, str], tuple[int, int, float]]:
+    """First WARNING and CRITICAL poll of each day of one user's sensitive reads.
+
+    ``quarters`` are the quarter hours since 1970 with reads, ascending, and
+    ``reads`` their numbers. A poll scores each day's reads so far against the
+    mean and sample deviation of all days with reads so far, which change only
+    after a quarter hour with reads. Returns ``(day, severity)`` with the poll
+    (as a quarter hour), the day's reads and its z-score there.
+    """
+    days, column = np.unique(quarters // BUCKETS_PER_DAY, return_inverse=True)
+    before, found = np.zeros(len(days)), {}
+    for at in range(0, len(quarters), POLLS_AT_ONCE):
+        own = column[at:at + POLLS_AT_ONCE]
+        x = np.zeros((len(own), len(days)))
+        x[np.arange(len(own)), own] = reads[at:at + POLLS_AT_ONCE]
+        x = before + np.cumsum(x, axis=0)
+        before, n = x[-1], (x > 0).sum(axis=1)
+        mean = x.sum(axis=1) / n
+        square = np.where(x > 0, x - mean[:, None], 0) ** 2
+        sd = np.sqrt(square.sum(axis=1) / np.maximum(n - 1, 1))
+        critical = (x > (mean + 3.0 * sd)[:, None]) & (n > 1)[:, None]
+        warning = (x > (mean + 2.0 * sd)[:, None]) & (n > 1)[:, None] & ~critical
+        for severity, hit in (("CRITICAL", critical), ("WARNING", warning)):
+            for d in np.flatnonzero(hit.any(axis=0)).tolist():
+                poll = int(hit[:, d].argmax())
+                found.setdefault((int(days[d]), severity), (
+                    int(quarters[at + poll]) + 1, int(x[poll, d]), float((x[poll, d] - mean[poll]) / sd[poll])))
+    return found
+
+
+# ---------------------------------------------------------------- export-alert polls
+
 WINDOW_DAYS = 30
 
 POLL_INPUT_COLUMNS = ("user_name", "role_name", "day", "bucket", "cnt", "s", "nn", "target",

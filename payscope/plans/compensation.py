@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from payscope.config import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from payscope.config import table_path as shared_table_path
 from payscope.functions.scoring import TENURE_LABELS
+from payscope.operators import cases, people
 from payscope.operators import compensation as comp
 from payscope.operators import governance as gov
 from payscope.operators import models, quality, reports, staging
 from payscope.schemas import FACT_COLUMNS, FACT_TYPES
 from payscope.sources.files import fingerprint
 from payscope.sources.publish import publish_table, published_version
-from payscope.sources.tables import scan_raw, table_location
+from payscope.sources.tables import read_table, scan_raw, table_location
 
 log = logging.getLogger(__name__)
 
@@ -292,6 +293,16 @@ def governed_fact_extract(spark: SparkSession, root: str) -> DataFrame:
     return gov.write_role_extracts(extracts, table_path(spark, root, f"{EXTRACTS_TABLE}_fact"))
 
 
+def masked_extract_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct names that each role was handed per day, from the stored extracts."""
+    return cases.extract_exposure(governed_fact_extract(spark, root), read_table(spark, root, "extract_requests"))
+
+
+def separate_namesakes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tenure per person, with people who share a name told apart."""
+    return people.separate_namesakes(current_staging(spark, root))
+
+
 def governed_aggregate_extract(spark: SparkSession, root: str) -> DataFrame:
     """Each permitted role's read of the aggregate, row policies applied beneath it."""
     return gov.governed_extracts(current_fact(spark, root), gov.AGGREGATE_VIEW)

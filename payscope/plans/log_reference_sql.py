@@ -196,3 +196,44 @@ STREAMED_DAILY_USER_VOLUME_SQL = f"""WITH {_STATEMENTS}
 SELECT user_name, role_name, CAST(start_time AS DATE) AS query_date, count(*) AS query_count,
        sum(rows_produced) AS rows_extracted, sum(bytes_scanned) AS bytes_scanned
 FROM stmts WHERE query_type IN ('SELECT', 'UNLOAD', 'COPY') GROUP BY ALL"""
+
+WAREHOUSE_UPTIME_SQL = f"""WITH {_STATEMENTS},
+s AS (SELECT warehouse_name, epoch_us(start_time) AS a,
+             epoch_us(start_time) + 1000000 * greatest(elapsed_s, 0) AS b FROM stmts),
+spans AS (SELECT warehouse_name, a, b, 0 AS wait FROM s
+          UNION ALL SELECT warehouse_name, a, b + 60000000, 60000000 FROM s),
+marked AS (
+  SELECT *, a <= max(b) OVER (PARTITION BY warehouse_name, wait ORDER BY a, b
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS goes_on FROM spans),
+numbered AS (
+  SELECT *, count_if(goes_on IS NOT TRUE) OVER (PARTITION BY warehouse_name, wait ORDER BY a, b
+                                                ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+runs AS (SELECT warehouse_name, wait, min(a) AS a, max(b) AS b FROM numbered GROUP BY warehouse_name, wait, run),
+days AS (SELECT *, unnest(range(a // 86400000000, (b - 1) // 86400000000 + 1)) AS day FROM runs WHERE b > a),
+parts AS (
+  SELECT *, least(b, (day + 1) * 86400000000) - greatest(a, day * 86400000000) AS us FROM days)
+SELECT warehouse_name, DATE '1970-01-01' + CAST(day AS INTEGER) AS usage_date,
+       CAST(CAST(sum(us) FILTER (WHERE wait > 0) AS DECIMAL(24,6)) / 1000000 AS DECIMAL(18,6)) AS running_s,
+       CAST(CAST(sum(CASE WHEN wait > 0 THEN us ELSE -us END) AS DECIMAL(24,6)) / 1000000 AS DECIMAL(18,6)) AS idle_s,
+       count_if(wait > 0 AND day = a // 86400000000) AS resumes
+FROM parts GROUP BY warehouse_name, day"""
+
+EXPORT_CASE_FILES_SQL = f"""WITH {_STATEMENTS}, {_daily(AS_OF)}, {_SCORED},
+cases AS (SELECT user_name, role_name, query_date, anomaly_severity FROM scored WHERE anomaly_severity <> 'NORMAL'),
+touched AS (
+  SELECT c.*, a.query_id, a.privilege, unnest(CASE WHEN len(a.direct_objects_accessed) > 0
+    THEN a.direct_objects_accessed ELSE [NULL] END) AS o
+  FROM cases c JOIN access_history a ON a.user_name = c.user_name AND a.role_name IS NOT DISTINCT FROM c.role_name
+    AND CAST(a.start_time AS DATE) = c.query_date),
+objects AS (
+  SELECT user_name, role_name, query_date, privilege, o.objectName AS object_name, query_id,
+         coalesce(bool_or(list_contains(o.columns, 'EMPLOYEE_NAME')), false) AS names_read
+  FROM touched GROUP BY ALL),
+files AS (
+  SELECT user_name, role_name, query_date, privilege, object_name, count(*) AS statements,
+         sum((SELECT any_value(rows_produced) FROM stmts s WHERE s.query_id = o.query_id)) AS rows_produced,
+         bool_or(names_read) AS names_read FROM objects o GROUP BY ALL)
+SELECT c.user_name, c.role_name, c.query_date, c.anomaly_severity, f.privilege, f.object_name,
+       coalesce(f.statements, 0) AS statements, f.rows_produced, coalesce(f.names_read, false) AS names_read
+FROM cases c LEFT JOIN files f ON f.user_name = c.user_name AND f.role_name IS NOT DISTINCT FROM c.role_name
+  AND f.query_date = c.query_date"""

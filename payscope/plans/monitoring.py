@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.config import DEFAULT_AS_OF, UTC
-from payscope.operators import alerts, models, monitoring, usage
+from payscope.operators import alerts, cases, models, monitoring, uptime, usage
 from payscope.sources.tables import (scan_access_history, scan_credit_monitors,
                                      scan_query_history, scan_role_grants, scan_role_limits)
 
@@ -68,6 +68,11 @@ def pii_access_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.pii_access_daily(scan_access_history(spark, root))
 
 
+def pii_read_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert that polls of the read spikes raise over the whole access log."""
+    return alerts.pii_read_alerts(scan_access_history(spark, root))
+
+
 def pii_access_spikes_job(spark: SparkSession, root: str) -> DataFrame:
     """Each user's daily employee-name reads scored against their own history."""
     return monitoring.pii_access_spikes(scan_access_history(spark, root))
@@ -138,3 +143,13 @@ def credit_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Month-end credit forecast per warehouse and for the account, with budget warnings."""
     return models.credit_forecast(scan_query_history(spark, root),
                                   scan_credit_monitors(spark, root))
+
+
+def warehouse_uptime_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long each warehouse ran and idled per day, and how often it started."""
+    return uptime.warehouse_uptime(scan_query_history(spark, root))
+
+
+def export_case_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Objects, rows and name reads behind each anomalous export day."""
+    return cases.export_case_files(scan_query_history(spark, root), scan_access_history(spark, root), DEFAULT_AS_OF)

@@ -8,8 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
-from payscope.operators.alerts import export_alert_table
+from payscope.operators.alerts import export_alert_table, pii_read_alerts
+from payscope.operators.monitoring import PII_COLUMN, PII_OBJECT, pii_access_spikes
+from payscope.schemas import ACCESS_HISTORY_SCHEMA
 from payscope.sources.tables import scan_query_history
+from payscope.streaming import log_streams as ls
 
 
 def brute_force_alerts(root: str) -> dict:
@@ -68,3 +71,35 @@ def test_alert_table_matches_poll_by_poll_replay(spark, sf001):
         assert g_at == at and g_x == x
         assert (g_z is None and z is None) or abs(g_z - z) < 1e-9 * max(1.0, abs(z))
     assert len(want) > 0
+
+
+def test_read_alerts_match_a_replay_of_every_poll(spark, tmp_path):
+    # Made-up reads: steady days, one spike that grows, and records that arrive late.
+    first = dt.datetime(2026, 10, 1, 9, 0)
+    times = [first + dt.timedelta(days=d, minutes=m) for d in range(12) for m in range(2 + 5 * d % 4)] \
+        + [first + dt.timedelta(days=12, minutes=7 * m) for m in range(14)]
+    rows = [(f"{user}{i}", user, None, "", t, [(PII_OBJECT, [PII_COLUMN])], "SELECT")
+            for user in ("ann", "bob") for i, t in enumerate(times if user == "ann" else times[::2])]
+    want = {}
+    poll, last = first, max(times)
+    while poll <= last:
+        poll += dt.timedelta(minutes=15)
+        if not any(poll - dt.timedelta(minutes=15) <= r[4] < poll for r in rows):
+            continue
+        seen = spark.createDataFrame([r for r in rows if r[4] < poll], ACCESS_HISTORY_SCHEMA)
+        for r in pii_access_spikes(seen).where("severity <> 'NORMAL'").collect():
+            want.setdefault((r.user_name, r.access_date, r.severity), (poll, r.reads, round(r.z_score, 9)))
+
+    def table(df):
+        return {(r.user_name, r.access_date, r.severity): (r.first_alert_at, r.reads, round(r.z_score, 9))
+                for r in df.collect()}
+
+    assert want and {k[2] for k in want} == {"WARNING", "CRITICAL"}
+    assert table(pii_read_alerts(spark.createDataFrame(rows, ACCESS_HISTORY_SCHEMA))) == want
+    source, alerts, checkpoint = (str(tmp_path / n) for n in ("in", "alerts", "checkpoint"))
+    for part in (rows[3::4] + rows[0::4], rows[1::4], rows[2::4]):
+        spark.createDataFrame(part, ACCESS_HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = ls.pii_read_alert_stream(spark, source, alerts, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+    assert table(ls.read_pii_alert_table(spark, alerts)) == want

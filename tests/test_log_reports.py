@@ -27,6 +27,8 @@ CASES = [
     (pm.queue_pressure_hourly_job, ref.QUEUE_PRESSURE_HOURLY_SQL),
     (pm.unentitled_access_job, ref.UNENTITLED_ACCESS_SQL),
     (pm.stage_creation_attempts_job, ref.STAGE_CREATION_ATTEMPTS_SQL),
+    (pm.warehouse_uptime_job, ref.WAREHOUSE_UPTIME_SQL),
+    (pm.export_case_files_job, ref.EXPORT_CASE_FILES_SQL),
 ]
 
 
