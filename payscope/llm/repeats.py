@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,11 @@ ANCHOR = 24
 #: Distinct surroundings of one anchor that are sorted in one task.
 SORTED_TOGETHER = 20_000
 #: Anchors that a task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 400_000
+#: Bytes of text whose anchors are compared in one task, about.
+TEXT_TOGETHER = 8_000_000
+#: Bytes of surroundings that are sorted in one task, about; an anchor has at most as many as are sorted together.
+SORTED_BYTES = 4_000_000
 PLACE = np.uint64((1 << 24) - 1)
 CODE = np.uint64((1 << 48) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -231,14 +236,14 @@ def first_documents(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
                          "start": window[edge], "end": window[last], "found": first[edge]})
 
 
-AROUND = "doc_id long, code long, key long, at long, anchor int, windows int, around binary"
+PLACES = "doc_id long, code long, key binary, at long, anchor int, windows int"
 
 
-def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The bytes around every shared anchor: all windows that the anchor stands for."""
+def anchor_places(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Where every shared anchor and the windows it stands for lie, with a 128-bit hash of these bytes."""
     codes = shared.groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[list] = [[] for _ in range(6)]
             for doc, data, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
@@ -246,7 +251,8 @@ def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 code, place, first, last = anchors(text)
                 pick = np.flatnonzero(np.isin(code, own.values.to_numpy()))
                 for c, p, a, b in zip(*(v[pick].tolist() for v in (code, place, first, last)), strict=True):
-                    for row, value in zip(rows, (doc, c, a, p - a, b - a + 1, text[a:b + LENGTH]), strict=True):
+                    key = xxhash.xxh3_128_digest(text[a:b + LENGTH] + bytes([p - a]))
+                    for row, value in zip(rows, (doc, c, key, a, p - a, b - a + 1), strict=True):
                         row.append(value)
                 if len(rows[0]) > 20_000:
                     yield made(rows)
@@ -255,40 +261,48 @@ def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
 
     def made(rows: list[list]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows, (
-            pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
-            names=["doc_id", "code", "at", "anchor", "windows", "around"])
+            pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
+            names=["doc_id", "code", "key", "at", "anchor", "windows"])
 
-    return docs.select("doc_id", text_bytes().alias("text")).join(codes, "doc_id") \
-        .mapInArrow(cut, AROUND.replace("key long, ", "")) \
-        .withColumn("key", F.xxhash64("around", "anchor", "windows"))
+    return docs.select("doc_id", text_bytes().alias("text")).join(codes, "doc_id").mapInArrow(find, PLACES)
 
 
-def repeated_runs(around: DataFrame, buckets: int, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
+def repeated_runs(docs: DataFrame, places: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """Per document, the runs of windows that an earlier document has too."""
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        several = rows["code"].duplicated(keep=False)
-        alone = rows[~several]  # the same bytes wherever the anchor occurs
-        return pd.concat([first_documents(rows[several]), pd.DataFrame({
-            "code": alone["code"], "key": alone["key"], "start": 0, "end": alone["windows"] - 1,
-            "found": alone["first"]})])
-
-    distinct = around.groupBy("code", "key").agg(
-        F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("anchor", "windows", "around")])
-    distinct = stored(distinct, "surroundings")
-    many = stored(distinct.groupBy("code").count().where(F.col("count") > sorted_together).select("code"),
-                  "frequent-anchors")
-    sorted_ = distinct.join(many, "code", "left_anti") \
-        .groupBy(F.pmod(F.xxhash64("code"), F.lit(buckets)).alias("bucket")) \
-        .applyInPandas(sort, "code long, key long, start int, end int, found long")
+        rows = rows.sort_values("code", kind="stable")
+        size = np.cumsum(rows["around"].map(len).to_numpy(np.int64))
+        # All surroundings of an anchor are sorted together, and anchors with little of their own in turn.
+        part = pd.Series(size // SORTED_BYTES, rows.index).groupby(rows["code"]).transform("min")
+        return pd.concat([first_documents(own) for _, own in rows.groupby(part)])
+
+    distinct = stored(places.groupBy("code", "key").agg(
+        F.min_by(F.struct("doc_id", "at", "anchor", "windows"), F.struct("doc_id", "at")).alias("p"))
+        .select("code", "key", "p.*"), "surroundings")
+    counts = stored(distinct.groupBy("code").count().where("count > 1"), "anchors-with-several")
+    # An anchor with the same bytes around it everywhere: the first document has them all.
+    alone = distinct.join(counts, "code", "left_anti").select(
+        "code", "key", F.lit(0).alias("start"), (F.col("windows") - 1).alias("end"), F.col("doc_id").alias("found"))
+    wanted = distinct.join(counts, "code").groupBy("doc_id").agg(F.collect_list(
+        F.struct("code", "key", "at", "anchor", "windows", "count")).alias("places"))
+    around = docs.select("doc_id", text_bytes().alias("text")).join(wanted, "doc_id") \
+        .select("doc_id", "text", F.explode("places").alias("p")).select(
+            F.col("doc_id").alias("first"), "p.code", "p.key", "p.anchor", "p.windows", "p.count",
+            F.expr(f"substring(text, cast(p.at + 1 AS INT), p.windows - 1 + {LENGTH})").alias("around"))
+    around = stored(around, "around-anchors")
+    size = around.agg(F.sum(F.length("around"))).first()[0] or 0
+    sorted_ = around.where(F.col("count") <= sorted_together).drop("count") \
+        .groupBy(F.pmod(F.xxhash64("code"), F.lit(size // SORTED_BYTES + 1)).alias("bucket")) \
+        .applyInPandas(sort, "code long, key binary, start int, end int, found long")
     # An anchor with too many surroundings for one task: its windows are compared as rows.
-    windows = distinct.join(many, "code").select("code", "key", "first", "around", F.explode(
+    windows = around.where(F.col("count") > sorted_together).select("code", "key", "first", "around", F.explode(
         F.sequence(F.lit(0), F.col("windows") - 1)).alias("start")) \
         .withColumn("window", F.expr(f"substring(around, start + 1, {LENGTH})"))
     firsts = windows.groupBy("code", "window").agg(F.min("first").alias("found"))
     single = windows.join(firsts, ["code", "window"]).select(
         "code", "key", "start", F.col("start").alias("end"), "found")
-    runs = sorted_.unionByName(single)
-    return around.select("doc_id", "code", "key", "at").join(runs, ["code", "key"]) \
+    runs = stored(alone.unionByName(sorted_).unionByName(single), "window-runs")
+    return places.select("doc_id", "code", "key", "at").join(runs, ["code", "key"]) \
         .where("found < doc_id").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
             (F.col("at") + F.col("start")).alias("start"),
             (F.col("at") + F.col("end") + LENGTH).alias("end")))).alias("runs"))
@@ -304,18 +318,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     under 50 bytes. Ids must be unique integers; rows without one are kept
     whole. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     source = docs.select("doc_id", "text")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Whole copies are removed entirely, and what they hold is found in the first of them.
     whole = source.where("doc_id is not null and octet_length(text) >= 50") \
         .select("doc_id", F.md5(text_bytes()).alias("__key"))
     first = whole.groupBy("__key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stored(whole.join(first, "__key").where("first < doc_id").select("doc_id").sort("doc_id"), "copies")
     others = source.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    shared = stored(shared_anchors(others, buckets), "shared-anchors")
-    around = stored(surroundings(others, shared), "around-anchors")
-    runs = repeated_runs(around, buckets).unionByName(copies.select("doc_id", F.array(F.struct(
+    shared = stored(shared_anchors(others, size // TEXT_TOGETHER + 1), "shared-anchors")
+    places = stored(anchor_places(others, shared), "anchor-places")
+    runs = repeated_runs(others, places).unionByName(copies.select("doc_id", F.array(F.struct(
         F.lit(0).cast("long").alias("start"), F.lit(2 ** 62).alias("end"))).alias("runs")))
     runs = stored(runs, "repeated-runs")
     # Texts without repeats need not be moved, as long as the list of the others can be broadcast.
