@@ -37,6 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hand_over_little(spark: SparkSession) -> None:
+    """Let the session pass rows to Python workers in batches of a few megabytes.
+
+    Texts are much longer than the values that Spark's default batch of 10,000
+    rows is meant for, and each task holds its batch several times.
+    """
+    for key, value in (("maxRecordsPerBatch", "2000"), ("maxBytesPerBatch", "8m")):
+        spark.conf.set(f"spark.sql.execution.arrow.{key}", value)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared folder and read it back.
 
@@ -46,6 +56,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    hand_over_little(spark)
     df.write.parquet(path)
     # Executors delete the rows that were moved for a finished job once the driver forgets the job.
     spark.sparkContext._jvm.System.gc()
@@ -65,6 +76,7 @@ def text_columns(df: DataFrame, keep: Sequence[str], fields: str,
     texts (UTF-8 bytes, null as empty) to one sequence of values per field, so
     a task can keep a cache. Other columns of ``df`` are ignored.
     """
+    hand_over_little(df.sparkSession)
     added = StructType.fromDDL(fields)
     source = df.select(*keep, text_bytes().alias("__text"))
     schema = StructType([f for f in source.schema.fields if f.name != "__text"] + added.fields)

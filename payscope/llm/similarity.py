@@ -254,6 +254,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     points = stored(text_columns(docs, ["doc_id"], (
         "n_shingles long, key1 long, key2 long, rare array<long>, common array<long>"), make), "points")
+    told.destroy()
     some = points.where("n_shingles > 0 and doc_id is not null")
     equal = some.groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")) \
         .where("n > 1")
