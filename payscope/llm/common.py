@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ ALNUM_LOWER = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOW
 #: Texts handed to a worker function at once.
 TEXTS_PER_CALL = 256
 
+#: The folders that ``stored`` made in this run, by the table read back from each.
+folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -60,7 +64,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     # Executors delete the rows that were moved for a finished job once the driver forgets the job.
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    folders[back] = path
+    return back
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what ``stored`` wrote for ``tables``; nothing that is still to be computed may read them."""
+    for df in tables:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folders.pop(df))
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_bytes(column: str = "text") -> Column:

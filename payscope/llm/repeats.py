@@ -1,11 +1,12 @@
 """Long passages that repeat between documents, kept only where they occur first.
 
 Every window of ``length`` bytes is assigned to one anchor, the byte string
-with the smallest hash inside it, so equal windows have equal anchors. Only
-anchors found in two documents or more are looked at further: the bytes around
-them are sorted as suffixes. Two suffixes are compared by hashes of their
-prefixes, with a binary search for their common extension, and equal ones are
-verified byte by byte.
+with the smallest hash inside it, so equal windows have equal anchors. Where an
+anchor has the same bytes around it in an earlier document, its windows are
+known to repeat. Anchors with several surroundings are looked at further: the
+bytes around them are sorted as suffixes. Two suffixes are compared by hashes
+of their prefixes, with a binary search for their common extension, and equal
+ones are verified byte by byte.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.common import stored, text_bytes
+from payscope.llm.common import discard, stored, text_bytes, text_columns
 
 LENGTH = 50
 #: Bytes of an anchor, at least 24. Longer ones are shared by chance less often but lie closer.
@@ -36,17 +37,21 @@ SORTED_BYTES = 4_000_000
 PLACE = np.uint64((1 << 24) - 1)
 CODE = np.uint64((1 << 48) - 1)
 BASE = 0x9E3779B97F4A7C15
+#: What is known of an anchor's place and how many bytes of it are moved. ``key`` is a hash of the bytes around it.
+PLACE_BYTES = {"code": 6, "key": 8, "doc": 8, "at": 4, "anchor": 1, "windows": 1}
+RUN_BYTES = {"doc": 8, "start": 4, "end": 4}
+Columns = dict[str, np.ndarray]
 
 
 def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Codes and places of a text's anchors, and the first and last window that each stands for."""
+    """A text's anchors: codes, places, the first and last window that each stands for, and a hash of those bytes."""
     n = len(text) - ANCHOR + 1
     if len(text) < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     if len(text) > int(PLACE):  # places are packed in 24 bits: take long texts in overlapping parts
         step = int(PLACE) - length
         parts = [(at, anchors(text[at:at + step + length - 1], length)) for at in range(0, len(text), step)]
-        return tuple(np.concatenate([p[i] + (at if i else 0) for at, p in parts]) for i in range(4))
+        return tuple(np.concatenate([p[i] + (at if i in (1, 2, 3) else 0) for at, p in parts]) for i in range(5))
     eights = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,)).astype(np.uint64)
     code = eights[:n] * np.uint64(BASE)
     for at, factor in ((8, 0xD6E8FEB86659FD93), (16, 0xA0761D6478BD642F), (ANCHOR - 8, 0xE7037ED1A0B428DB)):
@@ -64,66 +69,120 @@ def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     at = (least & PLACE).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.append(first[1:], len(at)) - 1
-    return ((code[at[first]] >> np.uint64(16)) & CODE).astype(np.int64), at[first], first, last
-
-
-def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id`` and ``code`` of all anchors that occur in at least two documents.
-
-    Codes travel packed, a row for each task and range of codes, so there are
-    few rows however many anchors there are.
+    place = at[first]
+    end = last + length - ANCHOR
+    key = ((place - first) * length + last - first).astype(np.uint64)
+    for part in (first, *(np.minimum(first + step, end) for step in range(ANCHOR, 2 * (length - ANCHOR), ANCHOR)), end):
+        key = (key ^ (key >> np.uint64(31)) ^ code[part]) * np.uint64(0xD6E8FEB86659FD93)
+    return ((code[place] >> np.uint64(16)) & CODE).astype(np.int64), place, first, last, key.view(np.int64)
+
+
+def packed(columns: Columns, sizes: dict[str, int]) -> bytes:
+    """The low bytes of all columns, equal places together so that they compress well."""
+    return b"".join(columns[name].view(np.uint8).reshape(-1, columns[name].itemsize)[:, :size].T.tobytes()
+                    for name, size in sizes.items())
+
+
+def unpacked(rows: pd.Series, sizes: dict[str, int]) -> Columns:
+    """The columns of several packed rows, one after another."""
+    width = sum(sizes.values())
+    ends = np.cumsum([0, *(len(row) // width for row in rows)])
+    columns = {name: np.zeros((ends[-1], 8), np.uint8) for name in sizes}
+    for row, start, end in zip(rows, ends[:-1], ends[1:], strict=True):
+        data, at = np.frombuffer(row, np.uint8).reshape(width, -1) if end > start else np.zeros((width, 0)), 0
+        for name, size in sizes.items():
+            columns[name][start:end, :size] = data[at:at + size].T
+            at += size
+    return {name: column.view("<i8").ravel() for name, column in columns.items()}
+
+
+def picked(columns: Columns, which: np.ndarray) -> Columns:
+    return {name: column[which] for name, column in columns.items()}
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it in any column; the first row does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return new
+
+
+def known_repeats(places: Columns) -> tuple[Columns, Columns]:
+    """Runs of bytes whose surroundings an earlier document has too, and all other places, by code and key."""
+    places = picked(places, np.lexsort((places["doc"], places["key"], places["code"])))
+    new = changes(places["code"], places["key"])
+    later = places["doc"] > places["doc"][new][np.cumsum(new) - 1]
+    found = picked(places, later)
+    found = picked(found, np.lexsort((found["at"], found["doc"])))
+    end = found["at"] + found["windows"] - 1 + LENGTH
+    new = changes(found["doc"])
+    new[1:] |= found["at"][1:] > end[:-1]
+    first = np.flatnonzero(new)
+    runs = {"doc": found["doc"][first], "start": found["at"][first], "end": end[np.append(first[1:], len(end))[
+        :len(first)] - 1]}
+    return runs, picked(places, ~later)
+
+
+def settled_anchors(docs: DataFrame, buckets: int) -> DataFrame:
+    """Runs that an earlier document is known to have, and anchors with several surroundings.
+
+    A run has ``doc_id, start, end``. An anchor has ``doc_id``, the first
+    document with these bytes around it, ``code``, how many surroundings
+    (``several``) the code has, the places ``ats`` where they begin, and where
+    in them the ``anchor`` stands for how many ``windows``.
+
+    Anchors travel packed, a row for each range of codes, so there are few
+    rows however many anchors there are. Of equal surroundings that a task
+    meets together only those of the first document travel, so a passage that
+    very many documents share does not pile up where its code is settled.
     """
 
-    def packed(codes: list, ids: list, sizes: list) -> Iterator[pa.RecordBatch]:
-        code = np.concatenate(codes)
-        doc = np.repeat(np.array(ids, np.int64), sizes)
-        bucket = code % buckets
-        order = np.argsort(bucket.astype(np.uint16 if buckets <= 65_536 else np.int64), kind="stable")
-        code, doc, bucket = code[order], doc[order], bucket[order]
-        starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-        rows = [[], [], [], []]
-        for a, b in zip(starts, np.append(starts[1:], len(code)), strict=True):
-            new = np.flatnonzero(np.concatenate([[True], doc[a + 1:b] != doc[a:b - 1]]))
-            own, n = doc[a:b][new], np.diff(np.append(new, b - a))
-            six = code[a:b].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6]
-            for row, value in zip(rows, (int(bucket[a]), six.tobytes(), own.tobytes(),
-                                         n.astype("<u4").tobytes()), strict=True):
-                row.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *map(pa.array, rows[1:])],
-                                         names=["bucket", "codes", "ids", "sizes"])
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, ids, sizes, total = [], [], [], 0
+        parts, total = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = np.unique(anchors(text.as_py())[0])
-                if len(own):
-                    codes.append(own)
-                    ids.append(doc)
-                    sizes.append(len(own))
-                    total += len(own)
+                code, place, first, last, key = anchors(text.as_py())
+                parts.append({"code": code, "key": key, "doc": np.full(len(code), doc, np.int64), "at": first,
+                              "anchor": place - first, "windows": last - first + 1})
+                total += len(code)
                 if total > GATHERED:
-                    yield from packed(codes, ids, sizes)
-                    codes, ids, sizes, total = [], [], [], 0
+                    yield dealt(parts)
+                    parts, total = [], 0
         if total:
-            yield from packed(codes, ids, sizes)
-
-    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        six = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, 6)
-        code = np.zeros((len(six), 8), np.uint8)
-        code[:, :6] = six
-        code = code.view("<i8").ravel()
-        doc = np.repeat(np.frombuffer(b"".join(rows["ids"]), np.int64),
-                        np.frombuffer(b"".join(rows["sizes"]), "<u4"))
-        order = np.argsort(code)
-        code, doc = code[order], doc[order]
-        same = code[1:] == code[:-1]  # a document has each code once
-        keep = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        return pd.DataFrame({"doc_id": doc[keep], "code": code[keep]})
+            yield dealt(parts)
+
+    def dealt(parts: list[Columns]) -> pa.RecordBatch:
+        runs, places = known_repeats({name: np.concatenate([p[name] for p in parts]) for name in PLACE_BYTES})
+        bucket = places["code"] % buckets
+        order = np.argsort(bucket, kind="stable")
+        places, bucket = picked(places, order), bucket[order]
+        starts = np.flatnonzero(changes(bucket))
+        rows = [(int(bucket[a]), packed(picked(places, slice(a, b)), PLACE_BYTES), b"")
+                for a, b in zip(starts, np.append(starts[1:], len(bucket)), strict=True)]
+        if len(runs["doc"]):
+            rows.append((int(runs["doc"][0] % buckets), b"", packed(runs, RUN_BYTES)))
+        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(
+            zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
+            names=["bucket", "places", "runs"])
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        runs, places = known_repeats(unpacked(rows["places"], PLACE_BYTES))
+        runs = pd.concat([pd.DataFrame(runs), pd.DataFrame(unpacked(rows["runs"], RUN_BYTES))])
+        new = changes(places["code"], places["key"])
+        code = np.cumsum(changes(places["code"])) - 1
+        several = np.bincount(code[new], minlength=1)[code]
+        several, new, places = several[several > 1], new[several > 1], picked(places, several > 1)
+        first = np.flatnonzero(new)
+        own = picked(places, first)
+        return pd.concat([runs.rename(columns={"doc": "doc_id"}).assign(ats=None), pd.DataFrame({
+            "doc_id": own["doc"], "code": own["code"], "several": several[first],
+            "ats": pd.Series(np.split(places["at"], first[1:]) if len(first) else [], dtype=object),
+            "anchor": own["anchor"], "windows": own["windows"]})]).astype(
+                dict.fromkeys(("start", "end", "code", "several", "anchor", "windows"), "Int64"))
 
     return docs.select("doc_id", text_bytes().alias("text")) \
-        .mapInArrow(gather, "bucket int, codes binary, ids binary, sizes binary") \
-        .groupBy("bucket").applyInPandas(repeated, "doc_id long, code long")
+        .mapInArrow(gather, "bucket int, places binary, runs binary").groupBy("bucket").applyInPandas(settle, (
+            "doc_id long, start long, end long, code long, several long, ats array<long>, anchor long, windows long"))
 
 
 class HashedText:
@@ -195,10 +254,10 @@ def sort_suffixes(text: HashedText, suffixes: np.ndarray, groups: np.ndarray, mo
     return suffixes
 
 
-def first_documents(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
-    """For each surrounding of an anchor: runs of its windows with the first document that has them.
+def earlier_runs(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
+    """For each surrounding of an anchor: the runs of its windows that an earlier document has.
 
-    ``rows`` has ``code, key, first, anchor, windows, around``: the bytes
+    ``rows`` has ``doc_id, code, ats, anchor, windows, around``: the bytes
     ``around`` an anchor, how many windows start there, where the anchor
     stands, and the first document with exactly these bytes.
     """
@@ -225,87 +284,72 @@ def first_documents(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
         same[part] = (text.bytes[start[part][:, None] + np.arange(length)]
                       == text.bytes[start[part - 1][:, None] + np.arange(length)]).all(axis=1)
     classes = np.flatnonzero(~same)
-    docs = rows["first"].to_numpy(np.int64)[row]
+    docs = rows["doc_id"].to_numpy(np.int64)[row]
     least = np.minimum.reduceat(docs[owner[start]], classes) if len(classes) else docs
     first = np.empty(len(row), np.int64)
     first[owner[start]] = np.repeat(least, np.diff(np.append(classes, len(start))))
-    edge = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (first[1:] != first[:-1])])) \
-        if len(row) else np.zeros(0, int)
+    earlier = first < docs
+    edge = np.flatnonzero(changes(row, earlier))
     last = np.append(edge[1:], len(row))[:len(edge)] - 1
-    return pd.DataFrame({"code": rows["code"].to_numpy()[row[edge]], "key": rows["key"].to_numpy()[row[edge]],
-                         "start": window[edge], "end": window[last], "found": first[edge]})
+    edge, last = edge[earlier[edge]], last[earlier[edge]]
+    return pd.DataFrame({"doc_id": docs[edge], "ats": rows["ats"].to_numpy()[row[edge]],
+                         "start": window[edge], "end": window[last]})
 
 
-PLACES = "doc_id long, code long, key binary, at long, anchor int, windows int"
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, each compressed by itself: moved texts then take a third less than in blocks."""
+    def make():
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return lambda texts: [list(map(pack, texts))]
 
+    return text_columns(docs, ["doc_id"], "text binary", make)
 
-def anchor_places(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Where every shared anchor and the windows it stands for lie, with a 128-bit hash of these bytes."""
-    codes = shared.groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[list] = [[] for _ in range(6)]
-            for doc, data, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                text = data.as_py()
-                code, place, first, last = anchors(text)
-                pick = np.flatnonzero(np.isin(code, own.values.to_numpy()))
-                for c, p, a, b in zip(*(v[pick].tolist() for v in (code, place, first, last)), strict=True):
-                    key = xxhash.xxh3_128_digest(text[a:b + LENGTH] + bytes([p - a]))
-                    for row, value in zip(rows, (doc, c, key, a, p - a, b - a + 1), strict=True):
-                        row.append(value)
-                if len(rows[0]) > 20_000:
-                    yield made(rows)
-                    rows = [[] for _ in range(6)]
-            yield made(rows)
-
-    def made(rows: list[list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows, (
-            pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
-            names=["doc_id", "code", "key", "at", "anchor", "windows"])
-
-    return docs.select("doc_id", text_bytes().alias("text")).join(codes, "doc_id").mapInArrow(find, PLACES)
-
-
-def repeated_runs(docs: DataFrame, places: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
-    """Per document, the runs of windows that an earlier document has too."""
+def sorted_runs(docs: DataFrame, places: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
+    """``doc_id, start, end`` of what earlier documents have around anchors with several surroundings."""
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("code", kind="stable")
         size = np.cumsum(rows["around"].map(len).to_numpy(np.int64))
         # All surroundings of an anchor are sorted together, and anchors with little of their own in turn.
         part = pd.Series(size // SORTED_BYTES, rows.index).groupby(rows["code"]).transform("min")
-        return pd.concat([first_documents(own) for _, own in rows.groupby(part)])
-
-    distinct = stored(places.groupBy("code", "key").agg(
-        F.min_by(F.struct("doc_id", "at", "anchor", "windows"), F.struct("doc_id", "at")).alias("p"))
-        .select("code", "key", "p.*"), "surroundings")
-    counts = stored(distinct.groupBy("code").count().where("count > 1"), "anchors-with-several")
-    # An anchor with the same bytes around it everywhere: the first document has them all.
-    alone = distinct.join(counts, "code", "left_anti").select(
-        "code", "key", F.lit(0).alias("start"), (F.col("windows") - 1).alias("end"), F.col("doc_id").alias("found"))
-    wanted = distinct.join(counts, "code").groupBy("doc_id").agg(F.collect_list(
-        F.struct("code", "key", "at", "anchor", "windows", "count")).alias("places"))
-    around = docs.select("doc_id", text_bytes().alias("text")).join(wanted, "doc_id") \
-        .select("doc_id", "text", F.explode("places").alias("p")).select(
-            F.col("doc_id").alias("first"), "p.code", "p.key", "p.anchor", "p.windows", "p.count",
-            F.expr(f"substring(text, cast(p.at + 1 AS INT), p.windows - 1 + {LENGTH})").alias("around"))
-    around = stored(around, "around-anchors")
+        return pd.concat([earlier_runs(own) for _, own in rows.groupby(part)])
+
+    # The list of ids alone is small enough to be broadcast more often, which spares moving other texts.
+    ids = stored(places.select("doc_id").distinct().sort("doc_id"), "anchored-ids")
+    wanted = places.groupBy("doc_id").agg(F.collect_list(
+        F.struct("code", "several", "ats", "anchor", "windows")).alias("places"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            every, rows = batch.column(2), batch.column(2).flatten()
+            row = np.repeat(np.arange(batch.num_rows), every.value_lengths().to_numpy())
+            columns = [rows.field(name) for name in ("code", "several", "ats", "anchor", "windows")]
+            texts = list(map(unpack, batch.column(1).to_pylist()))
+            around = [texts[i][at[0]:at[0] + n - 1 + LENGTH] for i, at, n in zip(
+                row.tolist(), columns[2].to_pylist(), columns[4].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns, pa.array(
+                around, pa.binary())], names=["doc_id", "code", "several", "ats", "anchor", "windows", "around"])
+
+    around = stored(compressed(docs.join(ids, "doc_id", "left_semi")).join(wanted, "doc_id").mapInArrow(cut_out, (
+        "doc_id long, code long, several long, ats array<long>, anchor long, windows long, around binary")),
+        "around-anchors")
     size = around.agg(F.sum(F.length("around"))).first()[0] or 0
-    sorted_ = around.where(F.col("count") <= sorted_together).drop("count") \
+    together = around.where(F.col("several") <= sorted_together).drop("several") \
         .groupBy(F.pmod(F.xxhash64("code"), F.lit(size // SORTED_BYTES + 1)).alias("bucket")) \
-        .applyInPandas(sort, "code long, key binary, start int, end int, found long")
+        .applyInPandas(sort, "doc_id long, ats array<long>, start long, end long")
     # An anchor with too many surroundings for one task: its windows are compared as rows.
-    windows = around.where(F.col("count") > sorted_together).select("code", "key", "first", "around", F.explode(
-        F.sequence(F.lit(0), F.col("windows") - 1)).alias("start")) \
-        .withColumn("window", F.expr(f"substring(around, start + 1, {LENGTH})"))
-    firsts = windows.groupBy("code", "window").agg(F.min("first").alias("found"))
-    single = windows.join(firsts, ["code", "window"]).select(
-        "code", "key", "start", F.col("start").alias("end"), "found")
-    runs = stored(alone.unionByName(sorted_).unionByName(single), "window-runs")
-    return places.select("doc_id", "code", "key", "at").join(runs, ["code", "key"]) \
-        .where("found < doc_id").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-            (F.col("at") + F.col("start")).alias("start"),
-            (F.col("at") + F.col("end") + LENGTH).alias("end")))).alias("runs"))
+    windows = around.where(F.col("several") > sorted_together).select("doc_id", "code", "ats", "around", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)).alias("start")) \
+        .withColumn("window", F.expr(f"substring(around, cast(start + 1 AS INT), {LENGTH})"))
+    firsts = windows.groupBy("code", "window").agg(F.min("doc_id").alias("found"))
+    single = windows.join(firsts, ["code", "window"]).where("found < doc_id").select(
+        "doc_id", "ats", "start", F.col("start").alias("end"))
+    runs = stored(together.unionByName(single).select("doc_id", "start", "end", F.explode("ats").alias("at")).select(
+        "doc_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end") + LENGTH).alias("end")),
+        "sorted-runs")
+    discard(around, ids)
+    return runs
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -326,21 +370,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first = whole.groupBy("__key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stored(whole.join(first, "__key").where("first < doc_id").select("doc_id").sort("doc_id"), "copies")
     others = source.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    shared = stored(shared_anchors(others, size // TEXT_TOGETHER + 1), "shared-anchors")
-    places = stored(anchor_places(others, shared), "anchor-places")
-    runs = repeated_runs(others, places).unionByName(copies.select("doc_id", F.array(F.struct(
-        F.lit(0).cast("long").alias("start"), F.lit(2 ** 62).alias("end"))).alias("runs")))
-    runs = stored(runs, "repeated-runs")
+    settled = stored(settled_anchors(others, size // TEXT_TOGETHER + 1), "settled-anchors")
+    found = sorted_runs(others, settled.where("code is not null").drop("start", "end"))
+    runs = stored(settled.where("code is null").select("doc_id", "start", "end").unionByName(found)
+                  .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs")),
+                  "repeated-runs")
+    discard(settled, found)
     # Texts without repeats need not be moved, as long as the list of the others can be broadcast.
     ids = stored(runs.select("doc_id").sort("doc_id"), "repeating-ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 made = []
                 for data, found in zip(part.column(1), part.column(2).to_pylist(), strict=True):
                     text, kept, end, spans = data.as_py(), [], 0, 0
+                    text = text if found is None else unpack(text)
                     for run in found or ():
                         if run["start"] > end or not spans:
                             kept.append(text[end:run["start"]])
@@ -353,8 +400,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     strict=True)]], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = source.select("doc_id", text_bytes().alias("text"))
     none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
-    return texts.join(ids, "doc_id", "left_semi").join(runs, "doc_id").unionByName(
-        texts.join(ids, "doc_id", "left_anti").select("*", none)).mapInArrow(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    rest = source.join(copies, "doc_id", "left_anti")
+    texts = compressed(source.join(ids, "doc_id", "left_semi")).join(runs, "doc_id").unionByName(
+        rest.join(ids, "doc_id", "left_anti").select("doc_id", text_bytes().alias("text"), none))
+    size = F.octet_length("text").cast("long")
+    return texts.mapInArrow(
+        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").unionByName(
+        source.join(copies, "doc_id", "left_semi").select(
+            "doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+            F.sha2(F.lit(""), 256).alias("kept_sha256"), F.lit("").cast("binary").alias("kept")))

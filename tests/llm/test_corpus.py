@@ -88,7 +88,7 @@ def test_count_tree_keeps_every_link():
 
 @pytest.mark.parametrize("together", [20_000, 2])
 def test_repeats_match_every_window(docs, none, monkeypatch, together):
-    monkeypatch.setattr(repeats.repeated_runs, "__defaults__", (together,))
+    monkeypatch.setattr(repeats.sorted_runs, "__defaults__", (together,))
     seen, expected = set(), {}
     for doc, text in sorted(texts_of(docs).items()):
         data = text.encode()
