@@ -8,9 +8,12 @@ the next rarest words, shifted by their distance, then narrow the list down.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ SEGMENT_WORDS = 1_000_000
 #: Test items searched for at once; a larger benchmark is searched in blocks.
 BLOCK_ITEMS = 20_000
 
-SEGMENT = ("n_words array<long>, starts array<long>, terms array<int>, ends array<long>, "
+SEGMENT = ("segment long, n_words array<long>, starts array<long>, terms array<int>, ends array<long>, "
            "places array<int>")
 
 
@@ -36,10 +39,21 @@ def item_windows(items: list[tuple[str, str]], width: int) -> dict[tuple[bytes,
     return found
 
 
+def benchmark_terms(benchmark: DataFrame) -> list[bytes]:
+    """All distinct words of the benchmark, sorted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {w for text in batch.column(0).to_pylist() for w in to_words(text)}
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())], names=["word"])
+
+    return sorted(bytes(r.word) for r in benchmark.select(text_bytes().alias("text"))
+                  .mapInArrow(run, "word binary").distinct().toLocalIterator())
+
+
 def positional_index(docs: DataFrame, terms: list[bytes], gap: int) -> DataFrame:
     """Postings of ``terms`` in all ``docs``, one row per segment of about a million words.
 
-    ``doc_ids``, ``n_words`` and ``starts`` describe the segment's documents;
+    ``doc_ids``, ``n_words`` and ``starts`` describe the documents of a ``segment``;
     the places of term ``terms[i]`` are ``places[ends[i - 1]:ends[i]]``.
     Documents are ``gap`` places apart, so no passage reaches across two.
     """
@@ -49,6 +63,7 @@ def positional_index(docs: DataFrame, terms: list[bytes], gap: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = {term: i for i, term in enumerate(terms, 1)}
         ids, sizes, starts, parts, at = [], [], [], [], 0
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def segment() -> pa.RecordBatch:
             codes = np.concatenate(parts) if parts else np.zeros(0, np.int32)
@@ -58,10 +73,11 @@ def positional_index(docs: DataFrame, terms: list[bytes], gap: int) -> DataFrame
             found, first = np.unique(codes[order], return_index=True)
             ends = np.append(first[1:], len(order)) if len(found) else first
             values = [ids, sizes, starts, found - 1, ends, places[order]]
+            lists = [pa.array([v], pa.list_(t)) for v, t in zip(values, (
+                doc_type, pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32()), strict=True)]
             return pa.RecordBatch.from_arrays(
-                [pa.array([v], pa.list_(t)) for v, t in zip(values, (
-                    doc_type, pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32()), strict=True)],
-                names=["doc_ids", "n_words", "starts", "terms", "ends", "places"])
+                [lists[0], pa.array([next(numbers)], pa.int64()), *lists[1:]],
+                names=["doc_ids", "segment", "n_words", "starts", "terms", "ends", "places"])
 
         for batch in batches:
             doc_type = batch.schema.field(0).type
@@ -100,25 +116,29 @@ def near_places(lists: list[np.ndarray], offsets: list[int], slop: int = 0) -> n
     return starts
 
 
-def search_index(index: DataFrame, terms: list[bytes], windows: dict[tuple[bytes, ...], set[str]],
+def search_index(index: DataFrame, number: dict[bytes, int], windows: dict[tuple[bytes, ...], set[str]],
                  slop: int) -> DataFrame:
-    """Per document: ``n_words``, the word ``runs`` hit, and the items matched exactly and nearly."""
-    number = {term: i for i, term in enumerate(terms)}
+    """Per document: ``n_words``, the word ``runs`` hit, and the items matched exactly and nearly.
+
+    ``segment`` and ``nth`` tell the documents apart, whatever their ids.
+    ``number`` gives each word's number in the index.
+    """
     passages = [([number[w] for w in words], sorted(items)) for words, items in windows.items()]
-    width = max((len(codes) for codes, _ in passages), default=1)
+    width, n_terms = max((len(codes) for codes, _ in passages), default=1), len(number) + 1
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid = np.array([codes + codes[:1] * (width - len(codes)) for codes, _ in passages],
                         np.int64).reshape(-1, width)
         for batch in batches:
+            segments, batch = batch.column(1), batch.drop_columns(["segment"])
             for row in range(batch.num_rows):
                 doc_ids, sizes, starts, found, ends, places = (
                     batch.column(i)[row].values for i in range(6))
                 starts, found, ends, places = (
                     v.to_numpy(zero_copy_only=False) for v in (starts, found, ends, places))
                 lists = dict(zip(found.tolist(), np.split(places, ends[:-1]), strict=False))
-                present = np.zeros(len(terms) + 1, bool)
+                present = np.zeros(n_terms, bool)
                 present[found] = True
                 n = len(doc_ids)
                 runs, items, near = ([[] for _ in range(n)], [set() for _ in range(n)],
@@ -139,14 +159,14 @@ def search_index(index: DataFrame, terms: list[bytes], windows: dict[tuple[bytes
                         runs[doc].append((first, first + len(codes)))
                         items[doc].update(names)
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids, sizes,
+                    [pa.array([segments[row].as_py()] * n, pa.int64()), pa.array(range(n), pa.int64()), doc_ids, sizes,
                      pa.array([[{"start": a, "end": b} for a, b in sorted(r)] for r in runs],
                               pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                      *[pa.array([sorted(s) for s in v], pa.list_(pa.string())) for v in (items, near)]],
-                    names=["doc_id", "n_words", "runs", "items", "near_items"])
+                    names=["segment", "nth", "doc_id", "n_words", "runs", "items", "near_items"])
 
     return index.mapInArrow(run, (
-        f"doc_id {kind}, n_words long, runs array<struct<start: long, end: long>>, "
+        f"segment long, nth long, doc_id {kind}, n_words long, runs array<struct<start: long, end: long>>, "
         "items array<string>, near_items array<string>"))
 
 
@@ -161,26 +181,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
     within ``slop`` words of their place) and ``contaminated`` (hits are at
     least ``min_percent`` percent of the words). Null and empty texts have no
     words and are clean; without items, all documents are. Repeated document
-    rows give a row each as long as the items fit in one block of
-    ``BLOCK_ITEMS``; beyond it, ids must be unique.
+    rows and null ids give a row each.
+
+    All texts are read once, into one index of the benchmark's words. The
+    items are then searched for in blocks of ``BLOCK_ITEMS``, so the driver
+    holds one block and the vocabulary of the benchmark.
     """
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator()
-    blocks, block = [], []
-    for item, text in rows:
-        block.append((item or "", text))
-        if len(block) == BLOCK_ITEMS:
-            blocks.append(block)
-            block = []
-    found = None
-    for items in [*blocks, block] if block or not blocks else blocks:
-        windows = item_windows(items, width)
-        terms = sorted({w for words in windows for w in words})
-        index = stored(positional_index(docs, terms, width + 2 * slop), "positional-index")
-        part = search_index(index, terms, windows, slop)
-        found = part if found is None else found.unionByName(part)
-    if len(blocks) + bool(block) > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
+    number = {term: i for i, term in enumerate(benchmark_terms(benchmark))}
+    index = stored(positional_index(docs, list(number), width + 2 * slop), "positional-index")
+    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator()
+    parts = []
+    while (block := list(islice(rows, BLOCK_ITEMS))) or not parts:
+        part = search_index(index, number, item_windows(block, width), slop)
+        parts.append(stored(part, "found-passages") if len(block) == BLOCK_ITEMS else part)
+    found = parts[0]
+    if len(parts) > 1:
+        found = reduce(DataFrame.unionByName, parts).groupBy("segment", "nth").agg(
+            F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"),
             *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
               for c in ("items", "near_items")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.llm.common import text_columns
+from payscope.llm.common import stored, text_columns
 from payscope.llm.tokens import encoder
 
 #: Lengths whose sums are taken together before the sums over all such blocks.
@@ -33,12 +33,13 @@ def context_limits(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     each document above it, the difference.
 
     Documents are counted per length before anything else, so later steps
-    see at most one row per distinct length. Suffix sums run in blocks of
+    see at most one row per distinct length. That histogram is stored, so
+    ``lengths`` is computed once. Suffix sums run in blocks of
     lengths and then over the blocks.
     """
     at = F.col("max_tokens")
-    counts = lengths.groupBy(F.coalesce(F.col(column), F.lit(0)).cast("long").alias("max_tokens")) \
-        .agg(F.count("*").alias("n_docs")).withColumn("__block", F.floor(at / BLOCK))
+    counts = stored(lengths.groupBy(F.coalesce(F.col(column), F.lit(0)).cast("long").alias("max_tokens"))
+                    .agg(F.count("*").alias("n_docs")), "length-histogram").withColumn("__block", F.floor(at / BLOCK))
     blocks = counts.groupBy("__block").agg(F.sum("n_docs").alias("__docs"),
                                            F.sum(at * F.col("n_docs")).alias("__tokens"))
     above = Window.orderBy(F.desc("__block")).rowsBetween(Window.unboundedPreceding, -1)

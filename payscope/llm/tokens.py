@@ -1,7 +1,8 @@
 """Token ids of whole texts, encoding each distinct word once per task.
 
 The word-level vocabulary drops white space and never merges across it, so a
-text's ids are the ids of its space-separated words one after another.
+text's ids are the ids of its space-separated words one after another. Texts
+that contain a special token, such as an end mark, are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
+    special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
     known: dict[bytes, bytes] = {}
 
     ends = np.zeros(tokenizer.get_vocab_size() + 1, bool)  # ids that close a word
@@ -59,7 +60,8 @@ def encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        words = [text.translate(ASCII_LOWER).split() for text in texts]
+        lower = [text.translate(ASCII_LOWER) for text in texts]
+        words = [text.split() for text in lower]
         codes = [list(map(known.get, ws)) for ws in words]
         missing = {w for ws, cs in zip(words, codes, strict=True) if None in cs
                    for w, c in zip(ws, cs, strict=True) if c is None}
@@ -74,7 +76,11 @@ def encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
         learn([w for w in new if w not in known])
         for word, (core, marks) in split.items():
             known[word] = known[core] + known[marks]
-        return [b"".join([known[w] if c is None else c for w, c in zip(ws, cs, strict=True)]
-                         if None in cs else cs) for ws, cs in zip(words, codes, strict=True)]
+        ids = [b"".join([known[w] if c is None else c for w, c in zip(ws, cs, strict=True)]
+                        if None in cs else cs) for ws, cs in zip(words, codes, strict=True)]
+        for i, text in enumerate(lower):
+            if any(mark in text for mark in special):
+                ids[i] = np.array(tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
 
     return encode

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from payscope.llm import (
-    contamination, identifiers, lengths, licenses, packing, quality, repeats, similarity, toxicity, warc)
+    contamination, identifiers, lengths, licenses, packing, quality, repeats, similarity, tokens, toxicity, warc)
 from payscope.llm.common import shared_folder
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_words string, code int"
@@ -114,7 +114,9 @@ def test_suffixes_sort_like_bytes():
         assert own == sorted(starts[groups == group].tolist(), key=lambda i: data[i:i + 50])
 
 
-def test_benchmark_passages_match_every_place(spark, docs, none):
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_benchmark_passages_match_every_place(spark, docs, none, monkeypatch, block):
+    monkeypatch.setattr(contamination, "BLOCK_ITEMS", block)
     texts = texts_of(docs)
     items = [(1, texts[0][-80:]), (2, "one"), (10, None), (11, texts[9]), (12, "Nothing of this is anywhere")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -140,6 +142,17 @@ def test_benchmark_passages_match_every_place(spark, docs, none):
     assert not contamination.find_contamination(docs, benchmark.limit(0)).where("contaminated").count()
 
 
+@pytest.mark.parametrize("block", [20_000, 1])
+def test_benchmark_passages_in_repeated_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(contamination, "BLOCK_ITEMS", block)
+    rows = [(1, "red green"), (1, "red green"), (1, "blue"), (None, "green"), (None, None), (None, "red green blue")]
+    found = contamination.find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, "red green"), (None, "blue"), (3, None)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r.n_items) for r in found) == [
+        (0, 0, 0, 0), (0, 1, 0, 0), (0, 3, 3, 2), (1, 1, 1, 1), (1, 2, 2, 1), (1, 2, 2, 1)]
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>é</p>" * 500, "short", None, "", "WARC/1.1\r\n\r\n0\r\n\r\n", "short", "x" * 9000, "short"]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a/{i}\r\nX: y", t, "clash")
@@ -190,6 +203,17 @@ def test_packed_pieces_cover_every_id(docs, none):
     assert packing.pack_documents(none, TOKENIZER).count() == 0
 
 
+@needs_tokenizer
+def test_special_tokens_inside_texts():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    marks = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    texts = [f"One two{mark}three {mark.upper()} é." for mark in marks] + [" ".join(marks), "plain text"]
+    assert tokens.encoder(TOKENIZER)([t.encode() for t in texts]) == [
+        np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 @needs_tokenizer
 def test_context_limits_match_sums(docs):
     n = [r.n_tokens for r in lengths.token_lengths(docs, TOKENIZER).collect()]
