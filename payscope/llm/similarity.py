@@ -31,6 +31,8 @@ GROUPS = 64
 LEAF = 32
 #: The most frequent shingles that are told to all tasks, 16 bytes each.
 FREQUENT = 500_000
+#: Documents with one rare shingle that are paired with each other; more are tied to the first of them.
+PAIRED = 1000
 #: Of all hash values, those below this are counted: more than the prefix filter needs of a document.
 COUNTED = np.uint64(int(0.4 * 2 ** 64))
 #: How many of their rarest shingles linked documents must share.
@@ -89,12 +91,9 @@ def count_frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
     counts = stored(docs.select(text_bytes()).mapInArrow(run, "code long, n int").groupBy("code")
                     .agg(F.sum("n").alias("n")).where("n > 2"), "shingle-counts")
-    steps = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().toPandas() \
-        .sort_values("n", ascending=False)
+    steps = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
     within = steps["count"].cumsum() > FREQUENT
     limit = int(steps["n"][within].max()) if within.any() else 2
-    if limit >= 10_000:
-        raise ValueError("more shingles are very frequent than tasks can be told")
     table = counts.where(F.col("n") > limit).toPandas()
     codes = table["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(codes)
@@ -189,14 +188,16 @@ def candidate_families(points: DataFrame) -> DataFrame:
     """``node`` and ``component``: documents that share their rarest shingles, directly or in steps."""
     rows = points.select("doc_id", "n_shingles", F.explode("rare").alias("code"))
     members = rows.withColumn("n", F.count("*").over(Window.partitionBy("code"))).where("n > 1")
-    # A rare shingle has few documents: its count is within the limit that made it rare.
-    a, b = members.alias("a"), members.alias("b")
+    few = members.where(F.col("n") <= PAIRED)
+    a, b = few.alias("a"), few.alias("b")
     pairs = a.join(b, F.col("a.code") == F.col("b.code")).where(
         (F.col("a.doc_id") < F.col("b.doc_id"))
         & (100 * F.least("a.n_shingles", "b.n_shingles") >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles"))) \
         .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).count() \
         .where(F.col("count") >= SHARED).select("a", "b")
-    common = points.select("doc_id", F.explode("common").alias("code"))
+    # Whoever shares a common shingle joins one family. That adds no pairs, and trees compare its members.
+    common = points.select("doc_id", F.explode("common").alias("code")).unionByName(
+        members.where(F.col("n") > PAIRED).select("doc_id", "code"))
     stars = common.join(common.groupBy("code").agg(F.min("doc_id").alias("first")), "code") \
         .where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     return components(pairs.unionByName(stars))

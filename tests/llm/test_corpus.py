@@ -54,7 +54,10 @@ def texts_of(docs) -> dict[int, str]:
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
-def test_near_copies_match_all_pairs(docs, none):
+@pytest.mark.parametrize(("frequent", "paired", "tree_docs"), [(500_000, 1000, 1500), (5, 2, 6)])
+def test_near_copies_match_all_pairs(docs, none, monkeypatch, frequent, paired, tree_docs):
+    for name, value in (("FREQUENT", frequent), ("PAIRED", paired), ("TREE_DOCS", tree_docs)):
+        monkeypatch.setattr(similarity, name, value)
     sets = {}
     for doc, text in texts_of(docs).items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
