@@ -35,6 +35,12 @@ LEAST_LENGTH = 6
 #: The wording before an identifier: one or two words and the marks after them, without what may open a number.
 MARKS = rf"(?:[\s+(]*+[^{ALNUM}\s+(]++)*+"
 CONTEXTS = [rf"\p{{L}}++{MARKS}", rf"\p{{L}}++[^{ALNUM}]++\p{{L}}++{MARKS}"]
+#: Texts are searched in sections of about this many characters, so that the work grows with their length.
+SECTION = 5000
+#: A section ends after a character that no match of any pattern holds, or between two words.
+SECTIONS = rf"(?s).{{1,{SECTION}}}+(?:.*?(?:[^{ALNUM}._%+@() -]|(?<=\p{{L}}) (?=\p{{L}}))|.*+)"
+#: Characters before an identifier in which its context is looked for.
+REACH = 79
 SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: string>>"
 
 
@@ -87,10 +93,25 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[valid(kind, i) for i, kind in enumerate(KINDS)]))
 
 
+def sections(text: Column) -> Column:
+    """``text`` in sections that no match crosses: where each starts ``at``, its ``text``, and the text ``before``."""
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"),
+                     F.array().cast("array<struct<at: bigint, text: string, before: string>>").alias("done"))
+
+    def add(a: Column, part: Column) -> Column:
+        return F.struct((a["at"] + F.length(part)).alias("at"), F.right(part, F.lit(REACH)).alias("before"),
+                        F.concat(a["done"], F.array(F.struct(a["at"].alias("at"), part.alias("text"),
+                                                             a["before"].alias("before")))).alias("done"))
+
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("at"), text.alias("text"), F.lit("").alias("before")))
+    return F.when(F.length(text) <= SECTION, whole).otherwise(F.aggregate(
+        F.regexp_extract_all(text, F.lit(SECTIONS), F.lit(0)), start, add, lambda a: a["done"]))
+
+
 def contexts_before(text: Column, start: Column) -> Column:
     """The contexts of one and of two words that end at ``start``, in lower case."""
-    before = F.lower(F.substring(text, F.greatest(start - 78, F.lit(1)).cast("int"),
-                                 F.least(start, F.lit(79)).cast("int")))
+    before = F.lower(F.substring(text, F.greatest(start - REACH + 1, F.lit(1)).cast("int"),
+                                 F.least(start, F.lit(REACH)).cast("int")))
     return F.array_remove(F.array(*[
         F.regexp_extract(before, rf"({context})[\s+(]*+$", 1) for context in CONTEXTS]), "")
 
@@ -146,21 +167,25 @@ def find_identifiers(docs: DataFrame, **learning) -> DataFrame:
     whole table and overlap no other span. A null or empty text has none; repeated
     ids share the learned spans.
     """
-    text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", base_spans(F.col("text")).alias("base"),
-        spans_of(F.col("text"), CANDIDATE, len(KINDS)).alias("tokens"), "text")
-    free = F.filter("tokens", lambda t: (
-        F.length(F.regexp_replace(t["value"], f"[^{ALNUM}]", "")) >= LEAST_LENGTH) & ~F.exists(
-        "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-
-    def placed(spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(
-            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-            contexts_before(F.col("text"), s["start"]).alias("contexts")))
-
-    found = stored(base.select("doc_id", "base", free.alias("tokens"), "text").select(
-        "doc_id", "base", F.concat(placed(F.col("base")), placed(F.col("tokens"))).alias("tokens")), "identifiers")
+    def search(part: Column) -> Column:
+        return F.struct(part["at"].alias("at"), F.concat(part["before"], part["text"]).alias("text"),
+                        F.length(part["before"]).alias("lead"), base_spans(part["text"]).alias("base"),
+                        spans_of(part["text"], CANDIDATE, len(KINDS)).alias("tokens"))
+
+    def free(part: Column) -> Column:
+        return F.filter(part["tokens"], lambda t: (
+            F.length(F.regexp_replace(t["value"], f"[^{ALNUM}]", "")) >= LEAST_LENGTH) & ~F.exists(
+            part["base"], lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+
+    def placed(part: Column) -> Column:
+        return F.transform(F.concat(part["base"], free(part)), lambda s: F.struct(
+            (part["at"] + s["start"]).alias("start"), s["kind"].alias("kind"), (part["at"] + s["end"]).alias("end"),
+            s["value"].alias("value"), contexts_before(part["text"], part["lead"] + s["start"]).alias("contexts")))
+
+    parts = docs.select("doc_id", F.transform(sections(F.coalesce("text", F.lit(""))), search).alias("parts"))
+    found = stored(parts.select("doc_id", F.flatten(F.transform("parts", placed)).alias("tokens")), "identifiers")
+    base = F.transform(F.filter("tokens", lambda s: s["kind"] < len(KINDS)), lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
     tokens = found.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*") \
         .withColumn("context", F.explode("contexts")).withColumn("fresh", F.col("kind") == len(KINDS))
     contexts = learn_contexts(docs, tokens.select(
@@ -168,7 +193,7 @@ def find_identifiers(docs: DataFrame, **learning) -> DataFrame:
     tokens = tokens.where("fresh")
     learned = tokens.join(contexts, "context").groupBy("doc_id").agg(F.array_distinct(F.collect_list(
         F.struct("start", "kind", "end", "value"))).alias("learned"))
-    return found.join(learned, "doc_id", "left").select(
+    return found.withColumn("base", base).join(learned, "doc_id", "left").select(
         "doc_id", F.size("base").alias("n_base"), "base",
         F.array_sort(F.concat("base", F.coalesce("learned", F.array().cast(SPAN)))).alias("found"))
 
