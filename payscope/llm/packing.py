@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import zlib
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,13 +70,17 @@ def shortest_pack_first(counts: dict[int, int], size: int) -> list[tuple[int, li
     return [entry for entries in packs.values() for entry in entries]
 
 
-def pack(pieces: DataFrame, size: int, buckets: int = 64) -> DataFrame:
+def pack(pieces: DataFrame, size: int, ranked_together: int = 100_000) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``, gapless from 0.
 
     Only the histogram of lengths (at most ``size`` rows) reaches the driver.
     Pieces are joined to the patterns by their rank among pieces of equal
-    length. Ranks are counted within hashed buckets first, so that a very
-    common length is not sorted in one task.
+    length. Ranks are counted within hashed buckets of about
+    ``ranked_together`` pieces first, so no length is sorted in one task.
+
+    A slot takes a range of ranks. Ranks are cut into as many blocks as their
+    length has slots, and slots are joined by block: whatever the ranges, a
+    length with n pieces then meets under 3 n slots.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -87,10 +92,16 @@ def pack(pieces: DataFrame, size: int, buckets: int = 64) -> DataFrame:
             used[length] += n
             offset += length
         base += n
-    slots = spark.createDataFrame(
-        slots, "length long, __from long, __to long, __shift long, offset long")
+    per_length = Counter(slot[0] for slot in slots)
+    lengths = spark.createDataFrame(
+        [(length, n // ranked_together + 1, -(-n // per_length[length])) for length, n in counts.items()],
+        "length long, __buckets long, __width long")
+    slots = spark.createDataFrame(slots, "length long, __from long, __to long, __shift long, offset long") \
+        .join(F.broadcast(lengths), "length").withColumn("__block", F.explode(F.sequence(
+            F.expr("__from div __width"), F.expr("(__to - 1) div __width")))).drop("__buckets", "__width")
     order = ["doc_id", "start", "ids_crc32"]
-    keyed = pieces.withColumn("__bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    keyed = pieces.join(F.broadcast(lengths), "length") \
+        .withColumn("__bucket", F.pmod(F.xxhash64(*order), F.col("__buckets")))
     before = Window.partitionBy("length").orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     starts = keyed.groupBy("length", "__bucket").agg(F.count("*").alias("__n")).select(
@@ -98,9 +109,10 @@ def pack(pieces: DataFrame, size: int, buckets: int = 64) -> DataFrame:
     within = Window.partitionBy("length", "__bucket").orderBy(*order)
     ranked = keyed.withColumn("__row", F.row_number().over(within)) \
         .join(starts, ["length", "__bucket"]) \
-        .withColumn("__rank", F.col("__before") + F.col("__row") - 1)
+        .withColumn("__rank", F.col("__before") + F.col("__row") - 1) \
+        .withColumn("__block", F.expr("__rank div __width"))
     # At most a few slots per length and `size` lengths: bounded, so it is broadcast.
-    return ranked.join(F.broadcast(slots), "length") \
+    return ranked.join(F.broadcast(slots), ["length", "__block"]) \
         .where((F.col("__rank") >= F.col("__from")) & (F.col("__rank") < F.col("__to"))) \
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                 (F.col("__shift") + F.col("__rank")).alias("sequence_id"), "offset")
