@@ -10,9 +10,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from payscope.llm.common import shared_folder, stored
 END = b"\r\n\r\n"
 VERSION = b"WARC/1.1"
 CHUNK = 8192
+#: Bytes of records that are passed on together when archives are read, about.
+BATCH_BYTES = 8_000_000
 RECORD = ("record_id string, page_id long, uri string, record_type string, refers_to long, "
           "segment int, total long, digest string, block binary")
 PAGE = ("page_id long, uri string, record_type string, refers_to long, payload_bytes long, "
@@ -91,7 +95,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 65_536,
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the
     one with the largest id is written in full and the others refer to it. A
-    null html is an empty payload. Pages without an id are always written in
+    null html is an empty payload. A file holds at most ``records_per_file``
+    records of ``segment_bytes`` each, however long the pages are. Pages without an id are always written in
     full; so are repeated rows of the page that others refer to.
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
@@ -123,28 +128,27 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 65_536,
         .option("compression", "gzip").text(folder)
 
 
-def parse_archive(data: bytes) -> Iterator[dict]:
-    """The records of one archive file, in order; lengths decide where a record ends."""
-    at = 0
-    while at < len(data):
-        if not data.startswith(VERSION, at):
-            raise ValueError(f"no record starts at byte {at}")
-        end = data.index(END, at)
-        head = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        at = end + 4 + int(head["Content-Length"])
-        if data[at:at + 4] != END:
-            raise ValueError(f"the record before byte {at} is not as long as stated")
+def parse_archive(file: BinaryIO) -> Iterator[dict]:
+    """The records of one archive file, read one at a time; lengths decide where a record ends."""
+    while line := file.readline():
+        if line.rstrip(b"\r\n") != VERSION:
+            raise ValueError(f"no record starts with {line[:40]!r}")
+        head = {}
+        while line := file.readline().rstrip(b"\r\n"):
+            key, _, value = line.decode().partition(": ")
+            head[key] = value
+        block = file.read(int(head["Content-Length"]))
+        if len(block) < int(head["Content-Length"]) or file.read(len(END)) != END:
+            raise ValueError(f"the record {head.get('WARC-Record-ID')} is not as long as stated")
 
         def number(key: str, head: dict = head) -> int | None:
             return int(head[key]) if key in head else None
 
-        yield {"record_id": head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"]),
+        yield {"record_id": head.get("WARC-Segment-Origin-ID", head.get("WARC-Record-ID")),
                "page_id": number("Page-ID"), "uri": head.get("WARC-Target-URI"),
-               "record_type": head["WARC-Type"], "refers_to": number("WARC-Refers-To-Page"),
+               "record_type": head.get("WARC-Type"), "refers_to": number("WARC-Refers-To-Page"),
                "segment": number("WARC-Segment-Number"), "total": number("WARC-Segment-Total-Length"),
-               "digest": head.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
-               "block": data[end + 4:at]}
-        at += 4
+               "digest": head.get("WARC-Payload-Digest", "").removeprefix("sha1:"), "block": block}
 
 
 def decode_page(record: dict) -> dict:
@@ -188,14 +192,15 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                pages, parts = [], []
-                for record in parse_archive(gzip.decompress(content.as_py())):
+                pages, parts, size = [], [], 0
+                for record in parse_archive(gzip.open(io.BytesIO(content.as_py()))):
                     whole = record["segment"] is None
+                    size += len(record["block"])
                     pages.append(finish(record) if whole else None)
                     parts.append(None if whole else record)
-                    if len(pages) == 512:
+                    if len(pages) == 512 or size > BATCH_BYTES:
                         yield batch_of(pages, parts)
-                        pages, parts = [], []
+                        pages, parts, size = [], [], 0
                 yield batch_of(pages, parts)
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
