@@ -19,6 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
     larger neighbours to its smallest one and then its smaller ones, which
     turns any graph into stars after a number of rounds that grows with the
     logarithm of its size. Rounds are stored, so a lost executor repeats one.
+    Both sides of every join grow with the graph, so none is broadcast.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "edges")
@@ -26,11 +27,11 @@ def components(edges: DataFrame) -> DataFrame:
     while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        edges = both.join(least, "a").where("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")) \
-            .distinct()
+        edges = both.join(least.hint("merge"), "a").where("b > a and b <> m") \
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         edges = stored(edges, "edges")
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(edges.join(least, "a").where("b <> m").select(
+        edges = stored(edges.join(least.hint("merge"), "a").where("b <> m").select(
             F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b"))).distinct(), "edges")
         before, now = now, _state(edges)

@@ -9,6 +9,9 @@ are verified on the shingles themselves.
 Which points share a tree follows from the rarest shingles: linked documents
 have some of them in common (a prefix filter), so trees stay small and no link
 is lost between them.
+
+Tables with a row per document, copy or family are never broadcast: a broadcast
+is built in the driver, whose memory would then have to grow with the corpus.
 """
 
 from __future__ import annotations
@@ -190,7 +193,7 @@ def candidate_families(points: DataFrame) -> DataFrame:
     members = rows.withColumn("n", F.count("*").over(Window.partitionBy("code"))).where("n > 1")
     few = members.where(F.col("n") <= PAIRED)
     a, b = few.alias("a"), few.alias("b")
-    pairs = a.join(b, F.col("a.code") == F.col("b.code")).where(
+    pairs = a.join(b.hint("merge"), F.col("a.code") == F.col("b.code")).where(
         (F.col("a.doc_id") < F.col("b.doc_id"))
         & (100 * F.least("a.n_shingles", "b.n_shingles") >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles"))) \
         .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).count() \
@@ -198,7 +201,7 @@ def candidate_families(points: DataFrame) -> DataFrame:
     # Whoever shares a common shingle joins one family. That adds no pairs, and trees compare its members.
     common = points.select("doc_id", F.explode("common").alias("code")).unionByName(
         members.where(F.col("n") > PAIRED).select("doc_id", "code"))
-    stars = common.join(common.groupBy("code").agg(F.min("doc_id").alias("first")), "code") \
+    stars = common.join(common.groupBy("code").agg(F.min("doc_id").alias("first")).hint("merge"), "code") \
         .where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     return components(pairs.unionByName(stars))
 
@@ -208,7 +211,7 @@ def verified_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     sizes = families.groupBy("component").count()
     total = families.count()
     # Small families share trees; a large one is dealt to parts, and each pair of parts has a tree.
-    families = families.join(sizes, "component").withColumn("parts", F.ceil(F.col("count") / TREE_DOCS)) \
+    families = families.join(sizes.hint("merge"), "component").withColumn("parts", F.ceil(F.col("count") / TREE_DOCS)) \
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     tree = F.when(F.col("parts") == 1, F.array(F.struct(
         F.pmod(F.xxhash64("component"), F.lit(max(1, total // TREE_DOCS * 4))).alias("family"),
@@ -216,16 +219,15 @@ def verified_links(docs: DataFrame, families: DataFrame) -> DataFrame:
         F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(
             F.col("component").alias("family"), F.least("part", p).alias("i"), F.greatest("part", p).alias("j"))))
     dealt = stored(families.select(F.col("node").alias("doc_id"), tree.alias("trees")), "families")
-    # The list of ids alone is small enough to be broadcast more often, which spares moving all texts.
-    ids = stored(dealt.select("doc_id").sort("doc_id"), "family-ids")
-    texts = docs.select("doc_id", text_bytes().alias("text")).join(ids, "doc_id", "left_semi")
+    texts = docs.select("doc_id", text_bytes().alias("text"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["doc_id"].tolist()
         found = tree_links([shingles(t) for t in rows["text"]])
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
-    return texts.join(dealt, "doc_id").select("doc_id", "text", F.explode("trees").alias("tree")) \
+    # Texts are moved but not sorted: each task looks them up in its part of the families.
+    return texts.join(dealt.hint("shuffle_hash"), "doc_id").select("doc_id", "text", F.explode("trees").alias("tree")) \
         .groupBy("tree").applyInPandas(link, "a long, b long")
 
 
@@ -259,16 +261,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     some = points.where("n_shingles > 0 and doc_id is not null")
     equal = some.groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")) \
         .where("n > 1")
-    copies = stored(some.select("doc_id", "key1", "key2").join(equal, ["key1", "key2"])
+    copies = stored(some.select("doc_id", "key1", "key2").join(equal.hint("merge"), ["key1", "key2"])
                     .where("first < doc_id").select("doc_id", "first"), "copies")
     # Of equal sets only the first stays in the index; if a task has left that out, the next does.
     indexed = some.where("size(rare) + size(common) > 0")
     spare = indexed.select("doc_id", "key1", "key2").join(
         indexed.groupBy("key1", "key2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1"), ["key1", "key2"]).where("first < doc_id").select("doc_id")
-    indexed = indexed.join(stored(spare, "spare"), "doc_id", "left_anti")
+        .where("n > 1").hint("merge"), ["key1", "key2"]).where("first < doc_id").select("doc_id")
+    indexed = indexed.join(stored(spare, "spare").hint("merge"), "doc_id", "left_anti")
     links = verified_links(docs, candidate_families(indexed))
     groups = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return points.select("doc_id", "n_shingles").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

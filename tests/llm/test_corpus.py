@@ -14,7 +14,8 @@ import numpy as np
 import pytest
 
 from payscope.llm import (
-    contamination, identifiers, lengths, licenses, packing, quality, repeats, similarity, tokens, toxicity, warc)
+    common, contamination, graph, identifiers, lengths, licenses, packing, quality, repeats, similarity, tokens,
+    toxicity, warc)
 from payscope.llm.common import shared_folder
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_words string, code int"
@@ -75,6 +76,20 @@ def test_near_copies_match_all_pairs(docs, none, monkeypatch, frequent, paired,
     assert similarity.link_documents(none).count() == 0
 
 
+def test_near_copies_build_no_table_in_the_driver(docs, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return common.stored(df, name)
+
+    for module in (similarity, graph):
+        monkeypatch.setattr(module, "stored", noted)
+    plans.append(similarity.link_documents(docs)._jdf.queryExecution().executedPlan().toString())
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_count_tree_keeps_every_link():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2 ** 63, 120, np.uint64)
