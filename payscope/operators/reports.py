@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payscope.functions.parsing import is_iso_timestamp_text, is_malformed_number
 from payscope.functions.text import trim_spaces
 from payscope.operators.joins import join_on_keys
-from payscope.operators.quantiles import rank_at_fraction, values_at_ranks
+from payscope.operators.quantiles import magnitude_bucket, rank_at_fraction, values_at_ranks
 from payscope.schemas import GRAIN_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 
 PAY_COMPONENTS = ("salaries", "overtime", "other_salaries")
@@ -157,13 +157,22 @@ def pay_growth_per_person(fact: DataFrame) -> DataFrame:
 def top_earners_by_department(fact: DataFrame, top: int = 10) -> DataFrame:
     """Rows ranked within (year, department) by pay, ties at the cut kept.
 
-    ``rank`` with a ``<= top`` filter lets Spark insert a per-partition group
-    limit before the shuffle, so each group ships at most ``top`` rows (plus
-    ties) from every task even when one department holds most rows.
+    Rows are first counted per step of pay, about 1% wide, which tells the
+    steps that hold a group's top rows. Only rows in these are sorted, so the
+    fact is never sorted as a whole. ``rank`` with a ``<= top`` filter then lets
+    Spark insert a per-partition group limit before the shuffle.
     """
-    w = Window.partitionBy("fiscal_year", "department").orderBy(F.desc("total_compensation"))
-    ranked = fact.select("fiscal_year", "department", "employee_name", "job_title",
-                         "total_compensation", F.rank().over(w).alias("pay_rank"))
+    group = ["fiscal_year", "department"]
+    rows = fact.select(*group, "employee_name", "job_title", "total_compensation",
+                       magnitude_bucket(F.col("total_compensation")).alias("__step"))
+    above = Window.partitionBy(*group).orderBy(F.desc("__step")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = (rows.groupBy(*group, "__step").agg(F.count(F.lit(1)).alias("__n"))
+             .withColumn("__above", F.coalesce(F.sum("__n").over(above), F.lit(0)))
+             .filter(F.col("__above") < top).select(*group, "__step"))
+    # At most ``top`` steps per department and year.
+    near_top = join_on_keys(rows, F.broadcast(steps), [*group, "__step"])
+    w = Window.partitionBy(*group).orderBy(F.desc("total_compensation"))
+    ranked = near_top.withColumn("pay_rank", F.rank().over(w))
     return ranked.filter(F.col("pay_rank") <= top).select(
         "fiscal_year", "department", F.col("pay_rank").cast("int"), "employee_name",
         "job_title", "total_compensation")

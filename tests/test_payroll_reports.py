@@ -55,6 +55,22 @@ def test_odd_tables_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
 
 
+def test_top_earners_keep_ties_negative_and_missing_pay(spark):
+    pay = [*range(-30, 60), *[41] * 5, None, None]
+    rows = [(2019, d, f"{d} {i}", "job", None if p is None else Decimal(p))
+            for d, own in (("A", pay), (None, [None, -3, 0, -3]), ("C", [7] * 12)) for i, p in enumerate(own)]
+    fact = spark.createDataFrame(rows, "fiscal_year int, department string, employee_name string, "
+                                       "job_title string, total_compensation decimal(16,2)")
+    expected = set()
+    for _, d, name, _, p in rows:
+        rank = 1 + sum(o is not None and (p is None or o > p) for _, e, _, _, o in rows if e == d)
+        if rank <= 20:
+            expected.add((d, rank, name, p))
+    found = reports.top_earners_by_department(fact, 20).collect()
+    assert len(found) == len(expected)
+    assert {(r.department, r.pay_rank, r.employee_name, r.total_compensation) for r in found} == expected
+
+
 def test_profile_of_an_empty_table_lists_every_column(spark, sf001):
     rows = reports.profile_raw_columns(scan_raw(spark, sf001).limit(0)).collect()
     assert sorted(r["column_name"] for r in rows) == sorted(RAW_COLUMNS)

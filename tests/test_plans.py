@@ -78,6 +78,13 @@ def test_top_k_limits_groups_before_the_shuffle(spark, sf001):
     assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
 
 
+def test_top_earners_sort_only_rows_near_the_top(spark, sf001):
+    lines = physical_plan(pc.top_earners_by_department_job(spark, sf001)).splitlines()
+    sort = next(i for i, line in reversed([*enumerate(lines)]) if "WindowGroupLimit" in line) + 1
+    assert "Sort " in lines[sort]
+    assert "BroadcastHashJoin" in "".join(lines[sort + 1:sort + 3])
+
+
 @pytest.mark.parametrize("job", [
     pm.daily_user_volume_job, pm.volume_anomalies_job, pm.export_alert_backtest_job,
     pm.export_alert_table_job, pm.timeout_breaches_job, pm.cost_by_tag_job,
