@@ -35,18 +35,30 @@ def delivered_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the delivery may contain a line break.
+
+    Inner quotes are doubled, so a record that ends with its line has an even
+    number of quotes. Lines are counted in splits, however large a file is.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def load_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool | None = None) -> DataFrame:
     """Read delivered CSV files as text columns, selected by header name.
 
     Empty fields (quoted or not) come back as NULL. Quoted fields may span
-    lines, so each file is read by one task; deliveries known to hold none can
-    turn ``multiline`` off, which splits large files.
+    lines. A delivery with such fields is read by one task per file; all others
+    are read in splits. ``multiline`` says which it is, and is found out if not given.
     """
     header = delivered_header(spark, path)
     missing = [c for c in columns if c not in header]
     if missing:
         raise MissingColumnsError(f"CSV delivery lacks required columns: {', '.join(missing)}")
+    if multiline is None:
+        multiline = spans_lines(spark, path)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
           .option("enforceSchema", "false")   # check every file's header names

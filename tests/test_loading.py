@@ -41,6 +41,25 @@ def test_csv_keeps_text_and_matches_header_by_name(spark, tmp_path):
     assert got[0]["job"] == "$1,250.00"
 
 
+def test_csv_is_read_in_splits_unless_a_field_spans_lines(spark, tmp_path):
+    rows = [[made_up_row(i)[c] for c in RAW_COLUMNS] for i in range(50)]
+    spanning = [*rows, ["two\nlines", *rows[0][1:]], ["three\r\n\n,lines", *rows[0][1:]]]
+    splits = {}
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        for name, own in (("plain", rows), ("spanning", spanning)):
+            (tmp_path / name).mkdir()
+            write_csv(tmp_path / name / "part1.csv", list(RAW_COLUMNS), own)
+            df = load_csv(spark, str(tmp_path / name))
+            splits[name] = df.rdd.getNumPartitions()
+            assert sorted(map(repr, map(tuple, df.collect()))) == sorted(
+                repr(tuple(v or None for v in row)) for row in own)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert splits["plain"] > 1 and splits["spanning"] == 1
+
+
 def test_csv_missing_required_column_fails(spark, tmp_path):
     folder = tmp_path / "delivery"
     folder.mkdir()
