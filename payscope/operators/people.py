@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +20,19 @@ PLACEHOLDERS = ("WITHHELD",)
 POST = ["employee_name", "department_code", "job_family_code", "job_code"]
 
 
-def careers(posts: pd.DataFrame, most_hours: float = MOST_HOURS, longest_break: int = LONGEST_BREAK) -> list[int]:
+def careers(posts: Iterable[dict], most_hours: float = MOST_HOURS, longest_break: int = LONGEST_BREAK) -> list[int]:
     """A number from 1 for the person who holds each post of one name.
 
-    ``posts`` has ``department_code, job_family_code, years, hours`` (lists of
-    the same length), in order of their first year. A post goes to the first
+    Each of ``posts`` has ``department_code, job_family_code, years, hours`` (lists
+    of the same length); they are in order of their first year. A post goes to the first
     person who has time for it in every year and either knows its department or
     job family or had a post at most ``longest_break`` years away.
     """
     people: list[dict] = []
     numbers = []
-    for department, family, years, hours in posts[["department_code", "job_family_code", "years", "hours"]] \
-            .itertuples(index=False):
-        work = dict(zip(years, hours, strict=True))
+    for post in posts:
+        department, family = post["department_code"], post["job_family_code"]
+        work = dict(zip(post["years"], post["hours"], strict=True))
         for number, person in enumerate(people, 1):
             known = department in person["departments"] or family in person["families"]
             near = min((abs(a - b) for a in work for b in person["hours"]), default=0) <= longest_break
@@ -54,7 +54,8 @@ def people_of_posts(staged: DataFrame, placeholders: Sequence[str] = PLACEHOLDER
 
     Employee numbers belong to one person each. Placeholders are left out, as
     their rows can't be told apart. Posts of a name are few however many rows
-    it has, since rows are summed per post and year first.
+    it has, since rows are summed per post and year first. Most names have one
+    post, so Python is handed thousands of names at once.
     """
     named = staged.where(F.col("employee_name").isNotNull() & ~F.col("employee_name").isin(list(placeholders)))
     # The same work can be listed by fiscal and by calendar year.
@@ -63,15 +64,19 @@ def people_of_posts(staged: DataFrame, placeholders: Sequence[str] = PLACEHOLDER
     posts = yearly.groupBy(*POST).agg(F.array_sort(F.collect_list(F.when(F.col("fiscal_year").isNotNull(), F.struct(
         "fiscal_year", F.coalesce("hours", F.lit(0.0)).alias("hours"))))).alias("work"))
     posts = posts.select(*POST, F.col("work.fiscal_year").alias("years"), F.col("work.hours").alias("hours"))
-    kinds = {f.name: f.dataType.simpleString() for f in posts.schema}
 
-    def number(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(first=[y[0] if len(y) else 9999 for y in rows["years"]]) \
-            .sort_values(["first", *POST[1:]], kind="stable")
-        return rows[POST].assign(person_no=careers(rows))
-
-    schema = ", ".join(f"{c} {kinds[c]}" for c in POST) + ", person_no int"
-    by_name = posts.where(~is_numeric_id(F.col("employee_name"))).groupBy("employee_name").applyInPandas(number, schema)
+    @F.arrow_udf("array<int>")
+    def number(names: pa.Array) -> pa.Array:
+        return pa.array([careers(own) for own in names.to_pylist()], pa.list_(pa.int32()))
+
+    # By first year and then by code, missing codes last.
+    order = [F.coalesce(F.get("years", F.lit(0)), F.lit(9999)).alias("first")]
+    for c in POST[1:]:
+        order += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
+    by_name = posts.where(~is_numeric_id(F.col("employee_name"))).groupBy("employee_name") \
+        .agg(F.array_sort(F.collect_list(F.struct(*order, "years", "hours"))).alias("posts"))
+    by_name = by_name.select("employee_name", F.explode(F.arrays_zip("posts", number("posts").alias("person_no")))
+                             .alias("one")).select("employee_name", *[f"one.posts.{c}" for c in POST[1:]], "one.person_no")
     return by_name.unionByName(posts.where(is_numeric_id(F.col("employee_name"))).select(
         *POST, F.lit(1).alias("person_no")))
 

@@ -85,6 +85,11 @@ def test_top_earners_sort_only_rows_near_the_top(spark, sf001):
     assert "BroadcastHashJoin" in "".join(lines[sort + 1:sort + 3])
 
 
+def test_namesakes_reach_python_many_at_once(spark, sf001):
+    plan = physical_plan(pc.separate_namesakes_job(spark, sf001))
+    assert "ArrowEvalPython" in plan and "FlatMapGroupsInPandas" not in plan
+
+
 @pytest.mark.parametrize("job", [
     pm.daily_user_volume_job, pm.volume_anomalies_job, pm.export_alert_backtest_job,
     pm.export_alert_table_job, pm.timeout_breaches_job, pm.cost_by_tag_job,
