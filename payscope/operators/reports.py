@@ -185,12 +185,21 @@ def tenure_bracket_distribution(fact: DataFrame) -> DataFrame:
 
 
 def multi_position_employees(fact: DataFrame) -> DataFrame:
-    """People with two or more distinct (department, job title) pairs in one year and basis."""
+    """People with two or more distinct (department, job title) pairs in one year and basis.
+
+    Nearly every row is a position of its own, so counting before the shuffle
+    would fill each task's memory without making the rows fewer. They are dealt
+    by position first, which also spreads the many rows of withheld names. Both
+    times they are dealt to all partitions, since merged ones would hold too many groups.
+    """
+    parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     person = ["fiscal_year", "year_type", "employee_name"]
+    position = [*person, "department", "job_title"]
     per_position = (fact.filter(F.col("employee_name").isNotNull() & F.col("fiscal_year").isNotNull())
-                    .groupBy(*person, "department", "job_title")
+                    .select(*position, "total_compensation").repartition(parts, *position)
+                    .groupBy(*position)
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("total_compensation").alias("pay")))
-    per_person = per_position.groupBy(*person).agg(
+    per_person = per_position.repartition(parts, *person).groupBy(*person).agg(
         F.count(F.lit(1)).alias("positions"),
         F.sum("n").cast("long").alias("rows"),
         F.sum("pay").cast("decimal(26,2)").alias("total_pay"))

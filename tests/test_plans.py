@@ -85,6 +85,12 @@ def test_top_earners_sort_only_rows_near_the_top(spark, sf001):
     assert "BroadcastHashJoin" in "".join(lines[sort + 1:sort + 3])
 
 
+def test_positions_are_counted_after_they_are_dealt(spark, sf001):
+    plan = physical_plan(pc.multi_position_employees_job(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "HashAggregate" not in plan.rpartition("Exchange hashpartitioning")[2]
+
+
 def test_namesakes_reach_python_many_at_once(spark, sf001):
     plan = physical_plan(pc.separate_namesakes_job(spark, sf001))
     assert "ArrowEvalPython" in plan and "FlatMapGroupsInPandas" not in plan
