@@ -8,12 +8,14 @@ peer group for pay).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.config import ensure_checkpoint_dir, new_run_dir
 from payscope.operators.joins import join_on_keys
 from payscope.operators.monitoring import EXPORT_TYPES, filter_in, statements
 from payscope.operators.usage import ACCOUNT_SCOPE
+from payscope.sources.publish import publish_table
 
 # Minimum earlier days of history before a day is judged at all.
 MIN_HISTORY_DAYS = 7
@@ -62,19 +64,46 @@ def learned_export_anomalies(log: DataFrame, query_types=EXPORT_TYPES,
         F.coalesce(z > F.lit(z_limit), F.lit(False)).alias("flagged"))
 
 
-# Peer groups for expected hourly pay, from most to least specific: a rollup
-# over (job title, fiscal year, department) yields all three in one pass.
-PAY_PEER_ROLLUP: tuple[str, ...] = ("job_title", "fiscal_year", "department")
-# grouping_id of each level in that rollup, with the keys the level groups by.
-PAY_PEER_LEVELS: tuple[tuple[int, tuple[str, ...]], ...] = (
-    (0, ("job_title", "fiscal_year", "department")),
-    (1, ("job_title", "fiscal_year")),
-    (3, ("job_title",)),
+# Peer groups for expected hourly pay, from most to least specific.
+PAY_PEER_LEVELS: tuple[tuple[str, ...], ...] = (
+    ("job_title", "fiscal_year", "department"),
+    ("job_title", "fiscal_year"),
+    ("job_title",),
 )
 MIN_PEERS = 5
 PAY_Z_LIMIT = 3.0
 
 
+def expected_rates(paid: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
+    """Expected hourly rate per job, year and department, and the spread of the job's log residuals.
+
+    ``paid`` has the peer columns, ``hours``, ``total_compensation`` and their
+    quotient ``rate``. The result has one row per group of the most specific level.
+    """
+    finest = PAY_PEER_LEVELS[0]
+    medians = [paid.groupBy(*level).agg(F.percentile_approx("rate", 0.5, 1000).alias(f"__r{i}"),
+                                        F.count(F.lit(1)).alias(f"__n{i}"))
+               for i, level in enumerate(PAY_PEER_LEVELS)]
+    groups = medians[0]
+    for level, wider in zip(PAY_PEER_LEVELS[1:], medians[1:], strict=True):
+        groups = join_on_keys(groups, wider, level, "left")
+    usual = F.coalesce(*[F.when(F.col(f"__n{i}") >= min_peers, F.col(f"__r{i}")) for i in range(len(medians))])
+    groups = _kept(groups.select(*finest, usual.alias("expected_rate")))
+    spread = join_on_keys(paid, groups, finest, "left").groupBy("job_title").agg(
+        F.stddev_samp(_log_residual(F.col("hours").cast("double") * F.col("expected_rate"))).alias("spread"))
+    return _kept(join_on_keys(groups, spread, ["job_title"], "left"))
+
+
+def _log_residual(expected_pay: Column) -> Column:
+    return F.log(F.col("total_compensation").cast("double") / expected_pay)
+
+
+def _kept(groups: DataFrame) -> DataFrame:
+    """``groups`` computed once and stored, so that joins are planned by its real size."""
+    ensure_checkpoint_dir(groups.sparkSession)
+    return publish_table(groups, new_run_dir(groups.sparkSession, "peer-groups"))
+
+
 def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
                       z_limit: float = PAY_Z_LIMIT) -> DataFrame:
     """Expected pay = hours x the peer group's median hourly rate; flag large residuals.
@@ -84,33 +113,17 @@ def pay_outlier_model(fact: DataFrame, min_peers: int = MIN_PEERS,
     log scale against the job's residual spread. Rows without positive hours
     or pay get no prediction and are not flagged.
 
-    All peer levels come from one rollup aggregate (one row per peer group),
-    which Spark broadcasts while it is small, so the fact is not shuffled per level.
+    What is learned is first brought into one table of peer groups, from only
+    the columns that it needs. Whole fact rows then take part in a single join,
+    and are not moved at all while that table is small enough to be broadcast.
     """
-    paid = (F.col("hours") > 0) & (F.col("total_compensation") > 0)
+    is_paid = (F.col("hours") > 0) & (F.col("total_compensation") > 0)
     rate = (F.col("total_compensation") / F.col("hours")).cast("double")
-    base = fact.withColumn("__rate", F.when(paid, rate))
-    rolled = (base.filter(F.col("__rate").isNotNull()).rollup(*PAY_PEER_ROLLUP)
-              .agg(F.percentile_approx("__rate", 0.5, 1000).alias("__r"),
-                   F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")))
-    peers = rolled
-    scored = base
-    for i, (gid, level) in enumerate(PAY_PEER_LEVELS):
-        one_level = peers.filter(F.col("__gid") == gid).select(
-            *level, F.col("__r").alias(f"__r{i}"), F.col("__n").alias(f"__n{i}"))
-        scored = join_on_keys(scored, one_level, list(level), "left")
-    expected_rate = None
-    for i in range(len(PAY_PEER_LEVELS)):
-        term = F.when(F.col(f"__n{i}") >= min_peers, F.col(f"__r{i}"))
-        expected_rate = term if expected_rate is None else F.coalesce(expected_rate, term)
+    paid = fact.where(is_paid).select(*PAY_PEER_LEVELS[0], "hours", "total_compensation", rate.alias("rate"))
+    scored = join_on_keys(fact, expected_rates(paid, min_peers), PAY_PEER_LEVELS[0], "left")
     scored = scored.withColumn("expected_pay", F.when(
-        F.col("__rate").isNotNull(), F.col("hours").cast("double") * expected_rate))
-    scored = scored.withColumn("__res", F.log(F.col("total_compensation").cast("double")
-                                              / F.col("expected_pay")))
-    # The job's spread of log residuals, one row per job title.
-    spread = scored.groupBy("job_title").agg(F.stddev_samp("__res").alias("__spread"))
-    scored = join_on_keys(scored, spread, ["job_title"], "left")
-    z = F.when(F.col("__spread") > 0, F.col("__res") / F.col("__spread"))
+        is_paid, F.col("hours").cast("double") * F.col("expected_rate")))
+    z = F.when(F.col("spread") > 0, _log_residual(F.col("expected_pay")) / F.col("spread"))
     return scored.select(
         "compensation_pk", "fiscal_year", "department", "job_title", "employee_name", "hours",
         "total_compensation", F.col("expected_pay"), z.alias("residual_z"),

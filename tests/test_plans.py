@@ -49,6 +49,12 @@ def test_only_the_alert_table_uses_grouped_pandas(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_whole_fact_rows_meet_their_expected_pay_in_one_join(spark, sf001):
+    plan = physical_plan(pc.pay_outlier_model_job(spark, sf001))
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_trailing_window_and_types_reach_the_scan(spark, sf001):
     plan = physical_plan(pm.daily_user_volume_job(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
