@@ -47,14 +47,15 @@ def attach_tenure(staged: DataFrame, tenure: DataFrame,
     return staged.join(t, staged[entity] == t["__tenure_name"], "left").drop("__tenure_name")
 
 
-def compensation_fact(staged: DataFrame, tenure: DataFrame) -> DataFrame:
+def compensation_fact(staged: DataFrame, tenure: DataFrame, entity: str = "employee_name") -> DataFrame:
     """The row-level fact: one row per staged row, 24 columns.
 
     ``total_compensation`` is salaries + overtime + other salaries (benefits
     excluded); the surrogate key hashes the grain columns before the codes are
     projected away. The key is not unique and rows are never deduplicated on it.
+    ``entity`` is the column on which ``tenure`` has one row each.
     """
-    joined = attach_tenure(staged, tenure)
+    joined = attach_tenure(staged, tenure, entity)
     return joined.select(
         surrogate_key(*GRAIN_COLUMNS).alias("compensation_pk"),
         "fiscal_year", "year_type", "organization_group", "department", "job_family",

@@ -16,21 +16,22 @@ finds its rows stored and adds none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payscope.config import DEFAULT_LOADED_AT
+from payscope.functions.parsing import parse_year
 from payscope.functions.scoring import TENURE_LABELS, tenure_bracket
 from payscope.operators import quality
-from payscope.operators.compensation import compensation_fact, public_aggregate
+from payscope.operators.compensation import attach_tenure, compensation_fact, public_aggregate
 from payscope.operators.staging import stage_rows
 from payscope.schemas import FACT_COLUMNS, FACT_TYPES, RAW_COLUMNS, RAW_SCHEMA
 from payscope.sources.parts import PartedTables
 from payscope.streaming.ingest import file_stream
 
 TABLES = {
-    "rows": "fiscal_year int, row_key string",
+    "lines": "fiscal_year int, employee_name string, row_key binary",
     "people": "fiscal_year int, employee_name string",
     "fact": ", ".join(f"{c} {FACT_TYPES[c]}" for c in FACT_COLUMNS),
     "aggregate": ("fiscal_year int, organization_group string, job_family string, employee_count bigint, "
@@ -45,10 +46,29 @@ def _values(df: DataFrame, column: str = "fiscal_year") -> set:
     return {r[0] for r in df.select(column).distinct().collect()}
 
 
-def _staged_batch(batch: DataFrame, loaded_at) -> DataFrame:
-    """Distinct typed rows with a digest of their raw values; fails on a malformed number."""
-    raw = batch.select(*RAW_COLUMNS).distinct()
-    return stage_rows(raw, loaded_at, keep=[F.md5(F.to_json(F.struct(*RAW_COLUMNS)).cast("binary")).alias("row_key")])
+def _person_year(unnamed: str) -> Column:
+    """A text for each person and year; rows without a name get one each, from the column ``unnamed``."""
+    return F.concat(F.coalesce(F.col("fiscal_year").cast("string"), F.lit("")), F.coalesce(
+        F.concat(F.lit("|"), F.col("employee_name")), F.concat(F.lit("-"), F.hex(unnamed)))).alias("person_year")
+
+
+def _fresh_rows(batch: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
+    """Typed rows that are not ``stored`` yet, each once; fails on a malformed number.
+
+    Copies have the same digest of their raw values. Rows are moved once, to
+    where their person and year are dealt: there copies meet, and so does the
+    person's tenure later. A year of a name on very many rows is still a small
+    part of the table.
+    """
+    row_key = F.unhex(F.md5(F.to_json(F.struct(*RAW_COLUMNS)).cast("binary"))).alias("row_key")
+    # Neither the fact nor its key needs the dropped columns.
+    typed = stage_rows(batch, loaded_at, keep=[row_key]).drop(
+        "organization_group_code", "job_family_code", "source_loaded_at")
+    both = typed.withColumn("stored", F.lit(False)).unionByName(
+        stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+    copies = Window.partitionBy("person_year", "row_key").orderBy(F.desc("stored"))
+    return both.select("*", _person_year("row_key")).repartition("person_year") \
+        .withColumn("copy", F.row_number().over(copies)).where("copy = 1 and not stored").drop("copy", "stored")
 
 
 def _yearly_failures(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
@@ -76,30 +96,31 @@ def _yearly_failures(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
 
 def apply_batch(tables: PartedTables, batch: DataFrame, loaded_at=DEFAULT_LOADED_AT, marts: bool = True) -> None:
     """Add a batch of raw rows to ``tables`` and publish what has changed."""
-    staged = _staged_batch(batch, loaded_at).persist()
+    if any(table == "rows" for table, _ in tables.places):
+        raise ValueError(f"{tables.path} was built by an earlier version; build it again from its source")
+    arrived = _values(batch.select(parse_year(F.col("year")).alias("fiscal_year")))
+    fresh = _fresh_rows(batch, tables.read("lines", arrived), loaded_at).persist()
     try:
-        stored = tables.read("rows", _values(staged))
-        fresh = staged.join(stored.select("row_key"), "row_key", "left_anti")
         years = _values(fresh)
         if not years:
             return
-        known = tables.read("people")
-        named = fresh.where("employee_name is not null").select("fiscal_year", "employee_name").distinct()
-        seen = tables.read("people", years)
-        new = named.join(seen, named["fiscal_year"].eqNullSafe(seen["fiscal_year"])
-                         & (named["employee_name"] == seen["employee_name"]), "left_anti").persist()
+        known = tables.read("people").select("*", _person_year("employee_name"))
+        named = fresh.where("employee_name is not null").select(*known.columns).distinct()
+        seen = tables.read("people", years).select(_person_year("employee_name"))
+        new = named.join(seen, "person_year", "left_anti").select(*known.columns).persist()
         # Everyone with one more year of service, and the years that hold their earlier rows.
         longer = new.where("fiscal_year is not null").select("employee_name").distinct()
         affected = _values(known.join(longer, "employee_name", "left_semi"))
-        tenure = known.unionByName(new).groupBy("employee_name").agg(
-            F.count_distinct("fiscal_year").alias("years_of_service"))
-        earlier = tables.read("fact", years | affected).drop("years_of_service", "tenure_bracket") \
-            .join(tenure, "employee_name", "left").withColumn("tenure_bracket", tenure_bracket(F.col("years_of_service")))
-        fact = compensation_fact(fresh.drop("row_key"), tenure).unionByName(earlier.select(*FACT_COLUMNS))
-        keys = tables.read("rows", years).unionByName(fresh.select("fiscal_year", "row_key"))
-        people = tables.read("people", years).unionByName(new)
+        tenure = known.unionByName(new).select("person_year", F.count("fiscal_year").over(
+            Window.partitionBy("employee_name")).alias("years_of_service"))
+        earlier = attach_tenure(tables.read("fact", years | affected).drop("years_of_service", "tenure_bracket")
+                                .select("*", _person_year("compensation_pk")), tenure, "person_year") \
+            .withColumn("tenure_bracket", tenure_bracket(F.col("years_of_service")))
+        fact = compensation_fact(fresh, tenure, "person_year").unionByName(earlier.select(*FACT_COLUMNS))
+        lines = tables.read("lines", years).unionByName(fresh.select("fiscal_year", "employee_name", "row_key"))
+        people = tables.read("people", years).unionByName(new.drop("person_year"))
         tables.replace("fact", years | affected, fact)
-        tables.replace("rows", years, keys)
+        tables.replace("lines", years, lines)
         tables.replace("people", years, people)
         new.unpersist()
         if marts:
@@ -108,7 +129,7 @@ def apply_batch(tables: PartedTables, batch: DataFrame, loaded_at=DEFAULT_LOADED
                 tables.read("fact", years | affected), tables.read("aggregate", years | affected)))
         tables.publish()
     finally:
-        staged.unpersist()
+        fresh.unpersist()
 
 
 def _refresh(spark: SparkSession, source_dir: str, store: str, checkpoint: str, loaded_at, marts: bool,

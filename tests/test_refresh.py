@@ -121,6 +121,21 @@ def test_only_touched_years_are_written_and_bad_batches_change_nothing(spark, tm
     assert tables().places == third
 
 
+def test_new_rows_are_moved_once(spark):
+    """Copies, stored rows and tenure meet a row where its person and year are dealt."""
+    raw = spark.createDataFrame([line("2020", "ann", "10")] * 2 + [line(None, None, "7"), line(None, "ann", "7")],
+                                RAW_SCHEMA)
+    none = spark.createDataFrame([], fact_refresh.TABLES["lines"])
+    fresh = fact_refresh._fresh_rows(raw, none, DEFAULT_LOADED_AT)
+    assert fresh.count() == 3
+    assert fact_refresh._fresh_rows(raw, fresh.select(*none.columns), DEFAULT_LOADED_AT).count() == 0
+    tenure = spark.createDataFrame([("2020|ann", 1), ("|ann", 1)], "person_year string, years_of_service long")
+    fact = compensation_fact(fresh, tenure.hint("merge"), "person_year")
+    assert sorted(str(r.years_of_service) for r in fact.collect()) == ["1", "1", "None"]
+    plan = compensation_fact(fresh, tenure.hint("merge"), "person_year")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # of the rows, and of the tenure
+
+
 def test_results_change_only_with_the_build(spark):
     """The digest of a small fact for the current build; both must be changed together."""
     names = ["Ann O'Neil-Smith", " 123 ", None, "ann o'neil-smith"]
