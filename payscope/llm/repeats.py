@@ -32,8 +32,9 @@ SORTED_TOGETHER = 20_000
 GATHERED = 400_000
 #: Bytes of text whose anchors are compared in one task, about.
 TEXT_TOGETHER = 8_000_000
-#: Bytes of surroundings that are sorted in one task, about; an anchor has at most as many as are sorted together.
-SORTED_BYTES = 4_000_000
+#: Bytes of surroundings that are sorted at once, about, each taking up to 120 bytes of memory. All those of one
+#: anchor are sorted at once, as long as they are no more than ``SORTED_TOGETHER``.
+SORTED_BYTES = 1_000_000
 PLACE = np.uint64((1 << 24) - 1)
 CODE = np.uint64((1 << 48) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -296,6 +297,14 @@ def earlier_runs(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
                          "start": window[edge], "end": window[last]})
 
 
+def earlier_runs_in_turn(rows: pd.DataFrame) -> pd.DataFrame:
+    """:func:`earlier_runs` of a few anchors after another, so that memory does not grow with ``rows``."""
+    rows = rows.sort_values("code", kind="stable")
+    size = np.cumsum(rows["around"].map(len).to_numpy(np.int64))
+    part = pd.Series(size // SORTED_BYTES, rows.index).groupby(rows["code"]).transform("min")
+    return pd.concat([earlier_runs(own) for _, own in rows.groupby(part)])
+
+
 def compressed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, each compressed by itself: moved texts then take a third less than in blocks."""
     def make():
@@ -307,13 +316,6 @@ def compressed(docs: DataFrame) -> DataFrame:
 
 def sorted_runs(docs: DataFrame, places: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """``doc_id, start, end`` of what earlier documents have around anchors with several surroundings."""
-    def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("code", kind="stable")
-        size = np.cumsum(rows["around"].map(len).to_numpy(np.int64))
-        # All surroundings of an anchor are sorted together, and anchors with little of their own in turn.
-        part = pd.Series(size // SORTED_BYTES, rows.index).groupby(rows["code"]).transform("min")
-        return pd.concat([earlier_runs(own) for _, own in rows.groupby(part)])
-
     # The list of ids alone is small enough to be broadcast more often, which spares moving other texts.
     ids = stored(places.select("doc_id").distinct().sort("doc_id"), "anchored-ids")
     wanted = places.groupBy("doc_id").agg(F.collect_list(
@@ -337,7 +339,7 @@ def sorted_runs(docs: DataFrame, places: DataFrame, sorted_together: int = SORTE
     size = around.agg(F.sum(F.length("around"))).first()[0] or 0
     together = around.where(F.col("several") <= sorted_together).drop("several") \
         .groupBy(F.pmod(F.xxhash64("code"), F.lit(size // SORTED_BYTES + 1)).alias("bucket")) \
-        .applyInPandas(sort, "doc_id long, ats array<long>, start long, end long")
+        .applyInPandas(earlier_runs_in_turn, "doc_id long, ats array<long>, start long, end long")
     # An anchor with too many surroundings for one task: its windows are compared as rows.
     windows = around.where(F.col("several") > sorted_together).select("doc_id", "code", "ats", "around", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("windows") - 1)).alias("start")) \

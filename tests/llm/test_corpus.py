@@ -8,9 +8,11 @@ import io
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from payscope.llm import (
@@ -122,6 +124,26 @@ def test_repeats_match_every_window(docs, none, monkeypatch, together):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_surroundings_are_sorted_in_little_memory():
+    n, rng = 50_000, np.random.default_rng(3)
+    common = rng.integers(97, 123, (n // 4, 76), np.uint8)  # made-up letters around each anchor
+    around = common[np.arange(n) // 4]
+    around[np.arange(n), rng.integers(0, 76, n)] = 65
+    rows = pd.DataFrame({"doc_id": np.arange(n), "code": np.arange(n) // 4, "ats": [np.zeros(1, np.int64)] * n,
+                         "anchor": 13, "windows": 27, "around": list(map(bytes, around))})
+    tracemalloc.start()
+    try:
+        found = repeats.earlier_runs_in_turn(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * sum(map(len, rows["around"]))
+    # Anchors do not depend on each other, so each part of them gives its own rows.
+    pd.testing.assert_frame_equal(
+        found[found["doc_id"] < 400].sort_values(["doc_id", "start"], ignore_index=True),
+        repeats.earlier_runs(rows[:400]).sort_values(["doc_id", "start"], ignore_index=True))
+
+
 def test_suffixes_sort_like_bytes():
     rng = random.Random(2)
     data = bytes(rng.choices(b"ab", k=400))
