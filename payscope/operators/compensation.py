@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.keys import surrogate_key
@@ -35,6 +35,12 @@ def employee_tenure(staged: DataFrame, entity: str = "employee_name",
                  F.count_distinct(period).cast("long").alias("years_of_service")))
 
 
+def person_year(unnamed: str) -> Column:
+    """A text for each person and year; rows without a name get one each, from the column ``unnamed``."""
+    return F.concat(F.coalesce(F.col("fiscal_year").cast("string"), F.lit("")), F.coalesce(
+        F.concat(F.lit("|"), F.col("employee_name")), F.concat(F.lit("-"), F.hex(unnamed)))).alias("person_year")
+
+
 def attach_tenure(staged: DataFrame, tenure: DataFrame,
                   entity: str = "employee_name") -> DataFrame:
     """Many-to-one left join on the exact name; NULL names keep NULL tenure.

@@ -99,6 +99,11 @@ def _failed_numbers(staged_name_for: dict[str, str]) -> Column:
     return F.array_compact(F.array(*flags))
 
 
+def row_digest() -> Column:
+    """16 bytes that are the same only for rows equal in all raw values."""
+    return F.unhex(F.md5(F.to_json(F.struct(*RAW_COLUMNS)).cast("binary")))
+
+
 def stage_lenient(raw: DataFrame, loaded_at=None) -> DataFrame:
     """Stage leniently: malformed numbers become NULL and are listed per row.
 
@@ -106,11 +111,15 @@ def stage_lenient(raw: DataFrame, loaded_at=None) -> DataFrame:
     order, empty when the row parsed) and the raw numeric texts prefixed
     ``__raw_`` for quarantine; :func:`quarantine_rows` and :func:`lenient_staged_columns` separate them.
     """
-    distinct_raw = dedup_rows(raw)
+    return stage_rows_lenient(dedup_rows(raw), loaded_at)
+
+
+def stage_rows_lenient(distinct_raw: DataFrame, loaded_at=None, keep: Sequence[Column] = ()) -> DataFrame:
+    """:func:`stage_lenient` of already-deduplicated raw rows, with the columns in ``keep``."""
     staged_name_for = {"year": "fiscal_year", **dict(MONEY_COLUMNS), "hours": "hours"}
     keep_raw = [F.col(c).alias(f"__raw_{c}") for c in RAW_COLUMNS]
     typed = distinct_raw.select(*_typed_columns(strict=False),
-                                _loaded_at_column(loaded_at).alias("loaded_at"), *keep_raw)
+                                _loaded_at_column(loaded_at).alias("loaded_at"), *keep_raw, *keep)
     return typed.withColumn("parse_errors", _failed_numbers(staged_name_for))
 
 

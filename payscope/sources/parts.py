@@ -47,11 +47,15 @@ class PartedTables:
             for folder, own in folders.items()], empty)
 
     def replace(self, table: str, parts: Iterable[int | None], rows: DataFrame) -> None:
-        """Put ``rows`` in place of the given ``parts`` of ``table``; seen by others once published."""
+        """Put ``rows`` in place of the given ``parts`` of ``table``; seen by others once published.
+
+        Each task writes its own rows, a file for each part, so no row is moved
+        to be stored. Parts are few, so the files of large tables are large too.
+        """
         folder = f"{self.path}/parts/{table}-{uuid.uuid4().hex}"
         schema = self.spark.createDataFrame([], self.schemas[table]).schema
         rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]) \
-            .hint("rebalance", self.key).write.partitionBy(self.key).parquet(folder)
+            .write.partitionBy(self.key).parquet(folder)
         self.places |= {(table, part): folder for part in parts}
 
     def publish(self) -> None:

@@ -16,7 +16,7 @@ finds its rows stored and adds none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +24,9 @@ from payscope.config import DEFAULT_LOADED_AT
 from payscope.functions.parsing import parse_year
 from payscope.functions.scoring import TENURE_LABELS, tenure_bracket
 from payscope.operators import quality
-from payscope.operators.compensation import attach_tenure, compensation_fact, public_aggregate
-from payscope.operators.staging import stage_rows
-from payscope.schemas import FACT_COLUMNS, FACT_TYPES, RAW_COLUMNS, RAW_SCHEMA
+from payscope.operators.compensation import attach_tenure, compensation_fact, person_year, public_aggregate
+from payscope.operators.staging import row_digest, stage_rows
+from payscope.schemas import FACT_COLUMNS, FACT_TYPES, RAW_SCHEMA
 from payscope.sources.parts import PartedTables
 from payscope.streaming.ingest import file_stream
 
@@ -46,12 +46,6 @@ def _values(df: DataFrame, column: str = "fiscal_year") -> set:
     return {r[0] for r in df.select(column).distinct().collect()}
 
 
-def _person_year(unnamed: str) -> Column:
-    """A text for each person and year; rows without a name get one each, from the column ``unnamed``."""
-    return F.concat(F.coalesce(F.col("fiscal_year").cast("string"), F.lit("")), F.coalesce(
-        F.concat(F.lit("|"), F.col("employee_name")), F.concat(F.lit("-"), F.hex(unnamed)))).alias("person_year")
-
-
 def _fresh_rows(batch: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
     """Typed rows that are not ``stored`` yet, each once; fails on a malformed number.
 
@@ -60,14 +54,13 @@ def _fresh_rows(batch: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
     person's tenure later. A year of a name on very many rows is still a small
     part of the table.
     """
-    row_key = F.unhex(F.md5(F.to_json(F.struct(*RAW_COLUMNS)).cast("binary"))).alias("row_key")
     # Neither the fact nor its key needs the dropped columns.
-    typed = stage_rows(batch, loaded_at, keep=[row_key]).drop(
+    typed = stage_rows(batch, loaded_at, keep=[row_digest().alias("row_key")]).drop(
         "organization_group_code", "job_family_code", "source_loaded_at")
     both = typed.withColumn("stored", F.lit(False)).unionByName(
         stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
     copies = Window.partitionBy("person_year", "row_key").orderBy(F.desc("stored"))
-    return both.select("*", _person_year("row_key")).repartition("person_year") \
+    return both.select("*", person_year("row_key")).repartition("person_year") \
         .withColumn("copy", F.row_number().over(copies)).where("copy = 1 and not stored").drop("copy", "stored")
 
 
@@ -85,8 +78,8 @@ def _yearly_failures(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
     wide = fact.groupBy("fiscal_year").agg(*[c.alias(name) for name, c in counts.items()])
     long = wide.unpivot(["fiscal_year"], list(counts), "test_name", "failures")
     for name, failing in (
-            ("fct_pk_unique", fact.groupBy("fiscal_year", "compensation_pk").count()
-             .where("compensation_pk is not null and count > 1")),
+            ("fct_pk_unique", fact.groupBy("fiscal_year", F.unhex("compensation_pk").alias("pk")).count()
+             .where("pk is not null and count > 1")),
             ("fct_total_reconciles", quality.check_reconciles(fact)),
             ("agg_employee_count_min", aggregate.where("employee_count < 5"))):
         long = long.unionByName(failing.groupBy("fiscal_year").agg(F.count("*").alias("failures"))
@@ -104,9 +97,9 @@ def apply_batch(tables: PartedTables, batch: DataFrame, loaded_at=DEFAULT_LOADED
         years = _values(fresh)
         if not years:
             return
-        known = tables.read("people").select("*", _person_year("employee_name"))
+        known = tables.read("people").select("*", person_year("employee_name"))
         named = fresh.where("employee_name is not null").select(*known.columns).distinct()
-        seen = tables.read("people", years).select(_person_year("employee_name"))
+        seen = tables.read("people", years).select(person_year("employee_name"))
         new = named.join(seen, "person_year", "left_anti").select(*known.columns).persist()
         # Everyone with one more year of service, and the years that hold their earlier rows.
         longer = new.where("fiscal_year is not null").select("employee_name").distinct()
@@ -114,7 +107,7 @@ def apply_batch(tables: PartedTables, batch: DataFrame, loaded_at=DEFAULT_LOADED
         tenure = known.unionByName(new).select("person_year", F.count("fiscal_year").over(
             Window.partitionBy("employee_name")).alias("years_of_service"))
         earlier = attach_tenure(tables.read("fact", years | affected).drop("years_of_service", "tenure_bracket")
-                                .select("*", _person_year("compensation_pk")), tenure, "person_year") \
+                                .select("*", person_year("compensation_pk")), tenure, "person_year") \
             .withColumn("tenure_bracket", tenure_bracket(F.col("years_of_service")))
         fact = compensation_fact(fresh, tenure, "person_year").unionByName(earlier.select(*FACT_COLUMNS))
         lines = tables.read("lines", years).unionByName(fresh.select("fiscal_year", "employee_name", "row_key"))

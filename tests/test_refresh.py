@@ -136,6 +136,16 @@ def test_new_rows_are_moved_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2  # of the rows, and of the tenure
 
 
+def test_parts_are_written_where_their_rows_are(spark, tmp_path):
+    tables = fact_refresh.PartedTables(spark, str(tmp_path), {"people": fact_refresh.TABLES["people"]})
+    rows = spark.range(0, 30, 1, 3).selectExpr("cast(2020 + id % 2 as int) fiscal_year", "cast(id as string) employee_name")
+    tables.replace("people", {2020, 2021}, rows)
+    files = tables.read("people").groupBy(F.input_file_name()).agg(
+        F.count("*").alias("n"), F.count_distinct(F.expr("cast(employee_name as int) div 10")).alias("tasks"))
+    assert [(r.n, r.tasks) for r in files.collect()] == [(5, 1)] * 6
+    assert tables.read("people", {2021}).count() == 15
+
+
 def test_results_change_only_with_the_build(spark):
     """The digest of a small fact for the current build; both must be changed together."""
     names = ["Ann O'Neil-Smith", " 123 ", None, "ann o'neil-smith"]
