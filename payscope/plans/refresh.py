@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.config import DEFAULT_LOADED_AT
-from payscope.operators.compensation import compensation_fact, employee_tenure
+from payscope.operators.compensation import compensation_fact, employee_tenure, person_year
 from payscope.operators.joins import join_on_keys
-from payscope.operators.staging import quarantine_rows, stage_lenient
+from payscope.operators.staging import quarantine_rows, row_digest, stage_lenient, stage_rows_lenient
 from payscope.plans.compensation import (AGGREGATE_TABLE, BUILD, FACT_TABLE, QUALITY_TABLE, QUARANTINE_TABLE,
                                          STAGING_TABLE, quality_results, table_path)
 from payscope.schemas import AGGREGATE_KEYS, FACT_COLUMNS, FACT_TYPES, RAW_COLUMNS, STAGED_COLUMNS
@@ -67,6 +67,21 @@ FROM pay p LEFT JOIN medians m ON p.fiscal_year <=> m.fiscal_year
 """
 
 
+def dealt_lines(raw: DataFrame, loaded_at) -> DataFrame:
+    """The rows of ``stage_lenient``, dealt to tasks by person and year; only malformed rows keep their raw values.
+
+    Rows are moved once, typed: copies meet where their ``person_year`` is
+    dealt, and so does the person's tenure later.
+    """
+    typed = stage_rows_lenient(raw, loaded_at, keep=[row_digest().alias("row_key")])
+    malformed = F.size("parse_errors") > 0
+    slim = typed.select(*[F.when(malformed, F.col(c)).alias(c) if c.startswith("__raw_") else c for c in typed.columns],
+                        person_year("row_key"))
+    copies = Window.partitionBy("person_year", "row_key").orderBy("row_key")
+    return slim.repartition("person_year").withColumn("copy", F.row_number().over(copies)) \
+        .where("copy = 1").drop("copy", "row_key")
+
+
 class CompensationStore:
     """Everything kept for one stream of payroll deliveries: tables under ``path`` and two views."""
 
@@ -101,11 +116,18 @@ class CompensationStore:
         tag = hashlib.sha1(f"{taken}|{self.loaded_at}|{BUILD}".encode()).hexdigest()
         facts = f"{self.path}/{FACT_TABLE}"
         if published_version(self.spark, f"{self.path}/{QUALITY_TABLE}", tag) is None:
-            staged = publish_table(stage_lenient(self.spark.read.parquet(landing), self.loaded_at),
-                                   f"{self.path}/{STAGING_TABLE}", tag=tag)
-            publish_table(quarantine_rows(staged), f"{self.path}/{QUARANTINE_TABLE}", tag=tag)
+            lines = dealt_lines(self.spark.read.parquet(landing), self.loaded_at).persist()
+            try:
+                staged = publish_table(lines.drop("person_year"), f"{self.path}/{STAGING_TABLE}", tag=tag)
+                publish_table(quarantine_rows(staged), f"{self.path}/{QUARANTINE_TABLE}", tag=tag)
+                dealt = lines.where(F.size("parse_errors") == 0).select(*STAGED_COLUMNS, "person_year")
+                tenure = dealt.select("employee_name", "person_year").distinct().join(
+                    employee_tenure(dealt), "employee_name")
+                fact = publish_table(compensation_fact(dealt, tenure, "person_year"), facts, ["fiscal_year"], tag,
+                                     move=False)
+            finally:
+                lines.unpersist()
             good = staged.where(F.size("parse_errors") == 0).select(*STAGED_COLUMNS)
-            fact = publish_table(compensation_fact(good, employee_tenure(good)), facts, ["fiscal_year"], tag)
             self._show(published_version(self.spark, facts))
             publish_table(quality_results(good, fact, self.aggregate()), f"{self.path}/{QUALITY_TABLE}", tag=tag)
         else:

@@ -48,14 +48,15 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  tag: str = "") -> DataFrame:
+                  tag: str = "", move: bool = True) -> DataFrame:
     """Store ``df`` as a new version of the table at ``path`` and return a reader of that version.
 
-    ``tag`` (letters and digits) says what the version was built from.
+    ``tag`` (letters and digits) says what the version was built from. Without
+    ``move`` each task writes its own rows of every partition value.
     """
     columns, types = df.columns, {f.name: f.dataType for f in df.schema.fields}
     version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{tag}"
-    if partition_by:
+    if partition_by and move:
         # Adaptive execution sizes the files: a large partition value is split
         # over several tasks and small ones are merged, instead of one file per
         # (task, value) or one task per value.

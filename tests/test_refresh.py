@@ -136,6 +136,20 @@ def test_new_rows_are_moved_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2  # of the rows, and of the tenure
 
 
+def test_delivered_lines_are_moved_once(spark):
+    raw = spark.createDataFrame([line("2020", "ann", "10")] * 2 + [line("2020", "bob", "N/A"), line(None, None, "7")],
+                                RAW_SCHEMA)
+    lines = refresh.dealt_lines(raw, DEFAULT_LOADED_AT)
+    # Good rows do not carry their raw values; malformed ones do, for quarantine.
+    assert sorted((str(r.employee_name), r["__raw_salaries"]) for r in lines.collect()) == [
+        ("None", None), ("ann", None), ("bob", "N/A")]
+    tenure = spark.createDataFrame([("2020|ann", 1)], "person_year string, years_of_service long")
+    fact = compensation_fact(lines, tenure.hint("merge"), "person_year")
+    assert sorted(str(r.years_of_service) for r in fact.collect()) == ["1", "None", "None"]
+    plan = compensation_fact(lines, tenure.hint("merge"), "person_year")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # of the rows, and of the tenure
+
+
 def test_parts_are_written_where_their_rows_are(spark, tmp_path):
     tables = fact_refresh.PartedTables(spark, str(tmp_path), {"people": fact_refresh.TABLES["people"]})
     rows = spark.range(0, 30, 1, 3).selectExpr("cast(2020 + id % 2 as int) fiscal_year", "cast(id as string) employee_name")
